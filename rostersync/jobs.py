@@ -276,3 +276,12 @@ def preview_families(spark: SparkSession, root: str) -> DataFrame:
 def enrol_selected(spark: SparkSession, root: str) -> DataFrame:
     """Legacy enrolment of chosen taxpayer numbers, found or not by a presence check."""
     return enrolment.enrol_selected(_tables(spark, root))
+
+
+# ---------------------------------------------------------------------- streaming
+
+def incremental_enrolment(spark: SparkSession, root: str) -> DataFrame:
+    """Enrol, batch by batch as add-on rows arrive, the members a new live dental add-on makes eligible."""
+    from .streaming.incremental import incremental_enrolment as run
+
+    return run(spark, root)
