@@ -278,6 +278,16 @@ def enrol_selected(spark: SparkSession, root: str) -> DataFrame:
     return enrolment.enrol_selected(_tables(spark, root))
 
 
+def orphan_families(spark: SparkSession, root: str) -> DataFrame:
+    """Families that get no document because no holder could be found, with the reason."""
+    return families.orphan_families(_tables(spark, root))
+
+
+def reenrolled_members(spark: SparkSession, root: str) -> DataFrame:
+    """People enrolled under more than one member id with the same taxpayer number."""
+    return eligibility.reenrolled_members(_tables(spark, root))
+
+
 # ---------------------------------------------------------------------- streaming
 
 def incremental_enrolment(spark: SparkSession, root: str) -> DataFrame:

@@ -249,3 +249,22 @@ def lookup_key_estimate(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     e = eligible_members(t, config).filter(has_digit("cpf"))
     return e.agg(F.approx_count_distinct(digits("cpf"), 0.01).cast("double").alias("keys"),
                  F.count(F.lit(1)).alias("members"))
+
+
+def reenrolled_members(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
+    """People enrolled under more than one member id with the same taxpayer number.
+
+    One row per (person_id, cleaned cpf) held by two or more member rows, with
+    how many of them are active and how many the live run would send; a count
+    above one means the partner would receive the same person twice.
+    """
+    elig = eligible_members(t, config).select("member_id", F.lit(True).alias("_eligible"))
+    m = (t.plan_member.filter(has_digit("cpf"))
+         .select("member_id", "person_id", digits("cpf").alias("cpf"), "status")
+         .join(elig, "member_id", "left"))
+    return (m.groupBy("person_id", "cpf")
+            .agg(F.count(F.lit(1)).alias("members"),
+                 F.min("member_id").alias("first_member_id"), F.max("member_id").alias("last_member_id"),
+                 F.count_if(F.col("status") == "A").alias("active"),
+                 F.count_if(F.coalesce("_eligible", F.lit(False))).alias("eligible"))
+            .filter(F.col("members") > 1))

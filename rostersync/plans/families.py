@@ -234,3 +234,25 @@ def resolve_postal(keys: DataFrame, t: Tables) -> DataFrame:
 def postal_address_lookup(t: Tables) -> DataFrame:
     """Every distinct postal code in use resolved to the partner's street, district, city and state."""
     return resolve_postal(postal_keys(t), t)
+
+
+def orphan_families(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
+    """Families that get no document because no holder could be found, with the reason.
+
+    ``holder_missing``: no member row has the family's id; ``holder_inactive``:
+    it is not active; ``holder_not_typed``: it is active but not typed as holder;
+    ``holder_unmapped``: its employer has no department mapping.  These are the
+    rejects an operator follows up on before the next run.
+    """
+    groups = family_groups(eligible_member_rows(t, config))
+    holders = holders_of(t, groups, config).filter(F.col("holder_member_id").isNull()).select("family_id")
+    pm = t.plan_member.select(F.col("member_id").alias("family_id"), "status", "member_type")
+    reason = (F.when(F.col("status").isNull() & F.col("member_type").isNull() & ~F.col("_exists"),
+                     "holder_missing")
+              .when(F.coalesce(F.col("status") != "A", F.lit(True)), "holder_inactive")
+              .when(F.coalesce(F.col("member_type") != "T", F.lit(True)), "holder_not_typed")
+              .otherwise("holder_unmapped"))
+    return (holders.join(groups.select("family_id", "member_count"), "family_id")
+            .join(pm.withColumn("_exists", F.lit(True)), "family_id", "left")
+            .withColumn("_exists", F.coalesce("_exists", F.lit(False)))
+            .select("family_id", "member_count", reason.alias("reason")))
