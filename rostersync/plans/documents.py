@@ -74,12 +74,11 @@ def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunCo
             .select("family_id", F.transform("_m", lambda x: x["e"]).alias("dependente")))
 
 
-def holder_details(holders: DataFrame, t: Tables, config: RunConfig, mapped: DataFrame) -> DataFrame:
+def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
     """Holder rows with department, postal code, house number text, resolved address and contact."""
     h = holders.filter(F.col("holder_member_id").isNotNull())
     pm = t.plan_member.withColumnRenamed("member_id", "holder_member_id")
     df = h.join(pm, "holder_member_id")
-    df = df.join(mapped.select("contract_id", "department_id"), "contract_id", "left")
     df = member_locations(df, t, config)
     selected_numeric = config.variant != "preview"
     number = (F.when((F.col("source") == "selected") & F.lit(selected_numeric),
@@ -88,7 +87,7 @@ def holder_details(holders: DataFrame, t: Tables, config: RunConfig, mapped: Dat
     df = df.withColumn("house_number", number)
     keys = df.select("postal_code").filter(F.col("postal_code").isNotNull()).distinct()
     postal = resolve_postal(keys, t)
-    contact = best_contact(t)
+    contact = best_contact(t, df)
     return (df.join(postal, "postal_code", "left").join(contact, "person_id", "left"))
 
 

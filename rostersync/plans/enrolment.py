@@ -22,10 +22,11 @@ from ..config import DEFAULT, HOLDER_KNOWN_TEXT, RunConfig
 from ..functions import bodies
 from ..functions.cleaning import cut, cut_or_empty, digits, is_2xx
 from ..sources.responses import DEPENDENT_DELIVERY, FAMILY_DELIVERY, responses
+from ..operators.materialize import materialize
 from ..sources.tables import Tables
 from .documents import (dependent_document_struct, family_document_struct, family_members,
                         holder_details, to_json_keep_nulls)
-from .eligibility import eligible_member_rows, family_id_of, list_keys, mapped_contracts
+from .eligibility import eligible_member_rows, family_id_of, list_keys
 from .families import family_groups, holders_of
 from .presence import first_registration
 
@@ -36,25 +37,25 @@ FAMILY_TAG, DEPENDENT_TAG = "AssociadoPJ", "NovoDependente"
 @dataclass
 class EnrolmentFrames:
     rows: DataFrame      # eligible member rows with family_id
-    holders: DataFrame   # family_id, holder_member_id, source, backfill_department_id
+    holders: DataFrame   # family_id, holder_member_id, source, department_id
     config: RunConfig
     tables: Tables
 
 
 def enrolment_frames(t: Tables, config: RunConfig = DEFAULT,
                      member_ids: DataFrame | None = None, rows: DataFrame | None = None) -> EnrolmentFrames:
-    """Eligible rows (optionally restricted or given) and each family's holder."""
+    """Eligible rows (optionally restricted or given) and each family's holder, each computed once."""
     if rows is None:
         rows = eligible_member_rows(t, config, member_ids)
-    rows = rows.withColumn("family_id", family_id_of())
-    holders = holders_of(t, family_groups(rows), config)
+    rows = materialize(rows.withColumn("family_id", family_id_of()))
+    holders = materialize(holders_of(t, family_groups(rows), config))
     return EnrolmentFrames(rows, holders, config, t)
 
 
 def family_documents(f: EnrolmentFrames) -> DataFrame:
     """(family_id, holder_member_id, source, department_id, document, payload) per family with a holder."""
     members = family_members(f.rows, f.holders, f.tables, f.config)
-    details = holder_details(f.holders, f.tables, f.config, mapped_contracts(f.tables, f.config))
+    details = holder_details(f.holders, f.tables, f.config)
     df = details.join(members, "family_id")
     doc = family_document_struct(f.config)
     return df.select("family_id", "holder_member_id", "source", "department_id",
@@ -86,7 +87,7 @@ def family_routes(f: EnrolmentFrames, family_answers: DataFrame | None = None) -
     fam = f.holders.filter(F.col("holder_member_id").isNotNull())
     df = fam.join(a, fam["family_id"].cast("string") == a["key"], "left").drop("key")
     return df.select(
-        "family_id", "holder_member_id", "source", "backfill_department_id",
+        "family_id", "holder_member_id", "source", "department_id",
         F.when(is_2xx("http_status"), "OK_VIDA").otherwise("ERRO_VIDA").alias("status"),
         "http_status",
         F.coalesce("to_dependents", F.lit(False)).alias("to_dependents"),
@@ -158,11 +159,7 @@ def delivery_log_frame(f: EnrolmentFrames, routes: DataFrame, dep_status: DataFr
     ``payload`` carries the document text sent when the documents are given.
     """
     cfg = f.config
-    holder_dept = (f.rows.select(F.col("member_id").alias("holder_member_id"),
-                                 F.col("department_id").alias("_sel_dept")))
-    fam = (routes.join(holder_dept, "holder_member_id", "left")
-           .withColumn("department_id", F.when(F.col("source") == "selected", F.col("_sel_dept"))
-                       .otherwise(F.col("backfill_department_id"))))
+    fam = routes
     family_rows = fam.select(F.col("holder_member_id").alias("member_id"), "family_id",
                              F.lit(FAMILY_KIND).alias("kind"), "department_id", "status",
                              "http_status", "message")
@@ -189,7 +186,7 @@ def delivery_log_frame(f: EnrolmentFrames, routes: DataFrame, dep_status: DataFr
 def delivery_log_rows(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     """Delivery audit rows of one enrolment run."""
     f = enrolment_frames(t, config)
-    routes = family_routes(f)
+    routes = materialize(family_routes(f))
     deps = dependents_for(f, routes)
     return delivery_log_frame(f, routes, dependent_statuses(f, deps)).select(
         "member_id", "kind", "department", "cpf", "name", "status", "http_status", "message")
@@ -211,8 +208,7 @@ def payloads_frame(f: EnrolmentFrames, family_docs: DataFrame, dep_docs: DataFra
 def payload_archive(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     """Every attempted family and dependent document of a run, tagged by kind and dated."""
     f = enrolment_frames(t, config)
-    routes = family_routes(f)
-    deps = dependents_for(f, routes)
+    deps = dependents_for(f, family_routes(f))
     return payloads_frame(f, family_documents(f), dependent_documents(f, deps))
 
 
@@ -220,9 +216,9 @@ def enrolment_run(t: Tables, config: RunConfig = DEFAULT, member_ids: DataFrame
                   rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """All outputs of one enrolment run: documents, routes, dependent statuses, log and archive."""
     f = enrolment_frames(t, config, member_ids, rows)
-    fam_docs = family_documents(f)
-    routes = family_routes(f)
-    deps = dependents_for(f, routes)
+    fam_docs = materialize(family_documents(f))
+    routes = materialize(family_routes(f))
+    deps = materialize(dependents_for(f, routes))
     dep_docs = dependent_documents(f, deps)
     dep_status = dependent_statuses(f, deps)
     log = delivery_log_frame(f, routes, dep_status, fam_docs, dep_docs)

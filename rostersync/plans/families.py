@@ -37,12 +37,19 @@ def _with_family(rows: DataFrame) -> DataFrame:
 
 
 def family_groups(rows: DataFrame) -> DataFrame:
-    """(family_id, member_count, member_ids, selected_holder) over eligible member rows."""
-    holder = F.min(F.when(F.col("member_type") == "T", F.col("member_id"))).alias("selected_holder")
+    """(family_id, member_count, member_ids, selected_holder, selected_department_id) over eligible rows.
+
+    The selected holder is the smallest member id typed as holder; its
+    department id travels with it so later steps need not re-derive it.
+    """
+    holder = F.min(F.when(F.col("member_type") == "T",
+                          F.struct(F.col("member_id").alias("id"), F.col("department_id").alias("dept"))))
     return (_with_family(rows).groupBy("family_id")
             .agg(F.count(F.lit(1)).alias("member_count"),
                  F.array_sort(F.collect_list("member_id")).alias("member_ids"),
-                 holder))
+                 holder.alias("_holder"))
+            .select("family_id", "member_count", "member_ids", F.col("_holder.id").alias("selected_holder"),
+                    F.col("_holder.dept").alias("selected_department_id")))
 
 
 def group_families(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
@@ -64,11 +71,17 @@ def backfill_candidates(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
 
 
 def holders_of(t: Tables, groups: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Each family's holder: (family_id, holder_member_id, source, backfill_department_id)."""
-    cands = backfill_candidates(t, config).select(
-        F.col("member_id").alias("family_id"), F.lit(True).alias("_can_backfill"),
-        F.col("department_id").alias("backfill_department_id"))
-    df = groups.select("family_id", "selected_holder").join(cands, "family_id", "left")
+    """Each family's holder: (family_id, holder_member_id, source, department_id).
+
+    ``department_id`` is the holder's employer's department (null when the
+    mapping row has none, or for an orphan family).
+    """
+    holderless = groups.filter(F.col("selected_holder").isNull()).select("family_id")
+    cands = (backfill_candidates(t, config)
+             .join(holderless.withColumnRenamed("family_id", "member_id"), "member_id", "left_semi")
+             .select(F.col("member_id").alias("family_id"), F.lit(True).alias("_can_backfill"),
+                     F.col("department_id").alias("backfill_department_id")))
+    df = groups.select("family_id", "selected_holder", "selected_department_id").join(cands, "family_id", "left")
     backfilled = F.col("selected_holder").isNull() & F.coalesce("_can_backfill", F.lit(False))
     return df.select(
         "family_id",
@@ -76,7 +89,8 @@ def holders_of(t: Tables, groups: DataFrame, config: RunConfig = DEFAULT) -> Dat
          .when(backfilled, F.col("family_id")).alias("holder_member_id"),
         F.when(F.col("selected_holder").isNotNull(), "selected")
          .when(backfilled, "backfilled").alias("source"),
-        F.when(backfilled, F.col("backfill_department_id")).alias("backfill_department_id"))
+        F.when(F.col("selected_holder").isNotNull(), F.col("selected_department_id"))
+         .when(backfilled, F.col("backfill_department_id")).alias("department_id"))
 
 
 def family_holders(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
@@ -148,13 +162,17 @@ def contact_candidates(t: Tables) -> DataFrame:
     return phones.unionByName(emails)
 
 
-def best_contact(t: Tables) -> DataFrame:
+def best_contact(t: Tables, persons: DataFrame | None = None) -> DataFrame:
     """One contact per person: phone before e-mail, then smallest value and type (nulls last).
 
     A primary phone of unknown type wins and hides the e-mail, as the partner
-    documents expect.
+    documents expect.  ``persons`` (a ``person_id`` column) limits the work to
+    the people who need a contact; the semi-join and the aggregation share one
+    partitioning by person.
     """
     c = contact_candidates(t)
+    if persons is not None:
+        c = c.join(persons.select("person_id").distinct(), "person_id", "left_semi")
     order = [F.col("priority"), *nulls_last("contact"), *nulls_last("contact_type")]
     return best_per_key(c, ["person_id"], order, ["contact", "contact_type"])
 
@@ -168,9 +186,11 @@ def house_number_forms(t: Tables) -> DataFrame:
                     house_number_text("house_number").alias("text"), "rows"))
 
 
-def first_address(t: Tables) -> DataFrame:
+def first_address(t: Tables, persons: DataFrame | None = None) -> DataFrame:
     """Per person, the address with the smallest postal code, then house number (nulls last)."""
     a = t.person_address
+    if persons is not None:
+        a = a.join(persons.select("person_id").distinct(), "person_id", "left_semi")
     order = [*nulls_last("postal_code"), *nulls_last("house_number")]
     return best_per_key(a, ["person_id"], order, ["postal_code", "house_number"])
 
@@ -181,7 +201,7 @@ def member_locations(rows: DataFrame, t: Tables, config: RunConfig = DEFAULT) ->
     In the live rules the address postal code wins over the contract's; the
     other variants use the contract's.
     """
-    addr = first_address(t).select("person_id", F.col("postal_code").alias("_addr_pc"),
+    addr = first_address(t, rows).select("person_id", F.col("postal_code").alias("_addr_pc"),
                                    F.col("house_number").alias("house_number_raw"))
     contract_pc = t.contract.select("contract_id", F.col("postal_code").alias("_contract_pc"))
     df = rows.join(addr, "person_id", "left").join(contract_pc, "contract_id", "left")
