@@ -4,15 +4,18 @@ A multi-step job such as the family enrolment reads its eligible members,
 holders and routes many times.  Different column pruning makes those
 sub-plans unequal, so Spark cannot reuse their shuffles and would recompute
 the whole selection for every consumer.  :func:`materialize` runs the plan
-once into a reliable checkpoint under the session's checkpoint folder (shared
+once into a Parquet table under the session's checkpoint folder (shared
 storage on a cluster, so it survives the loss of any executor) and returns a
-DataFrame that reads it back.
+DataFrame that reads it back.  Unlike ``DataFrame.checkpoint`` on an
+uncached plan, this computes the plan once, and the read-back keeps column
+pruning, filter pushdown and the file sizes adaptive execution plans with.
 """
 
 from __future__ import annotations
 
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +42,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the checkpoint folder; unchanged when there is none."""
-    if checkpoint_dir(df.sparkSession) is None:
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """``df`` computed once into a table under the checkpoint folder; unchanged when there is none."""
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
         log.warning("no spark.checkpoint.dir on this cluster; shared intermediates will be recomputed")
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

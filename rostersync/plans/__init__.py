@@ -1,9 +1,9 @@
 """The jobs of the enrolment service, as functions over :class:`~rostersync.sources.tables.Tables`.
 
 Queries whose result can be stated exactly ship a reference SQL text beside
-them (``sql/<name>.sql``), written for DuckDB over the same tables in the
-source system's logical form (OR joins, ``NOT IN``).  The test suite runs
-both and compares the results.
+them (``sql/<name>.sql``), written for DuckDB over the same tables and kept
+close to the rules as stated (OR joins, ``NOT IN``) rather than to the Spark
+plans.  The test suite runs both and compares the results.
 """
 
 from __future__ import annotations

@@ -47,8 +47,8 @@ def enrolment_frames(t: Tables, config: RunConfig = DEFAULT,
     """Eligible rows (optionally restricted or given) and each family's holder, each computed once."""
     if rows is None:
         rows = eligible_member_rows(t, config, member_ids)
-    rows = materialize(rows.withColumn("family_id", family_id_of()))
-    holders = materialize(holders_of(t, family_groups(rows), config))
+    rows = materialize(rows.withColumn("family_id", family_id_of()), "eligible_rows")
+    holders = materialize(holders_of(t, family_groups(rows), config), "holders")
     return EnrolmentFrames(rows, holders, config, t)
 
 
@@ -186,7 +186,7 @@ def delivery_log_frame(f: EnrolmentFrames, routes: DataFrame, dep_status: DataFr
 def delivery_log_rows(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     """Delivery audit rows of one enrolment run."""
     f = enrolment_frames(t, config)
-    routes = materialize(family_routes(f))
+    routes = materialize(family_routes(f), "routes")
     deps = dependents_for(f, routes)
     return delivery_log_frame(f, routes, dependent_statuses(f, deps)).select(
         "member_id", "kind", "department", "cpf", "name", "status", "http_status", "message")
@@ -216,9 +216,9 @@ def enrolment_run(t: Tables, config: RunConfig = DEFAULT, member_ids: DataFrame
                   rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """All outputs of one enrolment run: documents, routes, dependent statuses, log and archive."""
     f = enrolment_frames(t, config, member_ids, rows)
-    fam_docs = materialize(family_documents(f))
-    routes = materialize(family_routes(f))
-    deps = materialize(dependents_for(f, routes))
+    fam_docs = materialize(family_documents(f), "family_documents")
+    routes = materialize(family_routes(f), "routes")
+    deps = materialize(dependents_for(f, routes), "dependents")
     dep_docs = dependent_documents(f, deps)
     dep_status = dependent_statuses(f, deps)
     log = delivery_log_frame(f, routes, dep_status, fam_docs, dep_docs)
