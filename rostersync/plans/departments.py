@@ -200,7 +200,7 @@ def department_sync_decisions(t: Tables) -> DataFrame:
     get_ok = conflict & is_2xx("get_status") & F.col("get_id").isNotNull()
     success = post_ok | get_ok
     return df.select(
-        "k", "tax_id", "name",
+        "k", "tax_id", "name", conflict.alias("conflict"),
         F.when(success, "success").otherwise("error").alias("outcome"),
         F.when(post_ok, "POST").when(get_ok, "GET").alias("origin"),
         F.when(post_ok, F.col("post_id")).when(get_ok, F.col("get_id")).alias("department_id"),

@@ -74,12 +74,16 @@ def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunCo
             .select("family_id", F.transform("_m", lambda x: x["e"]).alias("dependente")))
 
 
-def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
-    """Holder rows with department, postal code, house number text, resolved address and contact."""
+def holder_locations(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
+    """Holder member rows with their postal code (digits) and raw house number."""
     h = holders.filter(F.col("holder_member_id").isNotNull())
     pm = t.plan_member.withColumnRenamed("member_id", "holder_member_id")
-    df = h.join(pm, "holder_member_id")
-    df = member_locations(df, t, config)
+    return member_locations(h.join(pm, "holder_member_id"), t, config)
+
+
+def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
+    """Holder rows with department, postal code, house number text, resolved address and contact."""
+    df = holder_locations(holders, t, config)
     selected_numeric = config.variant != "preview"
     number = (F.when((F.col("source") == "selected") & F.lit(selected_numeric),
                      house_number_digits_text("house_number_raw"))
