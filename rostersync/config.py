@@ -64,6 +64,8 @@ class RunConfig:
     dental_products: tuple[int, ...] = DENTAL_PRODUCTS
     partner: PartnerConstants = field(default_factory=PartnerConstants)
     variant: str = "live"
+    # Partner contract code per contract nature; natures not listed use partner.contract_code.
+    contract_code_by_nature: tuple[tuple[str, int], ...] = ()
     name_width: int = 70       # names in documents
     log_name_width: int = 100  # names in audit logs
     message_width: int = 4000  # messages in audit logs

@@ -117,8 +117,13 @@ def family_document_struct(config: RunConfig) -> Column:
                                                              F.col("contact").alias("dado")))),
                         lambda x: x.isNotNull())
     signature = run_day.alias("dataAssinaturaContrato")
+    codes = dict(config.contract_code_by_nature)
+    contract_code = F.lit(p.contract_code)
+    if codes:
+        by_nature = F.create_map(*[x for k, v in codes.items() for x in (F.lit(k), F.lit(v))])
+        contract_code = F.coalesce(F.try_element_at(by_nature, F.col("contract_nature")), contract_code)
     party = [
-        F.lit(p.contract_code).cast("int").alias("codigoContrato"),
+        contract_code.cast("int").alias("codigoContrato"),
         cut_or_empty("name", config.name_width).alias("nome"),
         F.coalesce(day_text("born_at"), F.lit("")).alias("dataNascimento"),
         cpf.alias("cpf"),

@@ -203,7 +203,8 @@ def member_locations(rows: DataFrame, t: Tables, config: RunConfig = DEFAULT) ->
     """
     addr = first_address(t, rows).select("person_id", F.col("postal_code").alias("_addr_pc"),
                                    F.col("house_number").alias("house_number_raw"))
-    contract_pc = t.contract.select("contract_id", F.col("postal_code").alias("_contract_pc"))
+    contract_pc = t.contract.select("contract_id", F.col("postal_code").alias("_contract_pc"),
+                                    F.col("nature").alias("contract_nature"))
     df = rows.join(addr, "person_id", "left").join(contract_pc, "contract_id", "left")
     from_contract = F.nullif(digits("_contract_pc"), F.lit(""))
     if config.address_postal_code:

@@ -133,3 +133,15 @@ def test_stream_resumes_without_resending_or_skipping(spark, data_dir, scratch):
     want = enrolment.eligible_member_rows(t, CONFIG).select("member_id")
     assert normalise(tuple(r) for r in got.select("member_id").collect()) == \
         normalise(tuple(r) for r in want.collect())
+
+
+def test_preview_export_and_contract_code_map(spark, data_dir, scratch):
+    t = _t(spark, data_dir)
+    docs = pipelines.run_preview(spark, t, scratch, CONFIG)
+    written = spark.read.json(f"{scratch}/preview")
+    assert written.count() == docs.count() > 0
+    assert "token" not in json.dumps(written.first().asDict(recursive=True))
+    mapped = RunConfig(contract_code_by_nature=(("3", 27552), ("4", 27543)))
+    codes = {json.loads(r.payload)["responsavelFinanceiro"]["codigoContrato"]
+             for r in enrolment.family_document(t, mapped).collect()}
+    assert codes <= {27552, 27543} and len(codes) == 2
