@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, DEPARTMENT_EXISTS_TEXT, LOOKUP_WITHOUT_ID_MESSAGE, RunConfig
 from ..functions import bodies
 from ..functions.cleaning import blank_null, cut, digits, has_digit, is_2xx
-from ..operators.relational import best_per_key, either_key_join
+from ..operators.relational import either_key_join
 from ..sources.responses import DEPARTMENT_CREATE, DEPARTMENT_LOOKUP, distinct_responses, responses
 from ..sources.tables import Tables
 
@@ -134,7 +134,10 @@ def company_department_matches(companies: DataFrame, department_map: DataFrame,
     keys = ["cnpj", "caepf"] if match_caepf else ["cnpj"]
     joined = either_key_join(companies.select("company_id", *keys), keys,
                              mapping_by_tax_id(department_map), "tax_id")
-    best = best_per_key(joined, ["company_id"], [F.col("key_rank")], ["key_rank", "department_id"])
+    # The mapping is reduced to one row per tax id, so a company has at most one
+    # row per key rank: min_by is exact, and hash-aggregates partially.
+    best = joined.groupBy("company_id").agg(F.min("key_rank").alias("key_rank"),
+                                            F.min_by("department_id", "key_rank").alias("department_id"))
     return best.select("company_id",
                        F.when(F.col("key_rank") == 0, "cnpj").otherwise("caepf").alias("matched_by"),
                        "department_id")
