@@ -288,6 +288,11 @@ def reenrolled_members(spark: SparkSession, root: str) -> DataFrame:
     return eligibility.reenrolled_members(_tables(spark, root))
 
 
+def delivery_retry_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery attempts of a run worth re-sending: no response at all, or a 5xx server error."""
+    return enrolment.delivery_retry_candidates(_tables(spark, root))
+
+
 # ---------------------------------------------------------------------- streaming
 
 def incremental_enrolment(spark: SparkSession, root: str) -> DataFrame:

@@ -261,3 +261,19 @@ def enrol_selected(t: Tables, config: RunConfig = DEFAULT, keys: DataFrame | Non
     members = (t.plan_member.select("member_id", digits("cpf").alias("key"))
                .join(chosen, "key", "left_semi").select("member_id"))
     return enrolment_summary(enrolment_run(t, cfg, members))
+
+
+def delivery_retry_candidates(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
+    """Delivery attempts of a run worth re-sending: no response at all, or a 5xx server error.
+
+    A 4xx answer is the partner rejecting the document and is not retried
+    unchanged; successes are done.  One row per attempt (family or dependent).
+    """
+    f = enrolment_frames(t, config)
+    routes = materialize(family_routes(f), "routes")
+    deps = dependents_for(f, routes)
+    log = delivery_log_frame(f, routes, dependent_statuses(f, deps))
+    reason = (F.when(F.col("http_status").isNull(), "no_response")
+              .when(F.col("http_status") >= 500, "server_error"))
+    return (log.filter(reason.isNotNull())
+            .select("member_id", "kind", "family_id", "http_status", reason.alias("reason")))
