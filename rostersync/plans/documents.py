@@ -82,17 +82,23 @@ def holder_locations(holders: DataFrame, t: Tables, config: RunConfig) -> DataFr
 
 
 def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
-    """Holder rows with department, postal code, house number text, resolved address and contact."""
-    df = holder_locations(holders, t, config)
+    """Holder rows with department, postal code, house number text, resolved address and contact.
+
+    The contact and the address are both picked per person, so the two joins
+    run back to back on one partitioning by person.
+    """
+    h = holders.filter(F.col("holder_member_id").isNotNull())
+    pm = t.plan_member.withColumnRenamed("member_id", "holder_member_id")
+    df = h.join(pm, "holder_member_id")
+    df = df.join(best_contact(t, df), "person_id", "left")
+    df = member_locations(df, t, config)
     selected_numeric = config.variant != "preview"
     number = (F.when((F.col("source") == "selected") & F.lit(selected_numeric),
                      house_number_digits_text("house_number_raw"))
               .otherwise(house_number_text("house_number_raw")))
     df = df.withColumn("house_number", number)
     keys = df.select("postal_code").filter(F.col("postal_code").isNotNull()).distinct()
-    postal = resolve_postal(keys, t)
-    contact = best_contact(t, df)
-    return (df.join(postal, "postal_code", "left").join(contact, "person_id", "left"))
+    return df.join(resolve_postal(keys, t), "postal_code", "left")
 
 
 def family_document_struct(config: RunConfig) -> Column:
