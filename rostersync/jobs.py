@@ -234,6 +234,10 @@ def audit_key_list(spark: SparkSession, root: str) -> DataFrame:
     """Presence result of each supplied taxpayer number, with its report line."""
     return presence.audit_key_list(_tables(spark, root))
 
+def presence_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Answered presence checks whose result flipped against the member's previous answered check."""
+    return presence.presence_status_changes(_tables(spark, root))
+
 
 # ---------------------------------------------------------------------- enrolment
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, FOUND_MESSAGE_TEMPLATE, NOT_FOUND_MESSAGE, RunConfig
 from ..functions import bodies
 from ..functions.cleaning import cut, digits, has_digit, is_2xx, sanitize_message
+from ..operators.ordered import previous_in_order
 from ..operators.sequence import assign_sequential_ids
 from ..sources.responses import MEMBER_LOOKUP, responses
 from ..sources.tables import Tables
@@ -111,3 +112,25 @@ def audit_key_list(t: Tables) -> DataFrame:
                       message.alias("message"))
             .withColumn("line", F.concat_ws(";", "cpf", "status", "http_text", "message"))
             .orderBy("position"))
+
+
+def presence_status_changes(t: Tables) -> DataFrame:
+    """Answered checks whose result differs from the member's previous answered check.
+
+    Only found and not-found answers count: an error says nothing about
+    whether the partner knows the member, so a found, error, found sequence is
+    stable.  Checks are ordered by ``checked_at`` with ``log_id`` breaking
+    ties, since log rows arrive late and ids do not follow check time.  Rows
+    without a member id belong to no member and are left out.  A member
+    checked very often is spread over many tasks (see
+    :func:`~rostersync.operators.ordered.previous_in_order`).
+    """
+    answered = (t.presence_log
+                .filter(F.col("member_id").isNotNull() & F.col("status").isin(FOUND, NOT_FOUND))
+                .select("member_id", "log_id", "checked_at", "status"))
+    df = previous_in_order(answered, ["member_id"], ["checked_at", "log_id"],
+                           ["log_id", "checked_at", "status"])
+    changed = df.filter(F.col("previous_log_id").isNotNull()
+                        & (F.col("previous_status") != F.col("status")))
+    return changed.select("member_id", "previous_log_id", "previous_checked_at", "previous_status",
+                          "log_id", "checked_at", "status")
