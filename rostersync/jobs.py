@@ -140,6 +140,10 @@ def members_waiting_on_department(spark: SparkSession, root: str) -> DataFrame:
     """Active subscribed members whose employer has no department mapping, per employer tax id."""
     return eligibility.members_waiting_on_department(_tables(spark, root))
 
+def department_sync_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Pending employer tax ids the sync left unresolved, with waiting time, blocked members and last answer."""
+    return eligibility.department_sync_backlog(_tables(spark, root))
+
 def latest_presence_status(spark: SparkSession, root: str) -> DataFrame:
     """Each member's most recent presence check, whatever order the log rows arrived in."""
     return eligibility.latest_presence_status(_tables(spark, root))

@@ -81,6 +81,18 @@ def companies_by_tax_id(t: Tables) -> DataFrame:
     return _collapse_by_tax_id(with_contract)
 
 
+def qualifying_contracts(t: Tables) -> DataFrame:
+    """(contract_id, tax_id) of employer-plan contracts whose employer is active and has a tax id.
+
+    ``tax_id`` is the CNPJ, else the CAEPF, as stored: the key of
+    :func:`pending_departments`.
+    """
+    companies = (_companies(t).filter((F.col("status") == "A") & F.coalesce("cnpj", "caepf").isNotNull())
+                 .select("company_id", F.coalesce("cnpj", "caepf").alias("tax_id")))
+    return (t.contract.filter(F.col("nature") == "3").select("contract_id", "company_id")
+            .join(companies, "company_id").select("contract_id", "tax_id"))
+
+
 def pending_departments(t: Tables) -> DataFrame:
     """Qualifying employer tax ids that have no row in the department mapping.
 
@@ -172,6 +184,7 @@ def _answer(t: Tables, kind: str, prefix: str) -> DataFrame:
         F.col("http_status").alias(f"{prefix}_status"),
         F.col("body").alias(f"{prefix}_body"),
         F.col("error").alias(f"{prefix}_error"),
+        F.col("responded_at").alias(f"{prefix}_at"),
         bodies.shape("body", v).alias(f"{prefix}_shape"),
         bodies.as_long(bodies.first_text(v, SYNC_ID_FIELDS)).alias(f"{prefix}_id"),
         bodies.field_text(v, "Erro").alias(f"{prefix}_erro"),
@@ -213,6 +226,7 @@ def department_sync_decisions(t: Tables) -> DataFrame:
          .when(conflict, F.coalesce(F.nullif(F.col("get_error"), F.lit("")),
                                     F.lit(LOOKUP_WITHOUT_ID_MESSAGE)))
          .otherwise(post_message).alias("message"),
+        F.when(conflict, F.col("get_at")).otherwise(F.col("post_at")).alias("answered_at"),
     )
 
 

@@ -23,7 +23,8 @@ from ..config import DEFAULT, RunConfig
 from ..functions.cleaning import blank_null, digits, has_digit
 from ..operators.relational import anti_join_not_in
 from ..sources.tables import Tables
-from .departments import company_department_matches
+from .departments import (company_department_matches, department_sync_decisions, pending_departments,
+                          qualifying_contracts)
 
 FOUND = "ENCONTRADO"
 NOT_FOUND = "NAO_ENCONTRADO"
@@ -198,6 +199,49 @@ def members_waiting_on_department(t: Tables, config: RunConfig = DEFAULT) -> Dat
             .agg(F.count(F.lit(1)).alias("members"), F.countDistinct("company_id").alias("companies")))
 
 
+def department_sync_backlog(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
+    """Pending employer tax ids that the recorded sync left without a department id.
+
+    One row per tax id of :func:`pending_departments` whose sync outcome is an
+    error, or that was skipped because it has no digit to send.  Each carries
+    how long its employees have been waiting (the earliest enrolment among the
+    members of its employer-plan contracts, and the whole days from that to the
+    run date), how many active members with a live dental add-on it blocks, and
+    the partner's last answer (status, message, time), so that the employers
+    that keep failing can be chased.  Members are first narrowed to the
+    contracts of those tax ids; counts and dates are then partial aggregates
+    per contract before they meet the per-tax-id side, so a contract holding a
+    large share of all members costs one small row per task.
+    """
+    pending = pending_departments(t)
+    decided = department_sync_decisions(t).select(
+        "tax_id", "outcome", "http_status", "message", "answered_at")
+    open_ids = (pending.join(decided, "tax_id", "left")
+                .filter(F.col("outcome").isNull() | (F.col("outcome") != "success"))
+                .select("tax_id", "name", "is_caepf",
+                        F.coalesce("outcome", F.lit("skipped")).alias("outcome"),
+                        "http_status", "message", "answered_at"))
+    contracts = qualifying_contracts(t).join(open_ids.select("tax_id"), "tax_id", "left_semi")
+    live = live_dental_addons(t, config).select("member_id").distinct().withColumn("_live", F.lit(1))
+    members = (t.plan_member.select("member_id", "contract_id", "enrolled_at", "status")
+               .join(contracts.select("contract_id"), "contract_id", "left_semi"))
+    per_contract = (members.join(live, "member_id", "left")
+                    .groupBy("contract_id")
+                    .agg(F.min("enrolled_at").alias("waiting_since"),
+                         F.count_if((F.col("status") == "A") & F.col("_live").isNotNull())
+                          .alias("blocked_members")))
+    per_tax = (contracts.join(per_contract, "contract_id", "left")
+               .groupBy("tax_id")
+               .agg(F.min("waiting_since").alias("waiting_since"),
+                    F.coalesce(F.sum("blocked_members"), F.lit(0)).alias("blocked_members")))
+    run_day = F.lit(config.run_ts.date())
+    return (open_ids.join(per_tax, "tax_id", "left")
+            .select("tax_id", "name", "is_caepf", "outcome", "http_status", "message", "answered_at",
+                    "waiting_since",
+                    F.datediff(run_day, F.to_date("waiting_since")).alias("waiting_days"),
+                    F.coalesce("blocked_members", F.lit(0)).cast("bigint").alias("blocked_members")))
+
+
 def presence_by_member(t: Tables) -> DataFrame:
     """Per member: whether ever found, the latest check (by checked_at, then log_id) and the check count."""
     latest = F.max(F.struct("checked_at", "log_id", "status", "http_status")).alias("latest")

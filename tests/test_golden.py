@@ -288,3 +288,53 @@ def test_reconciliation_and_repair_disagree_on_missing_remote_id(tables_of):
     assert repair == {CNPJ: "IGNORADO", CAEPF: "INALTERADO", "44444444000144": "ERRO"}
     summary = departments.reconciliation_summary(t).collect()[0]
     assert tuple(summary) == (4, 2, 0, 1)
+
+
+# --------------------------------------------------------------------------- follow-up reports
+
+def test_sync_backlog_keeps_failed_and_skipped_tax_ids(tables_of):
+    # Made-up employers: 1 created, 2 rejected, 3 unanswered, 4 has no digit in its tax id.
+    other, third = "33333333000133", "44444444000144"
+    t = tables_of(**base(
+        company=[dict(company_id=1, name="Acme", cnpj=CNPJ, caepf=None, status="A"),
+                 dict(company_id=2, name="Beta", cnpj=other, caepf=None, status="A"),
+                 dict(company_id=3, name="Gama", cnpj=third, caepf=None, status="A"),
+                 dict(company_id=4, name="Delta", cnpj="n/a", caepf=None, status="A")],
+        contract=[dict(contract_id=10, company_id=1, nature="3"), dict(contract_id=20, company_id=2, nature="3"),
+                  dict(contract_id=21, company_id=2, nature="3"), dict(contract_id=30, company_id=3, nature="3"),
+                  dict(contract_id=40, company_id=4, nature="3")],
+        department_map=[],
+        plan_member=[member(1, 1, contract=10), member(2, 2, contract=20, enrolled_at=dt.datetime(2023, 1, 1)),
+                     member(3, 2, contract=21, mtype="D", enrolled_at=dt.datetime(2022, 6, 1)),
+                     member(4, 4, contract=21, status="C"), member(5, 5, contract=21),
+                     member(6, 6, contract=40)],
+        member_addon=[addon(1), addon(2), addon(3), addon(3), addon(4), addon(5, cancelled=TS), addon(6)],
+        partner_response=[response("department_create", CNPJ, 200, '{"depid": 9}'),
+                          response("department_create", other, 500,
+                                   '{"error": "Request failed with status code 500"}')]))
+    rows = {r.tax_id: r for r in eligibility.department_sync_backlog(t).collect()}
+    assert sorted(rows) == sorted([other, third, "n/a"])
+    beta = rows[other]
+    assert (beta.outcome, beta.http_status, beta.message) == ("error", 500, "Request failed with status code 500")
+    # Members 2 and 3 block it (3 holds two identical add-on rows); 4 is cancelled, 5's add-on is cancelled.
+    assert (beta.waiting_since, beta.blocked_members) == (dt.datetime(2022, 6, 1), 2)
+    assert beta.waiting_days == (dt.date(2026, 1, 5) - dt.date(2022, 6, 1)).days
+    assert (rows[third].outcome, rows[third].blocked_members, rows[third].waiting_since) == ("error", 0, None)
+    assert (rows["n/a"].outcome, rows["n/a"].blocked_members) == ("skipped", 1)
+
+
+def test_status_changes_skip_errors_and_order_by_check_time(tables_of):
+    day = dt.timedelta(days=1)
+    log = [dict(log_id=10, member_id=1, status="ENCONTRADO", checked_at=TS + 2 * day),
+           dict(log_id=11, member_id=1, status="NAO_ENCONTRADO", checked_at=TS),
+           dict(log_id=12, member_id=1, status="ERRO", checked_at=TS + 3 * day),
+           dict(log_id=13, member_id=1, status="ENCONTRADO", checked_at=TS + 4 * day),
+           dict(log_id=15, member_id=1, status="NAO_ENCONTRADO", checked_at=TS + 5 * day),
+           dict(log_id=14, member_id=1, status="ENCONTRADO", checked_at=TS + 5 * day),
+           dict(log_id=20, member_id=None, status="ENCONTRADO", checked_at=TS),
+           dict(log_id=21, member_id=None, status="NAO_ENCONTRADO", checked_at=TS + day),
+           dict(log_id=30, member_id=2, status="NAO_ENCONTRADO", checked_at=TS)]
+    t = tables_of(**base(presence_log=log))
+    got = [(r.previous_log_id, r.previous_status, r.log_id, r.status)
+           for r in presence.presence_status_changes(t).orderBy("checked_at", "log_id").collect()]
+    assert got == [(11, "NAO_ENCONTRADO", 10, "ENCONTRADO"), (14, "ENCONTRADO", 15, "NAO_ENCONTRADO")]
