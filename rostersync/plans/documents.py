@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, RunConfig
 from ..functions.cleaning import (blank_null, cut_or_empty, day_text, digits,
                                   house_number_digits_text, house_number_text)
+from ..operators.materialize import materialize
 from ..sources.tables import Tables
-from .families import best_contact, member_locations, plan_entry_columns, resolve_postal
+from .families import best_contact, member_locations, plan_entry_columns, postal_answers
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -84,21 +85,23 @@ def holder_locations(holders: DataFrame, t: Tables, config: RunConfig) -> DataFr
 def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
     """Holder rows with department, postal code, house number text, resolved address and contact.
 
-    The contact and the address are both picked per person, so the two joins
-    run back to back on one partitioning by person.
+    The holder rows are written once: the contact and the address are picked
+    only for their people, and both restrictions read that small table
+    instead of joining the member table again.  The address answers are
+    joined as one row per postal code; a holder without a usable answer gets
+    ``resolved`` null, which the document reads as unresolved.
     """
     h = holders.filter(F.col("holder_member_id").isNotNull())
     pm = t.plan_member.withColumnRenamed("member_id", "holder_member_id")
-    df = h.join(pm, "holder_member_id")
-    df = df.join(best_contact(t, df), "person_id", "left")
+    rows = materialize(h.join(pm, "holder_member_id"), "holder_rows")
+    df = rows.join(best_contact(t, rows), "person_id", "left")
     df = member_locations(df, t, config)
     selected_numeric = config.variant != "preview"
     number = (F.when((F.col("source") == "selected") & F.lit(selected_numeric),
                      house_number_digits_text("house_number_raw"))
               .otherwise(house_number_text("house_number_raw")))
     df = df.withColumn("house_number", number)
-    keys = df.select("postal_code").filter(F.col("postal_code").isNotNull()).distinct()
-    return df.join(resolve_postal(keys, t), "postal_code", "left")
+    return df.join(postal_answers(t), "postal_code", "left")
 
 
 def family_document_struct(config: RunConfig) -> Column:

@@ -228,8 +228,11 @@ def postal_keys(t: Tables) -> DataFrame:
     return a.unionByName(b).filter(F.col("postal_code") != "").distinct()
 
 
-def resolve_postal(keys: DataFrame, t: Tables) -> DataFrame:
-    """Partner address ids of postal codes from recorded answers; a miss is unresolved."""
+def postal_answers(t: Tables) -> DataFrame:
+    """Every recorded postal answer read into the partner's address ids, one row per postal code.
+
+    ``resolved`` is true only for a usable answer; the id fields are null otherwise.
+    """
     r = responses(t, POSTAL)
     v = bodies.parse("body")
     dados = bodies.field(v, "dados")
@@ -241,8 +244,7 @@ def resolve_postal(keys: DataFrame, t: Tables) -> DataFrame:
         return F.when(F.col("resolved"), F.try_variant_get("dados", f"$.{name}", typ))
 
     answers = r.select(F.col("key").alias("postal_code"), ok.alias("resolved"), dados.alias("dados"))
-    df = keys.join(answers, "postal_code", "left").withColumn("resolved", F.coalesce("resolved", F.lit(False)))
-    return df.select(
+    return answers.select(
         "postal_code", "resolved",
         part("IdTipoLogradouro", "int").alias("street_type_id"),
         part("Logradouro", "string").alias("street"),
@@ -252,6 +254,12 @@ def resolve_postal(keys: DataFrame, t: Tables) -> DataFrame:
         part("Uf", "string").alias("state"))
 
 
+def resolve_postal(keys: DataFrame, t: Tables) -> DataFrame:
+    """Partner address ids of the postal codes in ``keys``; a code without a usable answer is unresolved."""
+    return (keys.join(postal_answers(t), "postal_code", "left")
+            .withColumn("resolved", F.coalesce("resolved", F.lit(False))))
+
+
 def postal_address_lookup(t: Tables) -> DataFrame:
     """Every distinct postal code in use resolved to the partner's street, district, city and state."""
     return resolve_postal(postal_keys(t), t)
