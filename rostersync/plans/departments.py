@@ -192,13 +192,16 @@ def _answer(t: Tables, kind: str, prefix: str) -> DataFrame:
     )
 
 
-def department_sync_decisions(t: Tables) -> DataFrame:
+def department_sync_decisions(t: Tables, pending: DataFrame | None = None) -> DataFrame:
     """Every processed pending tax id with its create answer, lookup answer and outcome.
 
     Pending tax ids without any digit are not processed.  The lookup answer is
     consulted only for a 400 conflict ("already exists") on create.
+    ``pending`` is :func:`pending_departments` when a caller already holds it.
     """
-    pending = pending_departments(t).filter(has_digit("tax_id")).withColumn("k", digits("tax_id"))
+    if pending is None:
+        pending = pending_departments(t)
+    pending = pending.filter(has_digit("tax_id")).withColumn("k", digits("tax_id"))
     created = _answer(t, DEPARTMENT_CREATE, "post")
     looked = _answer(t, DEPARTMENT_LOOKUP, "get")
     df = pending.join(created, "k", "left").join(looked, "k", "left")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, RunConfig
 from ..functions.cleaning import blank_null, digits, has_digit
+from ..operators.materialize import materialize
 from ..operators.relational import anti_join_not_in
 from ..sources.tables import Tables
 from .departments import (company_department_matches, department_sync_decisions, pending_departments,
@@ -209,19 +210,20 @@ def department_sync_backlog(t: Tables, config: RunConfig = DEFAULT) -> DataFrame
     run date), how many active members with a live dental add-on it blocks, and
     the partner's last answer (status, message, time), so that the employers
     that keep failing can be chased.  Members are first narrowed to the
-    contracts of those tax ids; counts and dates are then partial aggregates
+    contracts of pending tax ids; counts and dates are then partial aggregates
     per contract before they meet the per-tax-id side, so a contract holding a
     large share of all members costs one small row per task.
     """
-    pending = pending_departments(t)
-    decided = department_sync_decisions(t).select(
+    # Read three times below; written once so the employer tables are not re-joined each time.
+    pending = materialize(pending_departments(t), "pending_departments")
+    decided = department_sync_decisions(t, pending).select(
         "tax_id", "outcome", "http_status", "message", "answered_at")
     open_ids = (pending.join(decided, "tax_id", "left")
                 .filter(F.col("outcome").isNull() | (F.col("outcome") != "success"))
                 .select("tax_id", "name", "is_caepf",
                         F.coalesce("outcome", F.lit("skipped")).alias("outcome"),
                         "http_status", "message", "answered_at"))
-    contracts = qualifying_contracts(t).join(open_ids.select("tax_id"), "tax_id", "left_semi")
+    contracts = qualifying_contracts(t).join(pending.select("tax_id"), "tax_id", "left_semi")
     live = live_dental_addons(t, config).select("member_id").distinct().withColumn("_live", F.lit(1))
     members = (t.plan_member.select("member_id", "contract_id", "enrolled_at", "status")
                .join(contracts.select("contract_id"), "contract_id", "left_semi"))
