@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, DEPARTMENT_EXISTS_TEXT, LOOKUP_WITHOUT_ID_MESSAGE, RunConfig
 from ..functions import bodies
 from ..functions.cleaning import blank_null, cut, digits, has_digit, is_2xx
+from ..operators.materialize import materialize
 from ..operators.relational import either_key_join
 from ..sources.responses import DEPARTMENT_CREATE, DEPARTMENT_LOOKUP, distinct_responses, responses
 from ..sources.tables import Tables
@@ -285,8 +286,12 @@ def upsert_mapping(department_map: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_department_map(t: Tables) -> DataFrame:
-    """The mapping after folding in the ids a sync obtained."""
-    return upsert_mapping(t.department_map, sync_changes(t))
+    """The mapping after folding in the ids a sync obtained.
+
+    The changes (one row per synced tax id) are written once, since the
+    update and the insert both read them.
+    """
+    return upsert_mapping(t.department_map, materialize(sync_changes(t), "sync_changes"))
 
 
 def insert_missing_mappings(t: Tables) -> DataFrame:

@@ -20,6 +20,7 @@ from ..functions.cleaning import (blank_null, compose_phone, cut_or_empty, day_t
                                   house_number_digits_text, house_number_numeric,
                                   house_number_text, is_2xx, month_text, recode_phone_type,
                                   recode_role, recode_sex)
+from ..operators.materialize import materialize
 from ..operators.relational import best_per_key, nulls_last
 from ..sources.responses import POSTAL, responses
 from ..sources.tables import Tables
@@ -74,11 +75,11 @@ def holders_of(t: Tables, groups: DataFrame, config: RunConfig = DEFAULT) -> Dat
     """Each family's holder: (family_id, holder_member_id, source, department_id).
 
     ``department_id`` is the holder's employer's department (null when the
-    mapping row has none, or for an orphan family).
+    mapping row has none, or for an orphan family).  Candidates are one row
+    per member id and are read only for families without a selected holder,
+    so ``groups`` is joined once and never re-derived.
     """
-    holderless = groups.filter(F.col("selected_holder").isNull()).select("family_id")
     cands = (backfill_candidates(t, config)
-             .join(holderless.withColumnRenamed("family_id", "member_id"), "member_id", "left_semi")
              .select(F.col("member_id").alias("family_id"), F.lit(True).alias("_can_backfill"),
                      F.col("department_id").alias("backfill_department_id")))
     df = groups.select("family_id", "selected_holder", "selected_department_id").join(cands, "family_id", "left")
@@ -215,8 +216,12 @@ def member_locations(rows: DataFrame, t: Tables, config: RunConfig = DEFAULT) ->
 
 
 def member_address(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
-    """Each eligible member's postal code and house number text."""
-    rows = member_locations(eligible_member_rows(t, config), t, config)
+    """Each eligible member's postal code and house number text.
+
+    The eligible rows are written once: the address pick is limited to their
+    people, and that restriction reads the written rows.
+    """
+    rows = member_locations(materialize(eligible_member_rows(t, config), "eligible_rows"), t, config)
     return rows.select("member_id", "postal_code",
                        house_number_digits_text("house_number_raw").alias("house_number"))
 
@@ -273,7 +278,7 @@ def orphan_families(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     ``holder_unmapped``: its employer has no department mapping.  These are the
     rejects an operator follows up on before the next run.
     """
-    groups = family_groups(eligible_member_rows(t, config))
+    groups = materialize(family_groups(eligible_member_rows(t, config)), "family_groups")
     holders = holders_of(t, groups, config).filter(F.col("holder_member_id").isNull()).select("family_id")
     pm = t.plan_member.select(F.col("member_id").alias("family_id"), "status", "member_type")
     reason = (F.when(F.col("status").isNull() & F.col("member_type").isNull() & ~F.col("_exists"),
