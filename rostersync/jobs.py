@@ -249,6 +249,10 @@ def family_document(spark: SparkSession, root: str) -> DataFrame:
     """Enrolment document of every family with a holder, as JSON text."""
     return enrolment.family_document(_tables(spark, root))
 
+def document_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Families whose document would go out without contact, postal code, city, taxpayer number, department or birth date."""
+    return enrolment.document_gaps(_tables(spark, root))
+
 def route_existing_holders(spark: SparkSession, root: str) -> DataFrame:
     """Family delivery status and the families sent on to the per-dependent path."""
     return enrolment.route_existing_holders(_tables(spark, root))

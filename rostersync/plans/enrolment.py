@@ -4,7 +4,7 @@ One run goes: eligible members -> families and holders -> family documents ->
 delivery answers -> families whose holder the partner already knows are
 re-sent one dependent at a time under the family's registration id ->
 delivery log rows and archived payloads.  Remote answers are response tables
-(recorded, or produced by :mod:`rostersync.sinks.delivery`), so every decision
+(recorded, or produced by :mod:`rostersync.sinks.remote`), so every decision
 here is a join and an expression, checkable offline.
 
 :func:`enrolment_frames` builds the shared pieces once per run so the
@@ -94,6 +94,37 @@ def family_routes(f: EnrolmentFrames, family_answers: DataFrame | None = None) -
         "message")
 
 
+def document_gaps(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
+    """Families whose enrolment document would go out with blank parts, and which parts.
+
+    One row per family with a holder whose document lacks a contact, a
+    postal code, a city (the address was not resolved, or the answer has no
+    city), the holder's taxpayer number, a department id or a birth date,
+    so the source rows can be fixed before the delivery.  The flags are read
+    from the document itself, so they always describe what would be sent;
+    the member array is not built.
+    """
+    f = enrolment_frames(t, config)
+    details = holder_details(f.holders, f.tables, f.config).withColumn(
+        "dependente", F.lit(None).cast("array<string>"))
+    party = family_document_struct(f.config).getField("responsavelFinanceiro")
+    address = party.getField("endereco")
+    flags = {
+        "no_contact": F.size(party.getField("contatoResponsavelFinanceiro")) == 0,
+        "no_postal_code": address.getField("cep").isNull(),
+        "no_city": address.getField("municipio").isNull(),
+        "no_cpf": party.getField("cpf") == "",
+        "no_department": party.getField("departamento") == "",
+        "no_birth_date": party.getField("dataNascimento") == "",
+    }
+    any_gap = F.lit(False)
+    for flag in flags.values():
+        any_gap = any_gap | flag
+    return (details.select("family_id", "holder_member_id", "source",
+                           *[c.alias(n) for n, c in flags.items()])
+            .filter(any_gap))
+
+
 def route_existing_holders(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     """Family delivery status and the families sent on to the per-dependent path."""
     return family_routes(enrolment_frames(t, config)).select(

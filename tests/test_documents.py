@@ -120,3 +120,27 @@ def test_legacy_and_preview_select_by_their_rules(spark, data_dir):
         doc = json.loads(r.payload)
         party = list(doc["responsavelFinanceiro"])
         assert party.index("dataAssinaturaContrato") == party.index("departamento") + 1
+
+
+GAP_FLAGS = ("no_contact", "no_postal_code", "no_city", "no_cpf", "no_department", "no_birth_date")
+
+
+def _gaps_of(doc: dict) -> tuple[bool, ...]:
+    party = doc["responsavelFinanceiro"]
+    address = party["endereco"]
+    return (not party["contatoResponsavelFinanceiro"], address["cep"] is None, address["municipio"] is None,
+            party["cpf"] == "", party["departamento"] == "", party["dataNascimento"] == "")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_document_gaps_equal_what_the_documents_carry(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    expected = {}
+    for r in jobs.family_document(spark, root).collect():
+        flags = _gaps_of(json.loads(r.payload))
+        if any(flags):
+            expected[r.family_id] = (r.holder_member_id, r.source, *flags)
+    got_df = jobs.document_gaps(spark, root)
+    assert got_df.columns == ["family_id", "holder_member_id", "source", *GAP_FLAGS]
+    got = {r.family_id: tuple(r)[1:] for r in got_df.collect()}
+    assert expected and got == expected

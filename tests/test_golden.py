@@ -338,3 +338,16 @@ def test_status_changes_skip_errors_and_order_by_check_time(tables_of):
     got = [(r.previous_log_id, r.previous_status, r.log_id, r.status)
            for r in presence.presence_status_changes(t).orderBy("checked_at", "log_id").collect()]
     assert got == [(11, "NAO_ENCONTRADO", 10, "ENCONTRADO"), (14, "ENCONTRADO", 15, "NAO_ENCONTRADO")]
+
+
+def test_document_gaps_flag_blank_parts(tables_of):
+    # Made-up holder 1 has no taxpayer number, contact or postal answer; holder 2 is complete.
+    t = tables_of(**base(
+        plan_member=[member(1, 1, cpf=None), member(2, 2, cpf="00000000272", person_id=2)],
+        member_addon=[addon(1), addon(2)],
+        person_phone=[dict(person_id=2, area_code="11", number="55554444", phone_type="C", is_primary="S")],
+        person_address=[dict(person_id=2, postal_code="02000000", house_number="10")],
+        partner_response=[response("postal", "02000000", 200,
+                                   '{"codigo": 1, "dados": {"IdMunicipio": 7, "IdUf": 1, "Uf": "SP"}}')]))
+    rows = [tuple(r) for r in enrolment.document_gaps(t).collect()]
+    assert rows == [(1, 1, "selected", True, False, True, True, False, False)]
