@@ -73,6 +73,10 @@ def department_map_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Digits-only tax ids that occur in more than one mapping row."""
     return departments.department_map_conflicts(_tables(spark, root))
 
+def shared_department_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Partner department ids the mapping gives to more than one employer tax id."""
+    return departments.shared_department_ids(_tables(spark, root))
+
 def verify_departments(spark: SparkSession, root: str) -> DataFrame:
     """Each mapping row compared with the partner's record: OK, DIVERGENCIA, SEM_DADOS_API or ERRO_API."""
     return departments.verify_departments(_tables(spark, root))

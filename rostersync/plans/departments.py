@@ -311,6 +311,24 @@ def department_map_conflicts(t: Tables) -> DataFrame:
     return g.filter(F.col("rows") >= 2).withColumn("conflicting", F.col("distinct_ids") > 1)
 
 
+def shared_department_ids(t: Tables) -> DataFrame:
+    """Partner department ids that the mapping gives to more than one digits-only tax id.
+
+    The partner keeps one department per employer, so such an id points at
+    least one employer's members to another employer's department.  Each row
+    has how many tax ids and mapping rows carry the id and the smallest and
+    largest tax id (the full list could be long).  Rows are reduced to one per
+    (id, tax id) before the per-id count, so both steps aggregate map-side.
+    """
+    m = (t.department_map.filter(has_digit("tax_id") & F.col("department_id").isNotNull())
+         .select("department_id", digits("tax_id").alias("tax_digits")))
+    pairs = m.groupBy("department_id", "tax_digits").agg(F.count(F.lit(1)).alias("rows"))
+    return (pairs.groupBy("department_id")
+            .agg(F.count(F.lit(1)).alias("tax_ids"), F.sum("rows").alias("rows"),
+                 F.min("tax_digits").alias("first_tax_id"), F.max("tax_digits").alias("last_tax_id"))
+            .filter(F.col("tax_ids") > 1))
+
+
 # --------------------------------------------------------------------------- reconciliation
 
 def _local_remote_pairs(t: Tables) -> DataFrame:

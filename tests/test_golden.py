@@ -351,3 +351,15 @@ def test_document_gaps_flag_blank_parts(tables_of):
                                    '{"codigo": 1, "dados": {"IdMunicipio": 7, "IdUf": 1, "Uf": "SP"}}')]))
     rows = [tuple(r) for r in enrolment.document_gaps(t).collect()]
     assert rows == [(1, 1, "selected", True, False, True, True, False, False)]
+
+
+def test_shared_department_ids_compare_digits(tables_of):
+    # Made-up mapping: id 5 on one tax id in two spellings, id 6 on three tax ids, nulls ignored.
+    t = tables_of(department_map=[
+        dict(tax_id=CNPJ, department_id=5), dict(tax_id="11.111.111/0001-11", department_id=5),
+        dict(tax_id=CAEPF, department_id=6), dict(tax_id="33333333000133", department_id=6),
+        dict(tax_id="33.333.333/0001-33", department_id=6), dict(tax_id="44444444000144", department_id=6),
+        dict(tax_id=None, department_id=6), dict(tax_id="n/a", department_id=6),
+        dict(tax_id="55555555000155", department_id=None), dict(tax_id="66666666000166", department_id=None)])
+    rows = [tuple(r) for r in departments.shared_department_ids(t).collect()]
+    assert rows == [(6, 3, 4, CAEPF, "44444444000144")]
