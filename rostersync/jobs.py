@@ -120,6 +120,10 @@ def eligible_members(spark: SparkSession, root: str) -> DataFrame:
     """One row per member that the enrolment run may send."""
     return eligibility.eligible_members(_tables(spark, root))
 
+def addon_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of arrival, dental add-on rows counted by days between their start and their arrival."""
+    return eligibility.addon_arrival_lag(_tables(spark, root))
+
 def daily_enrolment_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Eligible members whose first live dental add-on was recorded the day before ``run_day``."""
     return eligibility.daily_enrolment_candidates(_tables(spark, root))

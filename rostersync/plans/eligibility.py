@@ -126,6 +126,36 @@ def eligible_since(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
             .agg(F.min("recorded_at").alias("eligible_since")))
 
 
+# Upper bounds (whole days from start to arrival) of the lag buckets of addon_arrival_lag.
+ARRIVAL_LAG_BUCKETS = (("within_1_day", 1), ("within_7_days", 7), ("within_30_days", 30),
+                       ("within_90_days", 90), ("within_365_days", 365))
+
+
+def addon_arrival_lag(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
+    """Per month of arrival, dental add-on rows by how many whole days after their start they arrived.
+
+    The daily run picks members by the day their add-on row was recorded, so
+    a row recorded long after its start is enrolled late; these counts show
+    how far back a run must look to catch most of them.  The lag is the
+    whole days from ``started_at`` to ``recorded_at``; rows without a start
+    are counted apart, and rows recorded before their start (future-dated
+    subscriptions) too.  Every row counts, copies included, since each
+    reached the system.  One partial aggregate per month.
+    """
+    rows = t.member_addon.filter(F.col("product_id").isin(*config.dental_products))
+    lag = F.datediff(F.to_date("recorded_at"), F.to_date("started_at"))
+    counts = [F.count(F.lit(1)).alias("rows"),
+              F.count_if(F.col("started_at").isNull()).alias("no_start"),
+              F.count_if(lag < 0).alias("before_start")]
+    low = 0
+    for name, high in ARRIVAL_LAG_BUCKETS:
+        counts.append(F.count_if((lag >= low) & (lag <= high)).alias(name))
+        low = high + 1
+    counts += [F.count_if(lag >= low).alias("later"), F.max(lag).alias("max_lag_days")]
+    return (rows.groupBy(F.date_format("recorded_at", "yyyy-MM").alias("recorded_month"))
+            .agg(*counts))
+
+
 def daily_enrolment_candidates(t: Tables, config: RunConfig = DEFAULT,
                                run_day="2025-06-02") -> DataFrame:
     """Eligible members whose first live dental add-on was recorded the day before ``run_day``."""

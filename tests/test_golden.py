@@ -363,3 +363,16 @@ def test_shared_department_ids_compare_digits(tables_of):
         dict(tax_id="55555555000155", department_id=None), dict(tax_id="66666666000166", department_id=None)])
     rows = [tuple(r) for r in departments.shared_department_ids(t).collect()]
     assert rows == [(6, 3, 4, CAEPF, "44444444000144")]
+
+
+def test_addon_arrival_lag_buckets_whole_days(tables_of):
+    # Made-up add-on rows recorded on one day with starts at bucket edges; times of day are ignored.
+    rec = dt.datetime(2024, 3, 10, 1, 0)
+    starts = [None, rec + dt.timedelta(days=2), rec - dt.timedelta(hours=2), rec - dt.timedelta(days=1),
+              rec - dt.timedelta(days=2), rec - dt.timedelta(days=7), rec - dt.timedelta(days=8),
+              rec - dt.timedelta(days=365), rec - dt.timedelta(days=366)]
+    rows = [addon(i, started=s, recorded=rec) for i, s in enumerate(starts)]
+    rows.append(addon(99, product=301000199, started=None, recorded=rec))
+    t = tables_of(member_addon=rows)
+    got = eligibility.addon_arrival_lag(t).collect()
+    assert [tuple(r) for r in got] == [("2024-03", 9, 1, 1, 2, 2, 1, 0, 1, 1, 366)]
