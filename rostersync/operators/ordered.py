@@ -35,8 +35,13 @@ log = logging.getLogger(__name__)
 _ROW_BITS = 33
 
 
-def _window_fallback(df: DataFrame, key_cols: list[str], order_cols: list[str],
-                     carry_cols: list[str], prefix: str) -> DataFrame:
+def previous_by_window(df: DataFrame, key_cols: list[str], order_cols: list[str],
+                       carry_cols: list[str], prefix: str = "previous_") -> DataFrame:
+    """The same result as :func:`previous_in_order` from ``lag`` over a window per key.
+
+    Every row of a key goes to one task, so use it only where keys are known
+    to be small, or where no checkpoint folder is available.
+    """
     w = Window.partitionBy(*key_cols).orderBy(*order_cols)
     return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry_cols])
 
@@ -57,7 +62,7 @@ def previous_in_order(df: DataFrame, key_cols: list[str], order_cols: list[str],
     spark = df.sparkSession
     if checkpoint_dir(spark) is None:
         log.warning("no checkpoint folder: previous_in_order uses a per-key window")
-        return _window_fallback(df, key_cols, order_cols, carry_cols, prefix)
+        return previous_by_window(df, key_cols, order_cols, carry_cols, prefix)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort_cols = [F.col(c).asc_nulls_first() for c in key_cols + order_cols]
     numbered = (df.repartitionByRange(n, *sort_cols)

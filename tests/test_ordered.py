@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import types as T
 
-from rostersync.operators.ordered import previous_in_order
+from rostersync.operators.ordered import previous_by_window, previous_in_order
 
 SCHEMA = T.StructType([
     T.StructField("k", T.LongType()),
@@ -70,3 +70,12 @@ def test_hot_key_spreads_over_tasks(spark):
     assert max(parts) < 1000
     prev = {r["id"]: r["previous_id"] for r in got.collect()}
     assert prev[0] is None and prev[1999] == 1998 and prev[5000] is None
+
+
+def testprevious_by_window_gives_the_same_answer(spark):
+    """The per-key window used without a checkpoint folder matches the brute force too."""
+    rows = _rows(5, 200)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = previous_by_window(df, ["k"], ["t", "id"], ["id", "v"], "previous_")
+    result = {r["id"]: (r["previous_id"], r["previous_v"]) for r in got.collect()}
+    assert result == _brute(rows)
