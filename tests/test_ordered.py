@@ -72,7 +72,7 @@ def test_hot_key_spreads_over_tasks(spark):
     assert prev[0] is None and prev[1999] == 1998 and prev[5000] is None
 
 
-def testprevious_by_window_gives_the_same_answer(spark):
+def test_previous_by_window_gives_the_same_answer(spark):
     """The per-key window used without a checkpoint folder matches the brute force too."""
     rows = _rows(5, 200)
     df = spark.createDataFrame(rows, SCHEMA)
