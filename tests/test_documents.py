@@ -144,3 +144,19 @@ def test_document_gaps_equal_what_the_documents_carry(spark, data_dir, scale):
     assert got_df.columns == ["family_id", "holder_member_id", "source", *GAP_FLAGS]
     got = {r.family_id: tuple(r)[1:] for r in got_df.collect()}
     assert expected and got == expected
+
+
+def test_document_gaps_under_preview_rules_on_odd_rows(spark, data_dir):
+    from rostersync.config import RunConfig
+    from rostersync.plans import enrolment
+    from rostersync.sources.tables import Tables
+
+    t = Tables.from_parquet(spark, os.path.join(data_dir, "odd"))
+    preview = RunConfig(variant="preview")
+    expected = {}
+    for r in enrolment.preview_families(t, preview).collect():
+        flags = _gaps_of(json.loads(r.payload))
+        if any(flags):
+            expected[r.family_id] = (r.holder_member_id, r.source, *flags)
+    got = {r.family_id: tuple(r)[1:] for r in enrolment.document_gaps(t, preview).collect()}
+    assert expected and got == expected
