@@ -252,13 +252,18 @@ def department_outcomes(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
 
 
 def sync_totals(t: Tables) -> DataFrame:
-    """Successes, errors and lookup-recovered successes of a sync; skipped tax ids apart."""
-    d = department_sync_decisions(t)
+    """Successes, errors and lookup-recovered successes of a sync; skipped tax ids apart.
+
+    The pending tax ids feed both the decisions and the skipped count, so they
+    are written once rather than derived from the employer tables twice.
+    """
+    pending = materialize(pending_departments(t), "pending_departments")
+    d = department_sync_decisions(t, pending)
     counts = d.agg(
         F.count_if(F.col("outcome") == "success").alias("ok"),
         F.count_if(F.col("outcome") == "error").alias("errors"),
         F.count_if((F.col("outcome") == "success") & (F.col("origin") == "GET")).alias("by_lookup"))
-    skipped = pending_departments(t).filter(~has_digit("tax_id")).agg(F.count(F.lit(1)).alias("skipped"))
+    skipped = pending.filter(~has_digit("tax_id")).agg(F.count(F.lit(1)).alias("skipped"))
     return counts.select("ok", "errors", "by_lookup", skipped.select("skipped").scalar().alias("skipped"))
 
 
