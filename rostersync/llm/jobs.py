@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, html, lines, quality, sharding, sketches, toxicity, vectors
+from . import decontamination, html, lines, pieces, quality, sharding, sketches, toxicity, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +65,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the edits between them."""
     found = decontamination.find_leaks(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+
+
+def sampled_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Two sampled segmentations of every document.
+
+    ``model`` is a SentencePiece model file, by default piece_bpe_32k.model in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.sample_segmentations(_table(spark, root, "documents"), vocabulary)
