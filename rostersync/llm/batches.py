@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 Rows = Callable[[pa.RecordBatch], dict]
 
 
-def map_batches(df: DataFrame, schema: str, prepare: Callable[[], Rows]) -> DataFrame:
+def map_batches(df: DataFrame, schema: str, prepare: Callable[[], Rows], at_once: int = 16_000_000) -> DataFrame:
     """``df`` with each Arrow batch replaced by the columns that a function makes of it.
 
     ``prepare`` runs once per task and returns that function, so models and
-    compiled templates are set up once.  Columns passed on as Arrow arrays keep
+    compiled templates are set up once.  Batches of over ``at_once`` bytes are
+    handed over in several parts, which bounds the memory of a task.  Columns passed on as Arrow arrays keep
     their values exactly, null integers included.
     """
     kind = StructType.fromDDL(schema)
@@ -24,7 +25,9 @@ def map_batches(df: DataFrame, schema: str, prepare: Callable[[], Rows]) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, arrow = prepare(), to_arrow_schema(kind)
         for batch in batches:
-            made = rows(batch)
-            yield pa.RecordBatch.from_arrays(
-                [v if isinstance(v := made[f.name], pa.Array) else pa.array(v, type=f.type) for f in arrow], schema=arrow)
+            size = -(-batch.num_rows // (batch.nbytes // at_once + 1)) or 1
+            for at in range(0, batch.num_rows, size):
+                made = rows(batch.slice(at, size))
+                yield pa.RecordBatch.from_arrays(
+                    [v if isinstance(v := made[f.name], pa.Array) else pa.array(v, type=f.type) for f in arrow], schema=arrow)
     return df.mapInArrow(run, kind)

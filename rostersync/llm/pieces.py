@@ -34,7 +34,7 @@ from .hashing import mix
 
 _STEP = np.uint64(0x100000001B3)
 _TABLE_BITS = 22
-TEXT_AT_ONCE = 6_000_000  # characters whose words are worked out together
+TEXT_AT_ONCE = 1_500_000  # bytes whose words are worked out together
 # A word with the blanks before it; line breaks stand alone.
 _WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
@@ -136,15 +136,16 @@ class _Lattice:
             start, key = start[fits], key[fits]
             key = key * _STEP + codes[start + size - 1] + np.uint64(1)
             found, number = pieces.find(key)
-            sources.append(start[found])
-            lengths.append(np.full(len(found), size))
-            numbers.append(number)
+            sources.append(start[found].astype(np.int32))
+            lengths.append(np.full(len(found), size, dtype=np.int32))
+            numbers.append(number.astype(np.int32))
             if size == 1:
                 alone[start[found]] = False
         rare = np.flatnonzero(alone)  # characters that are no piece are spelt in bytes
-        sources.append(rare)
-        lengths.append(np.ones(len(rare), dtype=np.int64))
-        numbers.append(-1 - codes[rare].astype(np.int64))
+        sources.append(rare.astype(np.int32))
+        lengths.append(np.ones(len(rare), dtype=np.int32))
+        numbers.append(-1 - codes[rare].astype(np.int32))
+        del start, key
         source, length, number = np.concatenate(sources), np.concatenate(lengths), np.concatenate(numbers)
         width = 1 + (codes[source] > 0x7F).astype(int) + (codes[source] > 0x7FF) + (codes[source] > 0xFFFF)
         weight = np.where(number >= 0, pieces.vocabulary.weights[np.maximum(number, 0)], width * pieces.byte_weight)
@@ -327,19 +328,13 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, count: int = 2
         def rows(batch: pa.RecordBatch) -> dict:
             texts, keys = batch["text"].to_pylist(), batch["key"].to_pylist()
             row, sample, ids, chance, included = [], [], [], [], []
-            size, start = 0, 0
-            for end, text in enumerate(texts, 1):
-                size += len(text or "")
-                if size < TEXT_AT_ONCE and end < len(texts):
-                    continue
-                for k, found in enumerate(segmentations(texts[start:end], keys[start:end], pieces, count), start):
-                    for n, (chosen, one, two) in enumerate(found, 1):
-                        row.append(k)
-                        sample.append(n)
-                        ids.append(chosen)
-                        chance.append(one)
-                        included.append(two)
-                size, start = 0, end
+            for k, found in enumerate(segmentations(texts, keys, pieces, count)):
+                for n, (chosen, one, two) in enumerate(found, 1):
+                    row.append(k)
+                    sample.append(n)
+                    ids.append(chosen)
+                    chance.append(one)
+                    included.append(two)
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             return {"doc_id": batch["doc_id"].take(pa.array(row, pa.int64())), "sample": sample,
                     "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))).cast(
@@ -347,7 +342,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, count: int = 2
                     "log_probability": chance, "log_inclusion": included}
         return rows
     return map_batches(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")),
-                       "doc_id bigint, sample int, ids array<int>, log_probability double, log_inclusion double", prepare)
+                       "doc_id bigint, sample int, ids array<int>, log_probability double, log_inclusion double", prepare, TEXT_AT_ONCE)
 
 
 def decode_segmentations(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
