@@ -13,42 +13,34 @@ pruning, filter pushdown and the file sizes adaptive execution plans with.
 
 from __future__ import annotations
 
-import logging
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's own folder below ``spark.checkpoint.dir``, on storage that all executors share.
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder in effect, taking ``spark.checkpoint.dir`` when set.
-
-    A local session with no folder gets a temporary one (a single machine's
-    disk is its shared storage); a cluster session without the setting gets
-    None, and callers fall back to recomputation.
+    A local session without the setting uses its warehouse folder.  A cluster
+    session must have it.  The folder holds every intermediate of the session;
+    delete it once the results are stored.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
+    if current := sc.getCheckpointDir():
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="rostersync-checkpoints-")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/intermediate"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
-    """``df`` computed once into a table under the checkpoint folder; unchanged when there is none."""
+    """``df`` computed once into a table under the checkpoint folder."""
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None:
-        log.warning("no spark.checkpoint.dir on this cluster; shared intermediates will be recomputed")
-        return df
-    path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -15,21 +15,14 @@ answer from a range partitioning of the whole ordered row set instead:
    predecessor except the one of a partition's first row; that one is the
    last row of the nearest earlier non-empty partition, taken from a table of
    at most one row per partition.
-
-Without a checkpoint folder the numbering could not be kept stable, so the
-function falls back to the plain window (same result, no skew protection).
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .materialize import checkpoint_dir, materialize
-
-log = logging.getLogger(__name__)
+from .materialize import materialize
 
 # monotonically_increasing_id keeps the partition index above bit 33.
 _ROW_BITS = 33
@@ -40,7 +33,7 @@ def previous_by_window(df: DataFrame, key_cols: list[str], order_cols: list[str]
     """The same result as :func:`previous_in_order` from ``lag`` over a window per key.
 
     Every row of a key goes to one task, so use it only where keys are known
-    to be small, or where no checkpoint folder is available.
+    to be small.
     """
     w = Window.partitionBy(*key_cols).orderBy(*order_cols)
     return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry_cols])
@@ -60,9 +53,6 @@ def previous_in_order(df: DataFrame, key_cols: list[str], order_cols: list[str],
     the rows fall over the keys.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        log.warning("no checkpoint folder: previous_in_order uses a per-key window")
-        return previous_by_window(df, key_cols, order_cols, carry_cols, prefix)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort_cols = [F.col(c).asc_nulls_first() for c in key_cols + order_cols]
     numbered = (df.repartitionByRange(n, *sort_cols)

@@ -390,7 +390,8 @@ def reconciliation_summary(t: Tables) -> DataFrame:
 def repair_departments(t: Tables) -> DataFrame:
     """Repair action of each mapping row: ATUALIZADO, INALTERADO, IGNORADO or ERRO."""
     df = _local_remote_pairs(t)
-    ignored = F.col("remote_id_missing") | (F.col("remote_tax") == "") | (F.col("remote_tax") != F.col("k"))
+    # An id that is not a whole number can't be stored, and must not wipe the one that is.
+    ignored = F.col("remote_id_missing") | bodies.as_long(F.col("remote_id")).isNull() | (F.col("remote_tax") == "") | (F.col("remote_tax") != F.col("k"))
     same = (F.col("department_id").isNotNull() & (F.col("department_id") != 0)
             & (F.col("department_id").cast("string") == F.col("remote_id")))
     action = (F.when(~F.col("answered"), "ERRO").when(ignored, "IGNORADO")

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, RunConfig
-from ..functions.cleaning import (blank_null, cut_or_empty, day_text, digits,
+from ..functions.cleaning import (blank_null, cut_or_empty, day_text, month_text, digits,
                                   house_number_digits_text, house_number_text)
 from ..operators.materialize import materialize
 from ..sources.tables import Tables
+from .eligibility import live_dental_addons
 from .families import best_contact, member_locations, plan_entry_columns, postal_answers
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -50,10 +51,27 @@ def plan_entry_struct(config: RunConfig, dates_from: Column | None = None,
     return F.struct(*entry, *(extra or []))
 
 
-def _entry_dates(config: RunConfig) -> Column | None:
-    if config.variant == "preview":
-        return F.coalesce(F.col("addon_started_at"), F.lit(config.run_ts).cast("timestamp_ntz"))
-    return None
+def _run(config: RunConfig) -> Column:
+    return F.lit(config.run_ts).cast("timestamp_ntz")
+
+
+def holder_addon_starts(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
+    """(family_id, holder_started_at): the newest live dental add-on start of each family's holder, selected or not."""
+    starts = (live_dental_addons(t, config).groupBy(F.col("member_id").alias("holder_member_id"))
+              .agg(F.max("started_at").alias("holder_started_at")))
+    return holders.select("family_id", "holder_member_id").join(starts, "holder_member_id").drop("holder_member_id")
+
+
+def _member_entry(config: RunConfig) -> Column:
+    """A member's plan entry; a preview dates it by the member's add-on start, else the holder's, else the run.
+
+    The month of the first payment is only ever the member's own.
+    """
+    if config.variant != "preview":
+        return plan_entry_struct(config)
+    registered = F.coalesce("addon_started_at", "holder_started_at", _run(config))
+    return (plan_entry_struct(config, registered)
+            .withField("MMYYYY1Pagamento", month_text("addon_started_at")))
 
 
 def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
@@ -63,14 +81,19 @@ def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunCo
     holder_rows = (t.plan_member.join(backfilled, "member_id")
                    .withColumn("addon_started_at", F.lit(None).cast("timestamp_ntz"))
                    .withColumn("_first", F.lit(0)))
+    if config.variant == "preview":
+        starts = holder_addon_starts(holders, t, config)
+        holder_rows = (holder_rows.drop("addon_started_at").join(starts, "family_id", "left")
+                       .withColumnRenamed("holder_started_at", "addon_started_at"))
     members = rows.withColumn("_first", F.lit(1))
     cols = ["family_id", "member_id", "_first", "member_type", "kinship", "sex", "name",
             "mother_name", "born_at", "cpf", "addon_started_at"]
     both = members.select(*cols).unionByName(holder_rows.select(*cols))
     with_holder = both.join(holders.filter(F.col("holder_member_id").isNotNull()).select("family_id"),
                             "family_id", "left_semi")
-    packed = F.struct(F.col("_first").alias("o1"), F.col("member_id").alias("o2"),
-                      plan_entry_struct(config, _entry_dates(config)).alias("e"))
+    if config.variant == "preview":
+        with_holder = with_holder.join(starts, "family_id", "left")
+    packed = F.struct(F.col("_first").alias("o1"), F.col("member_id").alias("o2"), _member_entry(config).alias("e"))
     return (with_holder.groupBy("family_id").agg(F.array_sort(F.collect_list(packed)).alias("_m"))
             .select("family_id", F.transform("_m", lambda x: x["e"]).alias("dependente")))
 
@@ -101,13 +124,18 @@ def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFram
                      house_number_digits_text("house_number_raw"))
               .otherwise(house_number_text("house_number_raw")))
     df = df.withColumn("house_number", number)
+    if config.variant == "preview":
+        df = df.join(holder_addon_starts(h, t, config), "family_id", "left")
     return df.join(postal_answers(t), "postal_code", "left")
 
 
 def family_document_struct(config: RunConfig) -> Column:
-    """The family document over a holder-details row with ``dependente``."""
+    """The family document over a holder-details row with ``dependente``.
+
+    It is dated by the run; a preview by the holder's add-on start, if there is one.
+    """
     p = config.partner
-    run_day = day_text(F.lit(config.run_ts).cast("timestamp_ntz"))
+    run_day = day_text(F.coalesce("holder_started_at", _run(config)) if config.variant == "preview" else _run(config))
     cpf = digits("cpf")
     resolved = F.coalesce(F.col("resolved"), F.lit(False))
     address = F.struct(
@@ -184,7 +212,7 @@ def dependent_document_struct(config: RunConfig) -> Column:
     ]
     party = [F.col("registration_id").alias("codigo")]
     if config.variant == "legacy":
-        party.append(F.coalesce(day_text("holder_addon_started_at"), day_text("addon_started_at"))
+        party.append(F.coalesce(day_text("backfilled_holder_started_at"), run_day)
                      .alias("dataAssinaturaContrato"))
     else:
         party += [run_day.alias("dataAssinaturaContrato"),

@@ -25,7 +25,7 @@ from ..sources.responses import DEPENDENT_DELIVERY, FAMILY_DELIVERY, responses
 from ..operators.materialize import materialize
 from ..sources.tables import Tables
 from .documents import (dependent_document_struct, family_document_struct, family_members,
-                        holder_details, to_json_keep_nulls)
+                        holder_addon_starts, holder_details, to_json_keep_nulls)
 from .eligibility import eligible_member_rows, family_id_of, list_keys
 from .families import family_groups, holders_of
 from .presence import first_registration
@@ -141,10 +141,12 @@ def dependents_for(f: EnrolmentFrames, routes: DataFrame, registrations: DataFra
             .filter(F.col("holder_cpf") != "")
             .join(regs.select(F.col("cpf").alias("holder_cpf"), "registration_id"), "holder_cpf")
             .filter(F.col("registration_id").isNotNull()))
-    holder_start = f.rows.select(F.col("member_id").alias("holder_member_id"),
-                                 F.col("addon_started_at").alias("holder_addon_started_at"))
     deps = f.rows.filter(~F.coalesce(F.col("member_type") == "T", F.lit(False)))
-    return deps.join(fams, "family_id").join(holder_start, "holder_member_id", "left")
+    sent = deps.join(fams, "family_id")
+    if f.config.variant != "legacy":
+        return sent
+    starts = holder_addon_starts(f.holders.filter("source = 'backfilled'"), f.tables, f.config)
+    return sent.join(starts.withColumnRenamed("holder_started_at", "backfilled_holder_started_at"), "family_id", "left")
 
 
 def dependents_to_send(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
@@ -207,10 +209,11 @@ def delivery_log_frame(f: EnrolmentFrames, routes: DataFrame, dep_status: DataFr
         cut_or_empty("_name", cfg.log_name_width).alias("name"),
         "status", "http_status", cut("message", cfg.message_width).alias("message"))
     if family_docs is not None and dep_docs is not None:
-        payloads = (family_docs.select(F.col("holder_member_id").alias("member_id"),
+        # A person may hold several families, so the family is part of the key.
+        payloads = (family_docs.select(F.col("holder_member_id").alias("member_id"), "family_id",
                                        F.lit(FAMILY_KIND).alias("kind"), "payload")
-                    .unionByName(dep_docs.select("member_id", F.lit(DEPENDENT_KIND).alias("kind"), "payload")))
-        out = out.join(payloads, ["member_id", "kind"], "left")
+                    .unionByName(dep_docs.select("member_id", "family_id", F.lit(DEPENDENT_KIND).alias("kind"), "payload")))
+        out = out.join(payloads, ["member_id", "family_id", "kind"], "left")
     return out
 
 

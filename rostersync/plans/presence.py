@@ -77,9 +77,9 @@ def audit_presence(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     return audit_results(t, config).select("member_id", "cpf", "name", "status", "http_status", "message")
 
 
-def presence_log_rows(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
-    """Rows to append to the presence log: new ids above all existing ones and the run time."""
-    start = t.presence_log.agg(F.max("log_id").alias("m")).select("m").scalar()
+def presence_log_rows(t: Tables, config: RunConfig = DEFAULT, last_id: int = 0) -> DataFrame:
+    """Rows to append to the presence log: the run time and new ids, above all existing ones and ``last_id``."""
+    start = F.greatest(t.presence_log.agg(F.max("log_id").alias("m")).select("m").scalar(), F.lit(last_id))
     rows = assign_sequential_ids(audit_results(t, config), ["member_id"], start)
     return rows.select(
         "log_id", "member_id", "cpf", "name", "status", "http_status",

@@ -15,7 +15,7 @@ z AS (SELECT *, remote_id IS NULL OR remote_id = ''
       FROM y),
 a AS (SELECT *,
              CASE WHEN NOT answered THEN 'ERRO'
-                  WHEN rid_missing OR remote_tax = '' OR remote_tax <> k THEN 'IGNORADO'
+                  WHEN rid_missing OR TRY_CAST(remote_id AS BIGINT) IS NULL OR remote_tax = '' OR remote_tax <> k THEN 'IGNORADO'
                   WHEN department_id IS NOT NULL AND department_id <> 0
                        AND CAST(department_id AS VARCHAR) = remote_id THEN 'INALTERADO'
                   ELSE 'ATUALIZADO' END AS action

@@ -1,4 +1,4 @@
-"""Spark session settings the jobs are tuned for, and the shared work folder.
+"""Spark session settings the jobs are tuned for.
 
 The jobs are plain DataFrame plans; these settings only let Spark's adaptive
 execution re-plan them at run time (coalescing small shuffles, converting
@@ -44,15 +44,3 @@ def build_session(app_name: str = "rostersync", master: str | None = None,
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def shared_work_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
-
-    Stored intermediate tables and stream checkpoints live below it, so they
-    survive the loss of any executor.  Returns None when the session names none.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()

@@ -72,15 +72,33 @@ def append_run(df: DataFrame, path: str, run_id: str, partition_cols: tuple[str,
        .partitionBy("run_id", *partition_cols).parquet(path))
 
 
-def write_json_lines(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
+def highest_id(spark: SparkSession, path: str, id_col: str, run_id: str) -> int:
+    """The largest ``id_col`` of the log at ``path``, the rows of ``run_id`` itself aside; 0 for a new log."""
+    from pyspark.sql import functions as F
+
+    if not path_exists(spark, path):
+        return 0
+    others = read_log(spark, path).filter(~F.col("_metadata.file_path").contains(f"/run_id={run_id}/"))
+    return others.agg(F.max(id_col)).first()[0] or 0
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a log, those of appended runs and those that lay there as plain files before."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+
+
+def write_json_lines(df: DataFrame, path: str, run_id: str, partition_cols: tuple[str, ...] = (),
                      skip_empty: bool = True) -> bool:
     """Write ``df`` as JSON Lines (null fields kept), partitioned; nothing when empty.
 
-    Returns whether anything was written.  The emptiness test reads at most
-    one row.
+    The innermost partition is ``run_id``, so running the same run again
+    replaces what it wrote.  Returns whether anything was written.  The
+    emptiness test reads at most one row.
     """
+    from pyspark.sql import functions as F
+
     if skip_empty and df.isEmpty():
         return False
-    (df.write.mode("append").option("ignoreNullFields", "false")
-       .partitionBy(*partition_cols).json(path))
+    (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .option("ignoreNullFields", "false").partitionBy(*partition_cols, "run_id").json(path))
     return True

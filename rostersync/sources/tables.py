@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..sinks.storage import latest_snapshot, read_log
+
 TS = T.TimestampNTZType()
 
 # Declared schemas.  Columns are conformed to these on read, so a source with
@@ -157,7 +159,9 @@ class Tables:
             schema = SCHEMAS[name]
             if self.root is not None:
                 path = os.path.join(self.root, f"{name}.parquet")
-                df = conform(self.spark.read.parquet(path), schema)
+                if name == "department_map":  # runs that write into the same folder leave newer versions there
+                    path = latest_snapshot(self.spark, os.path.join(self.root, name)) or path
+                df = conform(read_log(self.spark, path), schema)
             else:
                 df = self.spark.createDataFrame([], schema)
             self._frames[name] = df

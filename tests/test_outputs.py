@@ -13,6 +13,7 @@ from compare import normalise
 from rostersync import pipelines
 from rostersync.config import KEY_LIST_REPORT_HEADER, RunConfig
 from rostersync.plans import departments, enrolment, presence
+from rostersync.plans.eligibility import live_dental_addons
 from rostersync.sinks.remote import call_once, call_partner
 from rostersync.sinks.storage import latest_snapshot, write_snapshot
 from rostersync.sources.tables import Tables
@@ -145,3 +146,59 @@ def test_preview_export_and_contract_code_map(spark, data_dir, scratch):
     codes = {json.loads(r.payload)["responsavelFinanceiro"]["codigoContrato"]
              for r in enrolment.family_document(t, mapped).collect()}
     assert codes <= {27552, 27543} and len(codes) == 2
+
+
+def test_second_run_of_a_day_leaves_the_same_files(spark, data_dir, scratch):
+    t = Tables.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
+
+    def written():
+        names = ("department_outcomes", "payloads", "preview", "reconciliation/detail", "repair/detail")
+        return [spark.read.option("recursiveFileLookup", "true").json(f"{scratch}/{n}").count() for n in names]
+
+    def run():
+        pipelines.run_sync_departments(spark, t, scratch, CONFIG)
+        pipelines.run_verify_departments(spark, t, scratch, CONFIG)
+        pipelines.run_repair_departments(spark, t, scratch, CONFIG)
+        pipelines.run_enrolment(spark, t, scratch, CONFIG)
+        pipelines.run_preview(spark, t, scratch, CONFIG)
+        return written()
+    first = run()
+    assert min(first) > 0
+    assert run() == first
+
+
+def test_log_ids_go_on_over_days_and_earlier_plain_files_stay_readable(spark, data_dir, scratch):
+    t = Tables.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
+    log = f"{scratch}/presence_log.parquet"
+    t.presence_log.write.parquet(log)
+    for day in (0, 1):
+        pipelines.run_audit_presence(spark, t, log, CONFIG.with_(run_ts=CONFIG.run_ts + dt.timedelta(days=day)))
+    rows = Tables.from_parquet(spark, scratch).presence_log
+    runs = rows.groupBy("checked_at").count().orderBy(F.desc("count")).limit(2).collect()
+    assert rows.count() == t.presence_log.count() + sum(r["count"] for r in runs)
+    assert rows.select("log_id").distinct().count() == rows.count()
+
+
+def test_next_run_reads_the_mapping_that_the_last_one_wrote(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    t = Tables.from_parquet(spark, source)
+    for name in ("company", "contract", "partner_response", "department_map"):
+        t.table(name).write.parquet(f"{scratch}/{name}.parquet")
+    created = pipelines.run_sync_departments(spark, Tables.from_parquet(spark, scratch), scratch, CONFIG).first()
+    pending = departments.pending_departments(Tables.from_parquet(spark, scratch)).count()
+    assert created is not None and pending < departments.pending_departments(t).count()
+
+
+def test_preview_is_dated_by_the_holders_addon(spark, data_dir):
+    t = Tables.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
+    docs = enrolment.family_documents(enrolment.enrolment_frames(t, CONFIG.with_(variant="preview")))
+    starts = dict(live_dental_addons(t, CONFIG).groupBy("member_id").agg(F.max("started_at")).collect())
+    run_day = CONFIG.run_ts.strftime("%Y-%m-%d")
+    seen = 0
+    for r in docs.select("holder_member_id", "document").collect():
+        start = starts.get(r["holder_member_id"])
+        want = start.strftime("%Y-%m-%d") if start else run_day
+        party = r["document"]["responsavelFinanceiro"]
+        assert party["dataApresentacao"] == party["dataAssinaturaContrato"] == want
+        seen += start is not None
+    assert seen > 0
