@@ -155,7 +155,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .agg(F.sum("size")).first()[0] or 0) // ITEMS_AT_ONCE + 1
     out = docs.drop("leaks").withColumn("leaks", F.array().cast("array<struct<item_id:bigint,edits:int>>"))
     for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
+        rows = benchmark.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
         sent = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
 
         def prepare(sent=sent) -> Rows:

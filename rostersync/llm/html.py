@@ -49,20 +49,19 @@ def _texts(page: str) -> Iterator[tuple[str, bool, str]]:
     Blocks are set apart by a blank in the text itself; an empty text stands
     for a frame that opens.
     """
-    at, frames, raw = 0, [], None
-    for m in [*_PART.finditer(page), None]:
+    at, frames = 0, []
+    while True:
+        m = _PART.search(page, at)
         end = m.start() if m else len(page)
-        if end > at and not raw:
+        if end > at:
             yield "/".join(f for f, _ in frames), any(a for _, a in frames), html.unescape(page[at:end])
         if m is None:
             return
         at, name = m.end(), (m[2] or "").lower()
-        if raw and not (m[1] and name == raw):
-            continue
-        if raw:
-            raw = None
-            continue
-        if not name:
+        if name in _RAW and not m[1]:  # what follows is no markup until the element's own end
+            close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            at = close.end() if close else len(page)
+        if not name or name in _RAW:
             continue
         if name not in _INLINE:
             yield "/".join(f for f, _ in frames), any(a for _, a in frames), " "
@@ -77,8 +76,6 @@ def _texts(page: str) -> Iterator[tuple[str, bool, str]]:
                 yield "/".join(f for f, _ in frames), any(a for _, a in frames), ""
             elif name in names:
                 del frames[len(names) - 1 - names[::-1].index(name):]
-        elif name in _RAW and not m[1]:
-            raw = name
 
 
 def _main_path(sizes: dict[str, float]) -> str:

@@ -24,14 +24,15 @@ from .blocks import block_pairs, map_units, smallest_linked, unit_pairs
 from .components import connected_components
 from .hashing import mix, shingle_sets
 
-BANDS, BAND_ROWS = 32, 8
+REGISTERS = 256
+MISSED = 1e-4  # the chance, at most, that a pair just similar enough shares no band
 BASE, RATE, TOP = 1.001, 20.0, 32766
 # A pair is ruled out when its sketches are this much (in log likelihood) better explained by a lower similarity.
 DOUBT = 12.5
 
 _RANDOM = np.random.default_rng(99)
-_FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -44,11 +45,16 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(waits) / np.log(BASE)), 0, TOP).astype(np.int16)
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One hash for each band of a sketch."""
-    rows = sketch.astype(np.uint64).reshape(BANDS, BAND_ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for c in rows.T:
+def band_rows(similarity: float) -> int:
+    """How many registers to band together: as many as the chance to miss a pair allows."""
+    return max((r for r in range(1, 17) if (1 - similarity ** r) ** (REGISTERS // r) <= MISSED), default=1)
+
+
+def band_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for each band of ``rows`` registers."""
+    bands = len(sketch) // rows
+    key = np.arange(bands, dtype=np.uint64)
+    for c in sketch[:bands * rows].astype(np.uint64).reshape(bands, rows).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + c + np.uint64(1))
     return key.view(np.int64)
 
@@ -101,6 +107,8 @@ def link_texts(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFram
     nothing, as do rows with a null doc_id.  Rows that share a doc_id share
     their links.  Other columns are ignored.
     """
+    rows_of_band = band_rows(percent / 100)
+
     def sketched(batch: pa.RecordBatch) -> dict:
         out: dict = {"doc_id": batch["doc_id"], "n_shingles": [], "same": [], "check": [], "bands": [], "sketch": []}
         for s in shingle_sets(batch["text"].to_pylist(), shingle):
@@ -108,7 +116,7 @@ def link_texts(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFram
             out["n_shingles"].append(len(s))
             out["same"].append(int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else None)
             out["check"].append(int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else None)
-            out["bands"].append(None if sketch is None else band_keys(sketch))
+            out["bands"].append(None if sketch is None else band_keys(sketch, rows_of_band))
             out["sketch"].append(None if sketch is None else sketch.tobytes())
         return out
 
