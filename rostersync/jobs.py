@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import departments, eligibility, enrolment, families, presence
+from .plans import departments, eligibility, enrolment, families, history, presence
 from .sources.tables import Tables
 
 
@@ -313,6 +313,43 @@ def delivery_retry_candidates(spark: SparkSession, root: str) -> DataFrame:
     return enrolment.delivery_retry_candidates(_tables(spark, root))
 
 
+# ---------------------------------------------------------------------- history
+
+def family_delivery_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each family's delivery attempts over all runs, with its first success."""
+    return history.family_delivery_history(_tables(spark, root))
+
+
+def delivery_confirmation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether later presence checks found the members whose delivery succeeded."""
+    return history.delivery_confirmation(_tables(spark, root))
+
+
+def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why deliveries fail, and how many members still fail for each reason."""
+    return history.rejection_reasons(_tables(spark, root))
+
+
+def members_to_remove(spark: SparkSession, root: str) -> DataFrame:
+    """Members the partner still carries although they left or lost their dental add-on."""
+    return history.members_to_remove(_tables(spark, root))
+
+
+def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Each employer's covered members at every month's end, with joiners and leavers."""
+    return history.monthly_headcount(_tables(spark, root))
+
+
+def lookups_due(spark: SparkSession, root: str) -> DataFrame:
+    """Partner lookups the jobs need that have no usable recorded answer."""
+    return history.lookups_due(_tables(spark, root))
+
+
+def holder_document_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Signature date and first payment month of preview and legacy family documents."""
+    return history.holder_document_dates(_tables(spark, root))
+
+
 # ---------------------------------------------------------------------- streaming
 
 def incremental_enrolment(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,6 @@ from ..functions.cleaning import (blank_null, cut_or_empty, day_text, month_text
                                   house_number_digits_text, house_number_text)
 from ..operators.materialize import materialize
 from ..sources.tables import Tables
-from .eligibility import live_dental_addons
 from .families import best_contact, member_locations, plan_entry_columns, postal_answers
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -56,21 +55,42 @@ def _run(config: RunConfig) -> Column:
 
 
 def holder_addon_starts(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
-    """(family_id, holder_started_at): the newest live dental add-on start of each family's holder, selected or not."""
-    starts = (live_dental_addons(t, config).groupBy(F.col("member_id").alias("holder_member_id"))
-              .agg(F.max("started_at").alias("holder_started_at")))
-    return holders.select("family_id", "holder_member_id").join(starts, "holder_member_id").drop("holder_member_id")
+    """The dates that preview and legacy documents take from each family's holder.
+
+    Returns family_id, holder_started_at (a selected holder's newest live
+    dental add-on start, a backfilled one's newest start of any add-on),
+    signed_at and first_paid_at.  Legacy documents of selected holders carry
+    the run's date, and so does the signature of a preview whose backfilled
+    holder has no add-on start.
+    """
+    live = F.col("product_id").isin(*config.dental_products) & F.col("cancelled_at").isNull()
+    starts = t.member_addon.groupBy(F.col("member_id").alias("holder_member_id")).agg(
+        F.max("started_at").alias("_any"), F.max(F.when(live, F.col("started_at"))).alias("_live"))
+    backfilled = F.col("source") == "backfilled"
+    started = F.col("holder_started_at")
+    if config.variant == "preview":
+        signed, paid = F.when(backfilled, F.coalesce(started, _run(config))).otherwise(started), started
+    else:
+        signed = paid = F.when(backfilled, started).otherwise(_run(config))
+    return (holders.filter(F.col("holder_member_id").isNotNull()).select("family_id", "holder_member_id", "source")
+            .join(starts, "holder_member_id", "left")
+            .withColumn("holder_started_at", F.when(backfilled, F.col("_any")).otherwise(F.col("_live")))
+            .select("family_id", "holder_started_at", signed.alias("signed_at"), paid.alias("first_paid_at")))
 
 
 def _member_entry(config: RunConfig) -> Column:
-    """A member's plan entry; a preview dates it by the member's add-on start, else the holder's, else the run.
+    """A member's plan entry.
 
-    The month of the first payment is only ever the member's own.
+    A preview dates it by the member's own add-on start, else by the holder's
+    signature; the month of the first payment is only ever the member's own.
+    A legacy document dates a backfilled holder by its add-on start.
     """
-    if config.variant != "preview":
+    if config.variant == "live":
         return plan_entry_struct(config)
-    registered = F.coalesce("addon_started_at", "holder_started_at", _run(config))
-    return (plan_entry_struct(config, registered)
+    own = F.col("addon_started_at")
+    if config.variant == "legacy":
+        return plan_entry_struct(config, F.when(F.col("_first") == 0, own).otherwise(_run(config)))
+    return (plan_entry_struct(config, F.coalesce(own, F.col("signed_at")))
             .withField("MMYYYY1Pagamento", month_text("addon_started_at")))
 
 
@@ -81,7 +101,7 @@ def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunCo
     holder_rows = (t.plan_member.join(backfilled, "member_id")
                    .withColumn("addon_started_at", F.lit(None).cast("timestamp_ntz"))
                    .withColumn("_first", F.lit(0)))
-    if config.variant == "preview":
+    if config.variant != "live":
         starts = holder_addon_starts(holders, t, config)
         holder_rows = (holder_rows.drop("addon_started_at").join(starts, "family_id", "left")
                        .withColumnRenamed("holder_started_at", "addon_started_at"))
@@ -91,7 +111,7 @@ def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunCo
     both = members.select(*cols).unionByName(holder_rows.select(*cols))
     with_holder = both.join(holders.filter(F.col("holder_member_id").isNotNull()).select("family_id"),
                             "family_id", "left_semi")
-    if config.variant == "preview":
+    if config.variant != "live":
         with_holder = with_holder.join(starts, "family_id", "left")
     packed = F.struct(F.col("_first").alias("o1"), F.col("member_id").alias("o2"), _member_entry(config).alias("e"))
     return (with_holder.groupBy("family_id").agg(F.array_sort(F.collect_list(packed)).alias("_m"))
@@ -124,7 +144,7 @@ def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFram
                      house_number_digits_text("house_number_raw"))
               .otherwise(house_number_text("house_number_raw")))
     df = df.withColumn("house_number", number)
-    if config.variant == "preview":
+    if config.variant != "live":
         df = df.join(holder_addon_starts(h, t, config), "family_id", "left")
     return df.join(postal_answers(t), "postal_code", "left")
 
@@ -132,10 +152,10 @@ def holder_details(holders: DataFrame, t: Tables, config: RunConfig) -> DataFram
 def family_document_struct(config: RunConfig) -> Column:
     """The family document over a holder-details row with ``dependente``.
 
-    It is dated by the run; a preview by the holder's add-on start, if there is one.
+    It is dated by the run; preview and legacy documents as :func:`holder_addon_starts` says.
     """
     p = config.partner
-    run_day = day_text(F.coalesce("holder_started_at", _run(config)) if config.variant == "preview" else _run(config))
+    run_day = day_text(_run(config) if config.variant == "live" else F.col("signed_at"))
     cpf = digits("cpf")
     resolved = F.coalesce(F.col("resolved"), F.lit(False))
     address = F.struct(

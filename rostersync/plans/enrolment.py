@@ -283,17 +283,22 @@ def preview_families(t: Tables, config: RunConfig = DEFAULT, member_ids: DataFra
     return family_documents(f).select("family_id", "holder_member_id", "source", "payload")
 
 
-def enrol_selected(t: Tables, config: RunConfig = DEFAULT, keys: DataFrame | None = None) -> DataFrame:
-    """Legacy enrolment of chosen taxpayer numbers, found or not by a presence check.
+def selected_members(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """(member_id) of members whose taxpayer number is chosen.
 
     ``keys`` is a one-column DataFrame of taxpayer numbers; by default the
     supplied list (``cpf_list``).  Numbers are compared digits-only.
     """
-    cfg = config.with_(variant="legacy")
     chosen = (list_keys(t).select("key") if keys is None
               else keys.select(digits(keys.columns[0]).alias("key")).filter(F.col("key") != "").distinct())
-    members = (t.plan_member.select("member_id", digits("cpf").alias("key"))
-               .join(chosen, "key", "left_semi").select("member_id"))
+    return (t.plan_member.select("member_id", digits("cpf").alias("key"))
+            .join(chosen, "key", "left_semi").select("member_id"))
+
+
+def enrol_selected(t: Tables, config: RunConfig = DEFAULT, keys: DataFrame | None = None) -> DataFrame:
+    """Legacy enrolment of the :func:`selected_members`, found or not by a presence check."""
+    cfg = config.with_(variant="legacy")
+    members = selected_members(t, keys)
     return enrolment_summary(enrolment_run(t, cfg, members))
 
 

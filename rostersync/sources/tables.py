@@ -97,6 +97,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("error", T.StringType()),
         T.StructField("responded_at", TS),
     ]),
+    "delivery_log": T.StructType([
+        T.StructField("log_id", T.LongType()),
+        T.StructField("run_at", TS),
+        T.StructField("member_id", T.LongType()),
+        T.StructField("family_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("message", T.StringType()),
+    ]),
     "cpf_list": T.StructType([
         T.StructField("position", T.LongType()),
         T.StructField("cpf", T.StringType()),
@@ -185,6 +195,7 @@ class Tables:
     department_map = property(lambda self: self.table("department_map"))
     presence_log = property(lambda self: self.table("presence_log"))
     partner_response = property(lambda self: self.table("partner_response"))
+    delivery_log = property(lambda self: self.table("delivery_log"))
     cpf_list = property(lambda self: self.table("cpf_list"))
     addon_product = property(lambda self: self.table("addon_product"))
 

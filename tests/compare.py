@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("company", "contract", "plan_member", "member_addon", "person_address", "person_phone",
-          "person_email", "department_map", "presence_log", "partner_response", "cpf_list", "addon_product")
+          "person_email", "department_map", "presence_log", "partner_response", "delivery_log", "cpf_list", "addon_product")
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

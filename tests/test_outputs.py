@@ -7,13 +7,13 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
 from rostersync import pipelines
 from rostersync.config import KEY_LIST_REPORT_HEADER, RunConfig
-from rostersync.plans import departments, enrolment, presence
-from rostersync.plans.eligibility import live_dental_addons
+from rostersync.plans import departments, enrolment, history, presence
 from rostersync.sinks.remote import call_once, call_partner
 from rostersync.sinks.storage import latest_snapshot, write_snapshot
 from rostersync.sources.tables import Tables
@@ -189,16 +189,24 @@ def test_next_run_reads_the_mapping_that_the_last_one_wrote(spark, data_dir, scr
     assert created is not None and pending < departments.pending_departments(t).count()
 
 
-def test_preview_is_dated_by_the_holders_addon(spark, data_dir):
+@pytest.mark.parametrize("variant", ["preview", "legacy"])
+def test_documents_carry_the_holders_dates(spark, data_dir, variant):
     t = Tables.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
-    docs = enrolment.family_documents(enrolment.enrolment_frames(t, CONFIG.with_(variant="preview")))
-    starts = dict(live_dental_addons(t, CONFIG).groupBy("member_id").agg(F.max("started_at")).collect())
-    run_day = CONFIG.run_ts.strftime("%Y-%m-%d")
-    seen = 0
-    for r in docs.select("holder_member_id", "document").collect():
-        start = starts.get(r["holder_member_id"])
-        want = start.strftime("%Y-%m-%d") if start else run_day
-        party = r["document"]["responsavelFinanceiro"]
-        assert party["dataApresentacao"] == party["dataAssinaturaContrato"] == want
-        seen += start is not None
-    assert seen > 0
+    members = enrolment.selected_members(t) if variant == "legacy" else None
+    f = enrolment.enrolment_frames(t, CONFIG.with_(variant=variant), members)
+    dates = {r["family_id"]: r for r in history.holder_document_dates(t, CONFIG).filter(F.col("variant") == variant).collect()}
+    starts = dict(f.rows.select("member_id", "addon_started_at").collect())
+    any_start = dict(t.member_addon.groupBy("member_id").agg(F.max("started_at")).collect())
+    documents = enrolment.family_documents(f).collect()
+    assert len(documents) == len(dates) > 0
+    for r in documents:
+        party, row = r["document"]["responsavelFinanceiro"], dates[r["family_id"]]
+        holder, run = r["holder_member_id"], CONFIG.run_ts
+        if r["source"] == "backfilled":
+            at = any_start.get(holder) or (run if variant == "preview" else None)
+        else:
+            at = starts[holder] if variant == "preview" else run
+        want = at and at.strftime("%Y-%m-%d")
+        assert party["dataApresentacao"] == party["dataAssinaturaContrato"] == row["signed_on"] == want
+        if r["source"] == "backfilled":
+            assert r["document"]["dependente"][0]["MMYYYY1Pagamento"] == row["first_payment"]
