@@ -95,7 +95,7 @@ def train(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     look; at first that is all of them alike, in the end the worst one.
     """
     labels = np.asarray(labels, dtype=float)
-    buckets, owners, text_of, done = [], [], [], 0
+    parts, text_of, done = [], [], 0  # the n-grams of each part of the texts, with their passages
     for at, run in chunks(texts):
         grams, starts, ends, owner = _grams(run)
         first, text = _passages(owner) if len(owner) else (starts, owner)
@@ -103,8 +103,8 @@ def train(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
         for bucket, starts_here in grams:
             where = np.flatnonzero(starts_here & True)
             where = where[where >= (passage_at[0] if len(first) else len(starts_here))]
-            buckets.append(bucket[where].astype(np.int32))
-            owners.append((np.searchsorted(passage_at, where, side="right") - 1 + done).astype(np.int32))
+            parts.append((bucket[where].astype(np.int32),
+                          (np.searchsorted(passage_at, where, side="right") - 1 + done).astype(np.int32)))
         text_of.append(text + at)
         done += len(first)
     rng = np.random.default_rng(11)
@@ -115,17 +115,19 @@ def train(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     offset = float(np.log(rate / (1 - rate)))
     if not done:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), offset)
-    bucket, owner, text = np.concatenate(buckets), np.concatenate(owners), np.concatenate(text_of)
-    share = 1 / np.maximum(np.bincount(owner, minlength=done), 1)
+    text = np.concatenate(text_of)
+    share = 1 / np.maximum(sum(np.bincount(owner, minlength=done) for _, owner in parts), 1)
     seen, seen_softmax, seen_offset = np.full(len(vectors), 1e-8), np.full(DIMENSIONS, 1e-8), 1e-8
     for _ in range(ROUNDS):
-        odds = np.bincount(owner, weights=(vectors @ softmax)[bucket], minlength=done) * share + offset
+        weights = vectors @ softmax
+        odds = sum(np.bincount(owner, weights=weights[bucket], minlength=done) for bucket, owner in parts) * share + offset
         best = np.full(len(labels), -np.inf)
         np.maximum.at(best, text, odds)
         near = np.exp(odds - best[text])
         part = near / np.bincount(text, weights=near, minlength=len(labels))[text]
         pull = (1 / (1 + np.exp(-best)) - labels)[text] * part
-        slope = np.bincount(bucket, weights=(pull * share)[owner], minlength=len(vectors))
+        pull_each = pull * share
+        slope = sum(np.bincount(bucket, weights=pull_each[owner], minlength=len(vectors)) for bucket, owner in parts)
         softmax_slope = slope @ vectors
         seen += slope ** 2
         vectors -= (4.0 * slope / np.sqrt(seen))[:, None] * softmax[None, :]
@@ -150,6 +152,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), "doc_id bigint, score double, predicted int", prepare)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: str = "true", rows: int = 6000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: str = "true", rows: int = 4000) -> ToxicityModel:
     """A model learnt from at most ``rows`` of the documents that ``labels`` (doc_id, toxic) marks and ``allowed`` admits."""
     return train(*labelled_sample(docs, labels, "toxic", allowed, rows))
