@@ -50,7 +50,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "_text").agg(F.collect_set("_line").alias("_gone"))
             .withColumnRenamed("doc_id", "_id").withColumnRenamed("_text", "_key"))
     parts = F.split("text", "\n", -1)
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    # The line numbers are hashed, one short row per document, so that the whole texts pass by without being sorted.
+    joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     kept = (joined.withColumn("_parts", F.when(F.col("_gone").isNotNull(), parts))
             .withColumn("_stay", F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_gone")))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
