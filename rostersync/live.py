@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from .config import DEFAULT, RunConfig
 from .functions.cleaning import digits, has_digit
 from .operators.materialize import materialize
-from .pipelines import (run_audit_presence, run_id, run_repair_departments, run_sync_departments,
+from .pipelines import (run_audit_key_list, run_audit_presence, run_id, run_preview, run_repair_departments, run_sync_departments,
                         run_verify_departments, write_enrolment_outputs)
 from .plans import departments, enrolment, presence
 from .plans.documents import holder_locations, to_json_keep_nulls
+from .plans.eligibility import list_keys
 from .sinks.remote import Transport, call_once
 from .sources.responses import (DEPARTMENT_CREATE, DEPARTMENT_LOOKUP, DEPENDENT_DELIVERY, FAMILY_DELIVERY,
                                 MEMBER_LOOKUP, POSTAL)
@@ -41,15 +42,20 @@ def _with_answers(t: Tables, *answers: DataFrame) -> Tables:
     return t.replace(partner_response=combined)
 
 
+def _postal_lookups(spark: SparkSession, f: enrolment.EnrolmentFrames, transport: Transport, store: str,
+                    partitions: int) -> DataFrame:
+    keys = (holder_locations(f.holders, f.tables, f.config).filter(F.col("postal_code").isNotNull())
+            .select(F.col("postal_code").alias("key")))
+    return call_once(spark, keys, POSTAL, transport, store, partitions)
+
+
 def enrol_live(spark: SparkSession, t: Tables, transport: Transport, out_root: str,
                config: RunConfig = DEFAULT, partitions: int = 8,
                member_ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """Resolve postal codes, deliver family documents, then dependents of known holders; log and archive."""
     store = _store(out_root, config)
     f = enrolment.enrolment_frames(t, config, member_ids)
-    keys = (holder_locations(f.holders, t, config).filter(F.col("postal_code").isNotNull())
-            .select(F.col("postal_code").alias("key")))
-    postal = call_once(spark, keys, POSTAL, transport, store, partitions)
+    postal = _postal_lookups(spark, f, transport, store, partitions)
     f = enrolment.EnrolmentFrames(f.rows, f.holders, config, _with_answers(t, postal))
     docs = materialize(enrolment.family_documents(f), "family_documents")
     family_answers = call_once(spark, docs.select(F.col("family_id").cast("string").alias("key"), "payload"),
@@ -116,3 +122,18 @@ def audit_presence_live(spark: SparkSession, t: Tables, transport: Transport, ou
     keys = presence.distinct_lookup_keys(t, config).select(F.col("cpf").alias("key"))
     answers = call_once(spark, keys, MEMBER_LOOKUP, transport, _store(out_root, config), partitions)
     return run_audit_presence(spark, _with_answers(t, answers), presence_log_path, config)
+
+
+def audit_key_list_live(spark: SparkSession, t: Tables, transport: Transport, out_root: str, report_path: str,
+                        config: RunConfig = DEFAULT, partitions: int = 8) -> DataFrame:
+    """Look each supplied taxpayer number up once and write the report in list order."""
+    answers = call_once(spark, list_keys(t).select("key"), MEMBER_LOOKUP, transport, _store(out_root, config), partitions)
+    return run_audit_key_list(spark, _with_answers(t, answers), report_path)
+
+
+def preview_live(spark: SparkSession, t: Tables, transport: Transport, out_root: str, config: RunConfig = DEFAULT,
+                 partitions: int = 8, member_ids: DataFrame | None = None) -> DataFrame:
+    """Resolve the holders' postal codes at the partner, then write the preview documents; nothing is delivered."""
+    f = enrolment.enrolment_frames(t, config.with_(variant="preview"), member_ids)
+    postal = _postal_lookups(spark, f, transport, _store(out_root, config), partitions)
+    return run_preview(spark, _with_answers(t, postal), out_root, config, member_ids)

@@ -38,9 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
-    """``df`` computed once into a table under the checkpoint folder."""
+def materialize(df: DataFrame, name: str = "intermediate", *partition_cols: str) -> DataFrame:
+    """``df`` computed once into a table under the checkpoint folder, with a folder per value of ``partition_cols``."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
     return spark.read.parquet(path)

@@ -165,16 +165,15 @@ def company_department(t: Tables) -> DataFrame:
 
 def department_response_fields(t: Tables) -> DataFrame:
     """Department id and tax id read from every department create or lookup answer."""
-    r = distinct_responses(t.partner_response, [DEPARTMENT_CREATE, DEPARTMENT_LOOKUP])
     v = bodies.parse("body")
     shape = bodies.shape("body", v)
     obj = shape == "object"
-    return r.select(
-        "kind", "key", "http_status", shape.alias("body_shape"),
-        F.when(obj, bodies.first_text(v, SYNC_ID_FIELDS)).alias("id_sync"),
-        F.when(obj, bodies.first_text(v, CHECK_ID_FIELDS)).alias("id_check"),
-        F.when(obj, bodies.first_text(v, TAX_ID_FIELDS)).alias("remote_tax"),
-    )
+    return distinct_responses(
+        t.partner_response, [DEPARTMENT_CREATE, DEPARTMENT_LOOKUP],
+        http_status=F.col("http_status"), body_shape=shape,
+        id_sync=F.when(obj, bodies.first_text(v, SYNC_ID_FIELDS)),
+        id_check=F.when(obj, bodies.first_text(v, CHECK_ID_FIELDS)),
+        remote_tax=F.when(obj, bodies.first_text(v, TAX_ID_FIELDS)))
 
 
 def _answer(t: Tables, kind: str, prefix: str) -> DataFrame:
@@ -339,15 +338,13 @@ def shared_department_ids(t: Tables) -> DataFrame:
 def _local_remote_pairs(t: Tables) -> DataFrame:
     """Each mapping row with a digit, paired with the partner's lookup answer for its digits."""
     m = t.department_map.filter(has_digit("tax_id")).withColumn("k", digits("tax_id"))
-    r = responses(t, DEPARTMENT_LOOKUP)
     v = bodies.parse("body")
-    answers = r.select(
-        F.col("key").alias("k"),
-        (is_2xx("http_status") & (bodies.shape("body", v) == "object")).alias("answered"),
-        bodies.first_text(v, CHECK_ID_FIELDS).alias("remote_id"),
-        bodies.first_is_number(v, CHECK_ID_FIELDS).alias("remote_id_is_number"),
-        digits(bodies.first_text(v, TAX_ID_FIELDS)).alias("remote_tax"),
-    )
+    answers = responses(
+        t, DEPARTMENT_LOOKUP,
+        answered=is_2xx("http_status") & (bodies.shape("body", v) == "object"),
+        remote_id=bodies.first_text(v, CHECK_ID_FIELDS),
+        remote_id_is_number=bodies.first_is_number(v, CHECK_ID_FIELDS),
+        remote_tax=digits(bodies.first_text(v, TAX_ID_FIELDS))).withColumnRenamed("key", "k")
     df = m.join(answers, "k", "left").withColumn("answered", F.coalesce("answered", F.lit(False)))
     # A remote id counts as missing when absent, empty text or the number zero.
     id_missing = (F.col("remote_id").isNull() | (F.col("remote_id") == "")

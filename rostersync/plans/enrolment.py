@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, HOLDER_KNOWN_TEXT, RunConfig
@@ -76,14 +76,20 @@ def _message(resp_fields: list[str]):
     return F.coalesce(*picks, fallback)
 
 
+def _answers(f: EnrolmentFrames, kind: str, given: DataFrame | None, **read: Column) -> DataFrame:
+    """key and the columns ``read`` of the answers given, or else of the recorded ones."""
+    if given is None:
+        return responses(f.tables, kind, **read)
+    return given.select("key", *[column.alias(name) for name, column in read.items()])
+
+
 def family_routes(f: EnrolmentFrames, family_answers: DataFrame | None = None) -> DataFrame:
     """Family delivery outcome and whether the family goes to the per-dependent path."""
-    answers = family_answers if family_answers is not None else responses(f.tables, FAMILY_DELIVERY)
     v = bodies.parse("body")
     known = (F.coalesce(bodies.field_text(v, "resultMessage").contains(HOLDER_KNOWN_TEXT), F.lit(False))
              | bodies.number_equals(v, "resultCode", 3))
-    a = answers.select(F.col("key"), "http_status",
-                       known.alias("to_dependents"), _message(["resultMessage", "message"]).alias("message"))
+    a = _answers(f, FAMILY_DELIVERY, family_answers, http_status=F.col("http_status"), to_dependents=known,
+                 message=_message(["resultMessage", "message"]))
     fam = f.holders.filter(F.col("holder_member_id").isNotNull())
     df = fam.join(a, fam["family_id"].cast("string") == a["key"], "left").drop("key")
     return df.select(
@@ -172,8 +178,8 @@ def dependent_document(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
 
 def dependent_statuses(f: EnrolmentFrames, deps: DataFrame, dependent_answers: DataFrame | None = None) -> DataFrame:
     """Per-dependent delivery status and message from the delivery answers."""
-    answers = dependent_answers if dependent_answers is not None else responses(f.tables, DEPENDENT_DELIVERY)
-    a = answers.select(F.col("key"), "http_status", _message(["mensagem", "message"]).alias("message"))
+    a = _answers(f, DEPENDENT_DELIVERY, dependent_answers, http_status=F.col("http_status"),
+                 message=_message(["mensagem", "message"]))
     df = deps.join(a, deps["member_id"].cast("string") == a["key"], "left").drop("key")
     return df.withColumn("status", F.when(is_2xx("http_status"), "OK_DEP").otherwise("ERRO_DEP"))
 

@@ -238,7 +238,6 @@ def postal_answers(t: Tables) -> DataFrame:
 
     ``resolved`` is true only for a usable answer; the id fields are null otherwise.
     """
-    r = responses(t, POSTAL)
     v = bodies.parse("body")
     dados = bodies.field(v, "dados")
     ok = (is_2xx("http_status") & (bodies.shape("body", v) == "object")
@@ -246,17 +245,16 @@ def postal_answers(t: Tables) -> DataFrame:
           & dados.isNotNull() & ~F.coalesce(F.is_variant_null(dados), F.lit(False)))
 
     def part(name: str, typ: str):
-        return F.when(F.col("resolved"), F.try_variant_get("dados", f"$.{name}", typ))
-
-    answers = r.select(F.col("key").alias("postal_code"), ok.alias("resolved"), dados.alias("dados"))
-    return answers.select(
-        "postal_code", "resolved",
-        part("IdTipoLogradouro", "int").alias("street_type_id"),
-        part("Logradouro", "string").alias("street"),
-        part("IdBairro", "int").alias("district_id"),
-        part("IdMunicipio", "int").alias("city_id"),
-        part("IdUf", "int").alias("state_id"),
-        part("Uf", "string").alias("state"))
+        return F.when(ok, F.try_variant_get(dados, f"$.{name}", typ))
+
+    return responses(
+        t, POSTAL, resolved=ok,
+        street_type_id=part("IdTipoLogradouro", "int"),
+        street=part("Logradouro", "string"),
+        district_id=part("IdBairro", "int"),
+        city_id=part("IdMunicipio", "int"),
+        state_id=part("IdUf", "int"),
+        state=part("Uf", "string")).withColumnRenamed("key", "postal_code")
 
 
 def resolve_postal(keys: DataFrame, t: Tables) -> DataFrame:

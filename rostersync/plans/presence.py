@@ -21,10 +21,16 @@ from ..sources.tables import Tables
 from .eligibility import ERROR, FOUND, NOT_FOUND, eligible_members
 
 
+def _lookups(t: Tables, **more: Column) -> DataFrame:
+    """What the classification reads of each member lookup answer; ``items`` is the length of an array body."""
+    return responses(t, MEMBER_LOOKUP, http_status=F.col("http_status"), items=bodies.array_length("body"),
+                     error=F.col("error"), **more)
+
+
 def _classified(r: DataFrame, missing_error: Column) -> DataFrame:
     """Status, found count and message of lookup answers; ``missing_error`` is the
     message of an error without error text."""
-    n = bodies.array_length("body")
+    n = F.col("items")
     ok = is_2xx("http_status")
     status = F.when(~ok, ERROR).when(F.coalesce(n > 0, F.lit(False)), FOUND).otherwise(NOT_FOUND)
     message = (F.when(~ok, F.coalesce(F.col("error"), missing_error))
@@ -37,17 +43,16 @@ def _classified(r: DataFrame, missing_error: Column) -> DataFrame:
 
 def classify_presence(t: Tables) -> DataFrame:
     """Every recorded member lookup answer classified as found, not found or error."""
-    r = _classified(responses(t, MEMBER_LOOKUP), F.lit(None).cast("string"))
+    r = _classified(_lookups(t), F.lit(None).cast("string"))
     return r.select(F.col("key").alias("cpf"), "status", "http_status", "found_count", "message")
 
 
 def first_registration(t: Tables) -> DataFrame:
     """Family registration id from the first element of each member lookup answer."""
-    r = responses(t, MEMBER_LOOKUP)
     usable = is_2xx("http_status") & F.coalesce(bodies.array_length("body") > 0, F.lit(False))
     reg = F.try_variant_get(bodies.parse("body"), "$[0].matricula_contrato_familia", "string")
-    return r.select(F.col("key").alias("cpf"),
-                    F.when(usable, bodies.as_long(reg)).alias("registration_id"))
+    return (responses(t, MEMBER_LOOKUP, registration_id=F.when(usable, bodies.as_long(reg)))
+            .select(F.col("key").alias("cpf"), "registration_id"))
 
 
 def distinct_lookup_keys(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
@@ -56,12 +61,13 @@ def distinct_lookup_keys(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     return e.groupBy(digits("cpf").alias("cpf")).agg(F.count(F.lit(1)).alias("member_count"))
 
 
-def audit_results(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
-    """Audit outcome of every eligible member with a taxpayer number, with the raw answer body."""
+def audit_results(t: Tables, config: RunConfig = DEFAULT, with_body: bool = False) -> DataFrame:
+    """Audit outcome of every eligible member with a taxpayer number, on request with the raw answer body."""
+    body = {"body": F.col("body")} if with_body else {}
     e = eligible_members(t, config).filter(has_digit("cpf")).select(
         "member_id", digits("cpf").alias("cpf"), cut("name", config.log_name_width).alias("name"))
-    answers = _classified(responses(t, MEMBER_LOOKUP), F.lit("no-response")).select(
-        F.col("key").alias("cpf"), "http_status", "body", "status", "message")
+    answers = _classified(_lookups(t, **body), F.lit("no-response")).select(
+        F.col("key").alias("cpf"), "http_status", "status", "message", *body)
     df = e.join(answers, "cpf", "left")
     missing = F.col("status").isNull()
     return df.select(
@@ -69,7 +75,7 @@ def audit_results(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
         F.when(missing, ERROR).otherwise(F.col("status")).alias("status"),
         "http_status",
         F.when(missing, "no-response").otherwise(F.col("message")).alias("message"),
-        "body")
+        *body)
 
 
 def audit_presence(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
@@ -80,7 +86,7 @@ def audit_presence(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
 def presence_log_rows(t: Tables, config: RunConfig = DEFAULT, last_id: int = 0) -> DataFrame:
     """Rows to append to the presence log: the run time and new ids, above all existing ones and ``last_id``."""
     start = F.greatest(t.presence_log.agg(F.max("log_id").alias("m")).select("m").scalar(), F.lit(last_id))
-    rows = assign_sequential_ids(audit_results(t, config), ["member_id"], start)
+    rows = assign_sequential_ids(audit_results(t, config, with_body=True), ["member_id"], start)
     return rows.select(
         "log_id", "member_id", "cpf", "name", "status", "http_status",
         cut("message", config.message_width).alias("message"), "body",
@@ -102,7 +108,7 @@ def usable_list_keys(t: Tables) -> DataFrame:
 def audit_key_list(t: Tables) -> DataFrame:
     """Presence result of each supplied taxpayer number, with its report line."""
     kept = t.cpf_list.filter(has_digit("cpf")).select("position", digits("cpf").alias("cpf"))
-    answers = _classified(responses(t, MEMBER_LOOKUP), F.lit("")).select(
+    answers = _classified(_lookups(t), F.lit("")).select(
         F.col("key").alias("cpf"), "http_status", "status", "message")
     df = kept.join(answers, "cpf", "left")
     status = F.coalesce("status", F.lit(ERROR))

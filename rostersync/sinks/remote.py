@@ -8,9 +8,9 @@ responded_at)``, the same shape as recorded answers, so every later decision
 is a join.
 
 Spark may recompute a stage or retry a task, which would repeat calls, so
-:func:`call_once` writes the responses in one action and re-reads them, and
-on a re-run skips keys that already have a recorded response.  Delivery is
-at-least-once for a task that fails mid-partition.
+:func:`call_once` writes the responses in small committed waves and re-reads
+them, and on a re-run skips keys that already have a recorded response.
+Delivery is at-least-once for a task that fails midway.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.materialize import materialize
 from .storage import path_exists
 
 # transport(kind, key, payload) -> (http_status or None, body text or None, error text or None)
@@ -58,17 +59,29 @@ def call_partner(requests: DataFrame, kind: str, transport: Transport, partition
 
 
 def call_once(spark: SparkSession, requests: DataFrame, kind: str, transport: Transport,
-              store: str, partitions: int = 8) -> DataFrame:
+              store: str, partitions: int = 8, chunk: int = 500) -> DataFrame:
     """Call the partner for keys with no response stored under ``store`` yet, then read all back.
 
     ``store`` is a folder on shared storage holding this run's responses,
-    partitioned by kind.  Re-running after a stop calls only missing keys.
+    partitioned by kind.  The requests go out in waves of about ``chunk``
+    calls for each of the ``partitions`` connections, and each wave's answers
+    are committed before the next begins.  A lost task thus repeats about
+    ``chunk`` calls at most, a stopped job one wave, and a re-run calls only
+    the missing keys.
     """
     path = f"{store}/kind={kind}"
-    pending = requests
+    answers = spark.read.schema(RESPONSE_SCHEMA.removeprefix("kind string, "))
+    pending = requests.filter(F.col("key").isNotNull())
     if path_exists(spark, path):
-        pending = requests.join(spark.read.parquet(path).select("key"), "key", "left_anti")
-    fresh = call_partner(pending, kind, transport, partitions)
-    fresh.drop("kind").write.mode("append").parquet(path)
-    return spark.read.parquet(path).withColumn("kind", F.lit(kind)).select(
+        pending = pending.join(answers.parquet(path).select("key"), "key", "left_anti")
+    # Written once: the requests of later waves must not change while earlier ones are sent.
+    pending = materialize(pending, f"{kind}_requests")
+    waves = max(1, -(-pending.count() // (partitions * chunk)))
+    if waves > 1:
+        wave = F.pmod(F.xxhash64("key"), F.lit(waves)).cast("int")
+        pending = materialize(pending.withColumn("wave", wave).repartition("wave"), f"{kind}_waves", "wave")
+    for number in range(waves):
+        part = pending.filter(F.col("wave") == number).drop("wave") if waves > 1 else pending
+        call_partner(part, kind, transport, partitions).drop("kind").write.mode("append").parquet(path)
+    return answers.parquet(path).withColumn("kind", F.lit(kind)).select(
         "kind", "key", "http_status", "body", "error", "responded_at")

@@ -78,7 +78,9 @@ def highest_id(spark: SparkSession, path: str, id_col: str, run_id: str) -> int:
 
     if not path_exists(spark, path):
         return 0
-    others = read_log(spark, path).filter(~F.col("_metadata.file_path").contains(f"/run_id={run_id}/"))
+    # The schema is given because a log whose runs had no rows so far has no file to infer it from.
+    ids = spark.read.schema(f"{id_col} bigint").option("recursiveFileLookup", "true").parquet(path)
+    others = ids.filter(~F.col("_metadata.file_path").contains(f"/run_id={run_id}/"))
     return others.agg(F.max(id_col)).first()[0] or 0
 
 

@@ -9,7 +9,7 @@ repeated answer never repeats an output row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import Tables
@@ -22,22 +22,30 @@ DEPARTMENT_CREATE = "department_create"
 DEPARTMENT_LOOKUP = "department_lookup"
 
 
-def distinct_responses(partner_response: DataFrame, kinds: list[str] | tuple[str, ...]) -> DataFrame:
-    """One row per (kind, key) of the given kinds.
+ANSWER = ("http_status", "body", "error", "responded_at")
+
+
+def distinct_responses(partner_response: DataFrame, kinds: list[str] | tuple[str, ...], **read: Column) -> DataFrame:
+    """One row per (kind, key) of the given kinds, with the columns ``read`` or else the whole answer.
+
+    ``read`` names expressions over the answer's columns.  They are computed
+    before the shuffle, which then carries a few short fields in place of the
+    raw body.
 
     Copies are identical, so any row would do; the smallest is taken so the
     result is deterministic even if a source breaks that promise.  The
     aggregation is partial (map-side), so a key recorded many times is
     collapsed before the shuffle.
     """
-    best = F.min(F.struct("http_status", "body", "error", "responded_at")).alias("r")
+    read = read or {name: F.col(name) for name in ANSWER}
     return (partner_response
             .filter(F.col("kind").isin(*kinds))
+            .select("kind", "key", *[column.alias(name) for name, column in read.items()])
             .groupBy("kind", "key")
-            .agg(best)
-            .select("kind", "key", "r.http_status", "r.body", "r.error", "r.responded_at"))
+            .agg(F.min(F.struct(*read)).alias("r"))
+            .select("kind", "key", "r.*"))
 
 
-def responses(tables: Tables, kind: str) -> DataFrame:
-    """Response table of one kind: (key, http_status, body, error, responded_at)."""
-    return distinct_responses(tables.partner_response, [kind]).drop("kind")
+def responses(tables: Tables, kind: str, **read: Column) -> DataFrame:
+    """Response table of one kind: key and the columns ``read``, or else http_status, body, error and responded_at."""
+    return distinct_responses(tables.partner_response, [kind], **read).drop("kind")

@@ -156,9 +156,10 @@ class Tables:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = {
+        self._given: dict[str, DataFrame] = {
             name: conform(df, SCHEMAS[name]) for name, df in frames.items()
         }
+        self._frames = dict(self._given)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str) -> "Tables":
@@ -179,12 +180,14 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped, e.g. a new mapping snapshot."""
-        out = Tables(self.spark, self.root)
-        out._frames = dict(self._frames)
-        for name, df in frames.items():
-            out._frames[name] = conform(df, SCHEMAS[name])
+        out = Tables(self.spark, self.root, **{**self._given, **frames})
+        out._frames = {**self._frames, **{name: out._given[name] for name in frames}}
         return out
 
+    def reopened(self) -> "Tables":
+        """A copy that lists the files under its root again, so that rows written since are seen."""
+        return Tables(self.spark, self.root, **self._given)
+
     company = property(lambda self: self.table("company"))
     contract = property(lambda self: self.table("contract"))
     plan_member = property(lambda self: self.table("plan_member"))

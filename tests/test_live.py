@@ -81,3 +81,11 @@ def test_live_verify_equals_recorded(spark, recorded, scratch):
     assert tuple(summary.collect()[0]) == tuple(departments.reconciliation_summary(t).collect()[0])
     detail = spark.read.json(f"{scratch}/reconciliation/detail")
     assert detail.count() == departments.verify_departments(t).filter(F.col("class") != "OK").count()
+
+
+def test_live_key_list_and_preview_equal_recorded(spark, recorded, scratch):
+    t, answers = recorded
+    lines = live.audit_key_list_live(spark, t, replay(answers), scratch, f"{scratch}/report", CONFIG, partitions=4)
+    assert rows(lines, ["position", "line"]) == rows(presence.audit_key_list(t), ["position", "line"])
+    documents = live.preview_live(spark, t, replay(answers), scratch, CONFIG, partitions=4)
+    assert rows(documents, ["family_id", "payload"]) == rows(enrolment.preview_families(t, CONFIG), ["family_id", "payload"])

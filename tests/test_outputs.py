@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import normalise
 from rostersync import pipelines
 from rostersync.config import KEY_LIST_REPORT_HEADER, RunConfig
-from rostersync.plans import departments, enrolment, history, presence
+from rostersync.plans import departments, eligibility, enrolment, history, presence
 from rostersync.sinks.remote import call_once, call_partner
 from rostersync.sinks.storage import latest_snapshot, write_snapshot
 from rostersync.sources.tables import Tables
@@ -115,7 +116,41 @@ def test_partner_is_called_once_per_distinct_key(spark, scratch):
     assert first == second == 2
 
 
-def test_stream_resumes_without_resending_or_skipping(spark, data_dir, scratch):
+def test_stopped_calls_repeat_one_wave_at_most(spark, scratch):
+    requests = spark.range(60).select(F.col("id").cast("string").alias("key"))
+    log = f"{scratch}/calls"
+    os.makedirs(log)
+
+    def transport(kind, key, payload):
+        if len(os.listdir(log)) == 35:  # made up for the test: the task dies once, midway
+            open(f"{log}/stopped", "w").close()
+            raise SystemExit("stopped")
+        open(f"{log}/{key}-{time.time_ns()}", "w").close()
+        return 200, "{}", None
+
+    with pytest.raises(Exception, match="stopped|SystemExit|crashed|exited"):
+        call_once(spark, requests, "member_lookup", transport, f"{scratch}/answers", partitions=1, chunk=10)
+    answers = call_once(spark, requests, "member_lookup", transport, f"{scratch}/answers", partitions=1, chunk=10)
+    assert answers.count() == answers.select("key").distinct().count() == 60
+    wave = requests.groupBy(F.pmod(F.xxhash64("key"), F.lit(6))).count().agg(F.max("count")).first()[0]
+    assert 60 <= len(os.listdir(log)) - 1 <= 60 + wave
+
+
+def test_morning_run_enrols_the_members_of_the_day_before_once(spark, data_dir, scratch):
+    t = _t(spark, data_dir)
+    since = eligibility.eligible_members(t).join(eligibility.eligible_since(t), "member_id")
+    busiest = since.groupBy(F.to_date("eligible_since").alias("day")).count().orderBy(F.desc("count"), "day").first()
+    run_day = busiest["day"] + dt.timedelta(days=1)
+    for _ in range(2):
+        pipelines.run_morning(spark, t, scratch, run_day, CONFIG)
+    log = spark.read.parquet(f"{scratch}/delivery_log")
+    due = {r.family_id for r in eligibility.daily_enrolment_candidates(t, CONFIG, run_day).collect()}
+    assert {r.family_id for r in log.collect()} <= due
+    assert log.count() == log.select("kind", "family_id", "member_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("mapped", [True, False], ids=["mapped", "mapped later"])
+def test_stream_resumes_without_resending_or_skipping(spark, data_dir, scratch, mapped):
     root = os.path.join(data_dir, "sf0.001")
     t = Tables.from_parquet(spark, root)
     addons = spark.read.parquet(f"{root}/member_addon.parquet")
@@ -123,9 +158,11 @@ def test_stream_resumes_without_resending_or_skipping(spark, data_dir, scratch):
     cut = addons.select(F.percentile_approx("recorded_at", 0.5)).collect()[0][0]
     addons.filter(F.col("recorded_at") <= cut).write.mode("append").parquet(src)
     work = f"{scratch}/work"
-    q = start_incremental_enrolment(spark, t, src, work, CONFIG)
+    at_first = t if mapped else t.replace(department_map=t.department_map.limit(0))
+    q = start_incremental_enrolment(spark, at_first, src, work, CONFIG)
     q.awaitTermination()
     first = enrolled_members(spark, work).count()
+    assert (first > 0) == mapped
     addons.filter(F.col("recorded_at") > cut).write.mode("append").parquet(src)
     q = start_incremental_enrolment(spark, t, src, work, CONFIG)
     q.awaitTermination()
