@@ -1,20 +1,19 @@
 """Main text of web pages, by deducing the template that a site's pages share.
 
-A page is read as elements that hold text.  Elements that occur equally often
-on every page of a host form an equivalence class: they were written by the
-site's template, not by an author.  Classes are valid when they nest, which
-elements found by their path do.  The template's innermost element that holds
-most of the pages' own text is the slot for the article; what the page has
-there is extracted, without menus, notices and the like inside it.
+A page is read as blocks of text inside frames (article, div and the like).  A
+block that recurs on at least half of a host's pages was written by the site's
+template, not by an author.  Frames whose text varies between pages are the
+slots that the template leaves for content; what a page has there is extracted,
+without menus, notices and the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,10 +23,11 @@ from rostersync.operators.materialize import materialize
 
 from .batches import map_batches
 
-SHARE = 0.5  # of the pages of a host that have a template's element; of their text that its main slot holds
+SHARE = 0.5  # of a host's pages that have a template's text; of a page's own text that its article elements hold
+PAGES = 3  # that must share a text before it counts as a template's: two may be copies of one article
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_MARKS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Elements whose content is text of another kind than markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
@@ -43,66 +43,69 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 
 
-def _texts(page: str) -> Iterator[tuple[str, bool, str]]:
-    """The page's texts in order: the frames around each (their path), whether those are asides, and the text.
+class _Frame(NamedTuple):
+    name: str = ""
+    path: str = ""  # names and classes from the outermost frame on, without what differs from page to page
+    aside: bool = False
+    article: bool = False  # in an article or main element
 
-    Blocks are set apart by a blank in the text itself; an empty text stands
-    for a frame that opens.
-    """
-    at, frames = 0, []
+
+def _opened(name: str, attributes: str, around: _Frame) -> _Frame:
+    """The frame that a tag opens inside another."""
+    marks = [(kind.lower(), "".join(values)) for kind, *values in _MARKS.findall(attributes)] if attributes else []
+    words = {w.lower() for _, value in marks for w in _WORDS.findall(value)}
+    shared = sorted(w for kind, value in marks if kind != "id" for w in value.split() if not re.search(r"\d", w))
+    aside = name in _ASIDE or bool(words & _ASIDE_WORDS) or name == "header" and not around.article
+    return _Frame(name, f"{around.path}/{'.'.join([name, *shared])}", around.aside or aside, around.article or name in ("article", "main"))
+
+
+def _blocks(page: str) -> Iterator[tuple[_Frame, str]]:
+    """The page's blocks of text in order, each with the frame that it is in; white space becomes single spaces."""
+    at, frames, pieces = 0, [_Frame()], []
     while True:
         m = _PART.search(page, at)
         end = m.start() if m else len(page)
         if end > at:
-            yield "/".join(f for f, _ in frames), any(a for _, a in frames), html.unescape(page[at:end])
+            pieces.append(html.unescape(page[at:end]))
+        name = (m[2] or "").lower() if m else ""
+        if m is None or name and name not in _RAW and name not in _INLINE:
+            if text := " ".join("".join(pieces).split()):
+                yield frames[-1], text
+            pieces = []
         if m is None:
             return
-        at, name = m.end(), (m[2] or "").lower()
+        at = m.end()
         if name in _RAW and not m[1]:  # what follows is no markup until the element's own end
             close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
-        if not name or name in _RAW:
-            continue
-        if name not in _INLINE:
-            yield "/".join(f for f, _ in frames), any(a for _, a in frames), " "
-        if name in _FRAMES:
-            names = [f.partition(".")[0] for f, _ in frames]
+        elif name in _FRAMES:
+            names = [f.name for f in frames]
             if not m[1]:
-                marks = " ".join(next((x for x in found if x), "") for found in _MARKS.findall(m[3])) if m[3] else ""
-                words = {w.lower() for w in _WORDS.findall(marks)}
-                in_article = "article" in names or "main" in names
-                aside = name in _ASIDE or bool(words & _ASIDE_WORDS) or name == "header" and not in_article
-                frames.append((f"{name}.{'.'.join(sorted(marks.split()))}" if marks else name, aside))
-                yield "/".join(f for f, _ in frames), any(a for _, a in frames), ""
+                frames.append(_opened(name, m[3], frames[-1]))
             elif name in names:
                 del frames[len(names) - 1 - names[::-1].index(name):]
 
 
-def _main_path(sizes: dict[str, float]) -> str:
-    """The innermost path that holds most of the text below it; an article or main element holds it by definition."""
-    total: dict[str, float] = defaultdict(float)
-    for path, size in sizes.items():
-        parts = path.split("/")
-        for k in range(len(parts)):
-            total["/".join(parts[:k + 1])] += size
-    named = [p for p in total if re.split(r"[.]", p.rpartition("/")[2])[0] in ("article", "main")]
-    if named:
-        return max(named, key=lambda p: (total[p], -len(p), p))
-    enough = [p for p in total if total[p] >= SHARE * sum(sizes.values())]
-    return max(enough, key=lambda p: (p.count("/"), total[p], p)) if enough else ""
-
-
-def extract(page: str | None, template: str | None = None) -> str:
-    """The main text of one page; ``template`` is the path of its site's slot for it, if that is known."""
-    found = [(path, text) for path, aside, text in _texts(page or "") if not aside]
-    inside = [t for p, t in found if template is not None and (p == template or p.startswith(template + "/"))]
-    if not "".join(inside).strip():  # the page does not follow its site's template
-        sizes: dict[str, float] = defaultdict(float)
-        for path, text in found:
-            sizes[path] += len(text.strip())
-        main = _main_path(sizes)
-        inside = [t for p, t in found if p == main or p.startswith(main + "/") or not main]
-    return " ".join("".join(inside).split())
+def _key(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def extract(page: str | None, repeated: Collection[int] = (), fixed: Collection[int] = ()) -> str:
+    """The main text of one page.
+
+    ``repeated`` has the keys of the texts that its site's template wrote, and
+    ``fixed`` those of the frames that hold nothing else on any page.
+    """
+    blocks = [(frame, text, _key(frame.path, text) in repeated) for frame, text in _blocks(page or "") if not frame.aside]
+
+    def own(some: list[tuple[_Frame, str, bool]]) -> int:
+        return sum(len(text) for _, text, again in some if not again)
+    named = [b for b in blocks if b[0].article]
+    if named and own(named) >= SHARE * own(blocks):
+        blocks = named
+    else:
+        blocks = [b for b in blocks if _key(b[0].path) not in fixed] or blocks
+    return " ".join(text for _, text, _ in blocks)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -111,49 +114,39 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Returns page_id, url, text and n_chars (its length in characters).
     Character references are decoded and white space becomes single spaces.
     Null and empty pages have an empty text.  Pages of a host share a template;
-    pages without a url, and those that do not follow their host's template,
-    are read on their own.  Repeated rows are pages of their own; other columns
-    are ignored.
+    pages without a url, and those of hosts with fewer than three different
+    pages, are read on their own.  Repeated rows are pages of their own; other
+    columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
 
-    def elements(batch: pa.RecordBatch) -> dict:
-        out: dict = {"host": [], "path": [], "size": [], "occurs": []}
+    def texts(batch: pa.RecordBatch) -> dict:
+        out: dict = {"host": [], "frame": [], "text": [], "page": []}
         for name, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            sizes: dict[str, int] = defaultdict(int)
-            times: dict[str, int] = defaultdict(int)
-            for path, aside, text in _texts(page or ""):
-                if not aside and path:
-                    sizes[path] += len(text.strip())
-                    times[path] += not text
-            key = zlib.crc32((page or "").encode())
-            out["host"] += [name] * len(sizes)
-            out["path"] += sizes
-            out["size"] += sizes.values()
-            out["occurs"] += [key * times[path] for path in sizes]
+            # The row without a frame counts the page itself.
+            found = {(None, None), *((_key(f.path), _key(f.path, t)) for f, t in _blocks(page or "") if not f.aside)}
+            out["host"] += [name] * len(found)
+            out["frame"] += [f for f, _ in found]
+            out["text"] += [t for _, t in found]
+            out["page"] += [_key(page or "")] * len(found)
         return out
-    # An element's vector of occurrences over the host's pages is kept as a sum that only equal vectors share:
-    # one row per host and element, however many pages the host has.
-    vectors = (map_batches(rows.where("host != ''").select("host", "html"),
-                           "host string, path string, size bigint, occurs bigint", lambda: elements)
-               .groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.sum("occurs").alias("vector"), F.sum("size").alias("size")))
-    vectors = materialize(vectors, "page_elements")
-    most = vectors.groupBy("host").agg(F.max("pages").alias("most")).where("most > 1")
-    # Elements outside the template (on fewer than half of the pages) drop out here, so what is collected for a host
-    # is at most twice what an average page has.
-    classes = (vectors.join(most, "host").where(F.col("pages") >= SHARE * F.col("most"))
-               .groupBy("host", "pages", "vector").agg(F.collect_list(F.struct("path", "size")).alias("elements")))
-    templates = classes.groupBy("host").agg(F.flatten(F.collect_list("elements")).alias("elements"))
-
-    def slots(batch: pa.RecordBatch) -> dict:
-        return {"host": batch["host"], "slot": [_main_path({e["path"]: e["size"] for e in found}) for found in batch["elements"].to_pylist()]}
-
-    slot = materialize(map_batches(templates, "host string, slot string", lambda: slots), "page_templates")
+    # Exact copies of a page count once, so that they do not pass for a template.
+    counts = materialize(map_batches(rows.where("host != ''").select("host", "html"), "host string, frame bigint, text bigint, page bigint", lambda: texts)
+                         .distinct().groupBy("host", "frame", "text").agg(F.count(F.lit(1)).alias("pages")), "page_texts")
+    most = counts.where("frame is null").select("host", F.col("pages").alias("most")).where(F.col("most") >= PAGES)
+    # Only texts on at least half of the pages are collected, so a host has at most twice as many as an average page.
+    frames = (counts.where("frame is not null").join(most, "host")
+              .withColumn("again", (F.col("pages") >= PAGES) & (F.col("pages") >= SHARE * F.col("most")))
+              .groupBy("host", "frame").agg(F.min("again").alias("fixed"), F.collect_list(F.when(F.col("again"), F.col("text"))).alias("texts"))
+              .where(F.size("texts") > 0))
+    templates = materialize(frames.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("repeated"),
+                                                       F.collect_list(F.when(F.col("fixed"), F.col("frame"))).alias("fixed")), "page_templates")
 
     def read(batch: pa.RecordBatch) -> dict:
-        text = [extract(page, t) for page, t in zip(batch["html"].to_pylist(), batch["slot"].to_pylist())]
+        text = [extract(page, frozenset(r or ()), frozenset(f or ()))
+                for page, r, f in zip(*(batch[c].to_pylist() for c in ("html", "repeated", "fixed")))]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": text, "n_chars": [len(t) for t in text]}
 
-    return map_batches(rows.join(slot, "host", "left").select("page_id", "url", "html", "slot"),
+    return map_batches(rows.join(templates, "host", "left").select("page_id", "url", "html", "repeated", "fixed"),
                        "page_id bigint, url string, text string, n_chars bigint", lambda: read)

@@ -143,6 +143,20 @@ def test_main_text_of_pages(spark):
     assert got == {**{i: f"Title {i} First bold & more line Second {i}" for i in range(5)}, 9: "", 10: "Alone", 11: ""}
 
 
+def texts_of(spark, pages):
+    rows = [(i, "https://a.example/x", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in html.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_all_parts_of_an_article_are_kept(spark):
+    rng = random.Random(8)
+    parts = [(prose(rng, 30), prose(rng, 20), prose(rng, 8)) for _ in range(6)]
+    split = "<body><div class='top'>Our site, since 1990</div><div class='a'><p>{0}</div><div class='b'><p>{1}</div>"
+    assert texts_of(spark, [split.format(*p) for p in parts]) == [f"{a} {b}" for a, b, _ in parts]
+    numbered = "<body><article id='post-{3}' class='post-{3}'><p>{0}</article><article class='more'>{1}</article><div class='author'>{2}</div>"
+    assert texts_of(spark, [numbered.format(*p, i) for i, p in enumerate(parts)]) == [f"{a} {b}" for a, b, _ in parts]
+
+
 # ---- benchmark leaks
 
 def test_every_item_within_the_edit_budget_is_found(spark, documents):
