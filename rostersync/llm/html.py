@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
@@ -37,17 +38,19 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 # Elements that may hold the article or its surroundings; the rest is markup of text inside them.
 _FRAMES = {"html", "head", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "dialog",
            "menu", "button", "select", "svg", "object", "figure"}
-_ASIDE = {"head", "nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "svg", "object"} | _RAW
+_ASIDE = {"head", "nav", "footer", "aside", "dialog", "menu", "button", "select", "svg", "object"} | _RAW
 _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                 "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                 "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+_COMMENTS = {"comment", "comments"}
 
 
 class _Frame(NamedTuple):
     name: str = ""
     path: str = ""  # names and classes from the outermost frame on, without what differs from page to page
-    aside: bool = False
+    aside: bool = False  # in an element that never holds the article
     article: bool = False  # in an article or main element
+    doubtful: tuple[tuple[str, frozenset[str]], ...] = ()  # frames around that may be asides: path and the words that say so
 
 
 def _opened(name: str, attributes: str, around: _Frame) -> _Frame:
@@ -55,8 +58,10 @@ def _opened(name: str, attributes: str, around: _Frame) -> _Frame:
     marks = [(kind.lower(), "".join(values)) for kind, *values in _MARKS.findall(attributes)] if attributes else []
     words = {w.lower() for _, value in marks for w in _WORDS.findall(value)}
     shared = sorted(w for kind, value in marks if kind != "id" for w in value.split() if not re.search(r"\d", w))
-    aside = name in _ASIDE or bool(words & _ASIDE_WORDS) or name == "header" and not around.article
-    return _Frame(name, f"{around.path}/{'.'.join([name, *shared])}", around.aside or aside, around.article or name in ("article", "main"))
+    path, hints = f"{around.path}/{'.'.join([name, *shared])}", frozenset(words & _ASIDE_WORDS)
+    doubtful = name not in ("html", "body", "main", "article") and (hints or name == "form" or name == "header" and not around.article)
+    return _Frame(name, path, around.aside or name in _ASIDE, around.article or name in ("article", "main"),
+                  (*around.doubtful, (path, hints)) if doubtful else around.doubtful)
 
 
 def _blocks(page: str) -> Iterator[tuple[_Frame, str]]:
@@ -90,6 +95,30 @@ def _key(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+_Block = tuple[_Frame, str, bool]  # with its text, and whether the site's template wrote that
+
+
+def _own(blocks: list[_Block]) -> int:
+    """Characters that the page does not share with its site."""
+    return sum(len(text) for _, text, again in blocks if not again)
+
+
+def _without_asides(blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside frames that are asides by a word in their class or id, or as forms and headers.
+
+    A frame that holds most of the page's own text is none: sites write
+    has-sidebar or share-enabled around an article too.  Comments may be longer
+    than the article element that they follow, and are an aside even so.
+    """
+    inside: dict[tuple[str, frozenset[str]], int] = defaultdict(int)
+    for frame, text, again in blocks:
+        for mark in frame.doubtful:
+            inside[mark] += 0 if again else len(text)
+    content = {m for m, size in inside.items() if size and size >= SHARE * _own(blocks) and not (
+        m[1] and m[1] <= _COMMENTS and any(f.article and m not in f.doubtful for f, _, again in blocks if not again))}
+    return [b for b in blocks if content.issuperset(b[0].doubtful)]
+
+
 def extract(page: str | None, repeated: Collection[int] = (), fixed: Collection[int] = ()) -> str:
     """The main text of one page.
 
@@ -97,11 +126,9 @@ def extract(page: str | None, repeated: Collection[int] = (), fixed: Collection[
     ``fixed`` those of the frames that hold nothing else on any page.
     """
     blocks = [(frame, text, _key(frame.path, text) in repeated) for frame, text in _blocks(page or "") if not frame.aside]
-
-    def own(some: list[tuple[_Frame, str, bool]]) -> int:
-        return sum(len(text) for _, text, again in some if not again)
+    blocks = _without_asides(blocks)
     named = [b for b in blocks if b[0].article]
-    if named and own(named) >= SHARE * own(blocks):
+    if named and _own(named) >= SHARE * _own(blocks):
         blocks = named
     else:
         blocks = [b for b in blocks if _key(b[0].path) not in fixed] or blocks

@@ -157,6 +157,18 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert texts_of(spark, [numbered.format(*p, i) for i, p in enumerate(parts)]) == [f"{a} {b}" for a, b, _ in parts]
 
 
+def test_a_word_in_a_class_does_not_hide_the_article():
+    side = "<div class='sidebar'>Other stories</div>"
+    story = "<p>A long story about a river and its boats, told in full.</p>"
+    told = "A long story about a river and its boats, told in full."
+    for page in (f"<body class='has-sidebar'>{story}{side}", f"<body><div class='content share-enabled'>{story}{side}</div>",
+                 f"<body><main id='no-banner'>{story}</main>{side}", f"<body><form id='page'>{story}{side}</form>",
+                 f"<body><article class='social'>{story}</article><div id='comments'><article>{'Well said. ' * 20}</article></div>"):
+        assert html.extract(page) == told
+    halves = "<body>" + f"<div class='share-enabled'>{story}</div>" * 3
+    assert html.extract(halves) == " ".join([told] * 3)
+
+
 # ---- benchmark leaks
 
 def test_every_item_within_the_edit_budget_is_found(spark, documents):
