@@ -4,7 +4,7 @@ A page is read as blocks of text inside frames (article, div and the like).  A
 block that recurs on at least half of a host's pages was written by the site's
 template, not by an author.  Frames whose text varies between pages are the
 slots that the template leaves for content; what a page has there is extracted,
-without menus, notices and the like.
+without menus, notices and the like, and without the template's own texts.
 """
 
 from __future__ import annotations
@@ -107,15 +107,18 @@ def _without_asides(blocks: list[_Block]) -> list[_Block]:
     """The blocks outside frames that are asides by a word in their class or id, or as forms and headers.
 
     A frame that holds most of the page's own text is none: sites write
-    has-sidebar or share-enabled around an article too.  Comments may be longer
-    than the article element that they follow, and are an aside even so.
+    has-sidebar or share-enabled around an article too.  On pages with article
+    or main elements their text decides, as an advertisement may be longer than
+    a short article.  Comments, often article elements themselves, are an aside
+    even if they are longer than the article before them.
     """
+    told = [b for b in blocks if b[0].article and not b[2]] or blocks
     inside: dict[tuple[str, frozenset[str]], int] = defaultdict(int)
-    for frame, text, again in blocks:
+    for frame, text, again in told:
         for mark in frame.doubtful:
             inside[mark] += 0 if again else len(text)
-    content = {m for m, size in inside.items() if size and size >= SHARE * _own(blocks) and not (
-        m[1] and m[1] <= _COMMENTS and any(f.article and m not in f.doubtful for f, _, again in blocks if not again))}
+    content = {m for m, size in inside.items() if size and size >= SHARE * _own(told) and not (
+        m[1] and m[1] <= _COMMENTS and any(f.article and m not in f.doubtful for f, _, _ in told))}
     return [b for b in blocks if content.issuperset(b[0].doubtful)]
 
 
@@ -123,7 +126,9 @@ def extract(page: str | None, repeated: Collection[int] = (), fixed: Collection[
     """The main text of one page.
 
     ``repeated`` has the keys of the texts that its site's template wrote, and
-    ``fixed`` those of the frames that hold nothing else on any page.
+    ``fixed`` those of the frames that hold nothing else on any page.  A page
+    that shares most of its article with others has a copy of it, not a
+    template's text, and keeps it whole.
     """
     blocks = [(frame, text, _key(frame.path, text) in repeated) for frame, text in _blocks(page or "") if not frame.aside]
     blocks = _without_asides(blocks)
@@ -132,7 +137,8 @@ def extract(page: str | None, repeated: Collection[int] = (), fixed: Collection[
         blocks = named
     else:
         blocks = [b for b in blocks if _key(b[0].path) not in fixed] or blocks
-    return " ".join(text for _, text, _ in blocks)
+    copied = 2 * _own(blocks) <= sum(len(text) for _, text, _ in blocks)
+    return " ".join(text for _, text, again in blocks if copied or not again)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -165,10 +165,20 @@ def test_a_word_in_a_class_does_not_hide_the_article():
                  f"<body><main id='no-banner'>{story}</main>{side}", f"<body><form id='page'>{story}{side}</form>",
                  f"<body><article class='social'>{story}</article><div id='comments'><article>{'Well said. ' * 20}</article></div>"):
         assert html.extract(page) == told
+    assert html.extract(f"<body><div class='ad'>{story * 3}</div><article>Short.</article>") == "Short."
     halves = "<body>" + f"<div class='share-enabled'>{story}</div>" * 3
     assert html.extract(halves) == " ".join([told] * 3)
 
 
+def test_texts_of_the_template_go_and_copied_articles_stay(spark):
+    rng = random.Random(9)
+    stories = [prose(rng, 40) for _ in range(5)]
+    page = "<body><article><p>{}</p><p class='x'>Get our weekly letter.</p><ul><li>Print<li>Send to a friend</ul><p>{}</article>"
+    assert texts_of(spark, [page.format(s, s[::-1]) for s in stories]) == [f"{s} {s[::-1]}" for s in stories]
+    copies = [f"<body><article><h1>Part {i}</h1><p>{stories[0]}</p><p>{stories[1]}</article>" for i in range(4)]
+    assert texts_of(spark, copies) == [f"Part {i} {stories[0]} {stories[1]}" for i in range(4)]
+
+
 # ---- benchmark leaks
 
 def test_every_item_within_the_edit_budget_is_found(spark, documents):
