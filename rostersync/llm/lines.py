@@ -1,60 +1,93 @@
 """Removing passages that repeat across documents, line by line.
 
-Every three consecutive lines form a window, known by its hash.  Windows that
-occur more than once anywhere are found by one grouping; all but the first
-occurrence are then removed, and overlapping ones merge, so a long repeated
-passage goes as a whole.  Only built-in column functions are used.
+Long lines are cut at sentence ends first.  Every three consecutive lines or
+sentences form a window, known by its hash, and so do one or two that are long
+together.  Windows that occur more than once anywhere are found by one
+grouping; all but the first occurrence are then removed, and overlapping ones
+merge, so a long repeated passage goes as a whole.  Only built-in column
+functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+LONG = 200  # characters: longer lines are cut into sentences; fewer than three parts with so many form a window too
+_SENTENCE_END = r"(?<=[.!?…])(?=\s)|(?<=[。！？])"
+
+
+def _parts(text: str) -> Column:
+    """The lines of a text, long ones in sentences: each part with the number of its line and its place there."""
+    return F.flatten(F.transform(F.split(text, "\n", -1), lambda line, number: F.transform(
+        F.when(F.length(line) > LONG, F.split(line, _SENTENCE_END, -1)).otherwise(F.array(line)),
+        lambda part, place: F.struct(part.alias("part"), number.alias("line"), place.alias("place")))))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) without later occurrences of three-line windows.
-
-    Adds removed_lines, the number of lines that went (a column of that name is
-    replaced).  The first occurrence is the one with the smallest doc_id, then
-    text hash, then position.  Lines are compared without surrounding blanks;
-    blank lines are neither compared nor removed.  A window that overlaps its
-    own first occurrence loses only the lines beyond it.  Texts of fewer than
-    three lines, null texts and empty ones stay as they are.  Rows with the
-    same doc_id and text count as one document and are treated alike.  A
-    document all of whose lines occur earlier stays, with an empty text.
+    """``docs`` (doc_id, text and any other columns) without later occurrences of repeated passages.
+
+    A passage is a run of three lines or more, or of fewer that have 200
+    characters together; in lines of over 200 characters, sentences count as
+    lines.  A text of fewer than three lines is also a passage as a whole.
+    Adds removed_lines, the number of lines that went or lost sentences (a
+    column of that name is replaced).  The first occurrence is the one with the
+    smallest doc_id, then text hash, then position.  Lines are compared without
+    surrounding blanks; blank lines are neither compared nor removed.  A window
+    that overlaps its own first occurrence loses only the lines beyond it.
+    Null texts and empty ones stay as they are.  Rows with the same doc_id and
+    text count as one document and are treated alike.  A document all of whose
+    lines occur earlier stays, with an empty text.
     """
     docs = docs.drop("removed_lines")
-    lines = F.transform(F.split("text", "\n", -1), lambda line, at: F.struct(F.trim(line).alias("line"), at.alias("at")))
-    # The lines' hashes and numbers as arrays, side by side with themselves shifted by one and two.
-    hashed = (docs.select("doc_id", F.xxhash64("text").alias("_text"), F.filter(lines, lambda x: x["line"] != "").alias("_lines"))
-              .where(F.size("_lines") >= WINDOW)
+    parts = F.transform(_parts("text"), lambda x, at: F.struct(F.trim(x["part"]).alias("line"), at.alias("at")))
+    # The lines' hashes, lengths and numbers as arrays, side by side with themselves shifted by one and two.
+    hashed = (docs.select("doc_id", F.xxhash64("text").alias("_text"), F.filter(parts, lambda x: x["line"] != "").alias("_lines"))
+              .where(F.size("_lines") > 0)
               .select("doc_id", "_text", F.transform("_lines", lambda x: F.struct(
-                  F.xxhash64(x["line"]).alias("h"), F.crc32(x["line"].cast("binary")).alias("c"), x["at"].alias("at"))).alias("_lines"))
-              .withColumn("_n", F.size("_lines") - (WINDOW - 1)))
+                  F.xxhash64(x["line"]).alias("h"), F.crc32(x["line"].cast("binary")).alias("c"), F.length(x["line"]).alias("n"),
+                  x["at"].alias("at"))).alias("_lines"))
+              .withColumn("_n", F.size("_lines")))
     shifted = F.arrays_zip(*[F.slice("_lines", k + 1, F.col("_n")).alias(str(k)) for k in range(WINDOW)])
-    windows = (hashed.select("doc_id", "_text", F.posexplode(shifted).alias("nth", "w"))
-               .select("doc_id", "_text", "nth",
-                       F.xxhash64(*[F.col("w")[str(k)]["h"] for k in range(WINDOW)]).alias("_hash"),
-                       F.hash(*[F.col("w")[str(k)]["c"] for k in range(WINDOW)]).alias("_check"),
-                       F.array(*[F.col("w")[str(k)]["at"] for k in range(WINDOW)]).alias("_at")))
+
+    def of(field: str, k: int) -> Column:
+        return F.col("w")[str(k)][field]
+
+    def window(size: int) -> Column:
+        """The window of so many lines from here on, or null if there is none."""
+        whole = F.col("_n") == size
+        fits = of("h", size - 1).isNotNull()
+        if size < WINDOW:
+            fits &= whole | (sum((of("n", k) for k in range(1, size)), of("n", 0)) >= LONG)
+        return F.when(fits, F.struct(
+            F.xxhash64(F.lit(size), *[of("h", k) for k in range(size)]).alias("_hash"),
+            F.hash(F.lit(size), *[of("c", k) for k in range(size)]).alias("_check"),
+            F.array(*[of("at", k) for k in range(size)]).alias("_at")))
+    windows = (hashed.select("doc_id", "_text", "_n", F.posexplode(shifted).alias("nth", "w"))
+               .select("doc_id", "_text", "nth", F.explode(F.array_compact(F.array(*[window(k + 1) for k in range(WINDOW)]))).alias("w"))
+               .select("doc_id", "_text", "nth", "w.*"))
     place = F.struct(F.col("doc_id").alias("d"), F.col("_text").alias("t"), F.col("nth").alias("n"))
     repeated = windows.groupBy("_hash", "_check").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_count")).where("_count > 1")
     same_document = F.col("_first.d").eqNullSafe(F.col("doc_id")) & (F.col("_first.t") == F.col("_text"))
-    beyond = F.when(same_document, F.greatest(F.lit(0), F.col("_first.n") + WINDOW - F.col("nth"))).otherwise(0)
+    beyond = F.when(same_document, F.greatest(F.lit(0), F.col("_first.n") + F.size("_at") - F.col("nth"))).otherwise(0)
     gone = (windows.join(repeated, ["_hash", "_check"])
             .where(~(same_document & (F.col("_first.n") == F.col("nth"))))
             .select("doc_id", "_text", F.explode(F.slice("_at", beyond + 1, WINDOW)).alias("_line"))
             .groupBy("doc_id", "_text").agg(F.collect_set("_line").alias("_gone"))
             .withColumnRenamed("doc_id", "_id").withColumnRenamed("_text", "_key"))
-    parts = F.split("text", "\n", -1)
     # The line numbers are hashed, one short row per document, so that the whole texts pass by without being sorted.
     joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    kept = (joined.withColumn("_parts", F.when(F.col("_gone").isNotNull(), parts))
+    kept = (joined.withColumn("_parts", F.when(F.col("_gone").isNotNull(), _parts("text")))
             .withColumn("_stay", F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_gone")))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform("_stay", lambda at: F.col("_parts")[at]), "\n"))
+
+    def written(at: Column, nth: Column) -> Column:
+        """A part that stays, after a line break if it is the first one left of its line."""
+        part, before = F.col("_parts")[at], F.col("_parts")[F.col("_stay")[F.greatest(nth - 1, F.lit(0))]]
+        begins = (nth == 0) | (part["line"] != before["line"])
+        return F.concat(F.when(begins & (nth > 0), "\n").otherwise(""),
+                        F.when(begins & (part["place"] > 0), F.ltrim(part["part"])).otherwise(part["part"]))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_stay", written), ""))
+    lost = F.size(F.array_distinct(F.transform("_gone", lambda at: F.col("_parts")[at]["line"])))
     return kept.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                       F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("removed_lines"))
+                       F.when(F.col("_gone").isNull(), 0).otherwise(lost).alias("removed_lines"))

@@ -69,6 +69,16 @@ def test_later_passages_go_and_first_ones_stay(documents):
     assert lines.remove_repeated_lines(documents([])).count() == 0
 
 
+def test_passages_on_one_or_two_lines_go(documents):
+    rng = random.Random(10)
+    first, second, third, long = (prose(rng, n) + "." for n in (12, 14, 13, 60))
+    passage = f"{first} {second} {third}"
+    rows = [(1, f"One start. {passage} One end."), (2, f"Two\nA start. {passage} An end.\nlines"), (3, f"{passage} Left."), (4, f"x\n{long}\ny"),
+            (5, f"z\n{long}\nw"), (6, "a short text"), (7, "a short text"), (8, "two\nlines"), (9, "two\nlines\n")]
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_repeated_lines(documents(rows)).collect()}
+    assert got == {**{i: (t, 0) for i, t in rows}, 2: ("Two\nA start. An end.\nlines", 1), 3: ("Left.", 1), 5: ("z\nw", 1), 7: ("", 1), 9: ("", 2)}
+
+
 # ---- near duplicates
 
 def test_vectors_link_as_brute_force_says(spark):
