@@ -30,9 +30,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word runs, the one with the smallest doc_id."""
-    dropped = sketches.link_texts(docs, shingle=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group that shares 80 % of its five-word runs, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = sketches.link_texts(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    first = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

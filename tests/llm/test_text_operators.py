@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rostersync.llm import (chat, decontamination, html, lines, pieces, quality, sharding, sketches, toxicity, vectors)
 from rostersync.llm.components import connected_components
 
@@ -116,6 +117,13 @@ def test_texts_link_as_brute_force_says(documents):
 
 # ---- classifiers
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
+    a, b, c = (prose(random.Random(i), 40) for i in (11, 12, 13))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, a), (2, c), (3, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c), (3, None)], key=str)
+
+
 def test_toxicity_finds_misspelt_words(documents):
     rng = random.Random(2)
     # Made-up insults, some of them misspelt in the texts to judge only.
