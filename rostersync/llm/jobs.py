@@ -68,10 +68,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """Two sampled segmentations of every document.
+    """Two sampled segmentations of every document, each with the text that it decodes to.
 
     ``model`` is a SentencePiece model file, by default piece_bpe_32k.model in
     the folder that the environment variable TOKENIZER_DIR names.
     """
     vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.sample_segmentations(_table(spark, root, "documents"), vocabulary)
+    return pieces.decode_segmentations(pieces.sample_segmentations(_table(spark, root, "documents"), vocabulary), vocabulary)

@@ -346,8 +346,11 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, count: int = 2
 
 
 def decode_segmentations(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``rows`` (doc_id, sample, ids) with the text that the ids stand for; null ids have a null text."""
+    """``rows`` with text, what their ids stand for; null ids have a null text.  All columns stay; one named text is replaced."""
+    rows = rows.drop("text")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
     def decoded(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "sample": batch["sample"],
+        return {**{c: batch[c] for c in batch.schema.names},
                 "text": [None if ids is None else vocabulary.decode(ids) for ids in batch["ids"].to_pylist()]}
-    return map_batches(rows.select("doc_id", "sample", "ids"), "doc_id bigint, sample int, text string", lambda: decoded)
+    return map_batches(rows, f"{kinds}, text string", lambda: decoded, TEXT_AT_ONCE)

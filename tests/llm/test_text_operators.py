@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from rostersync.llm import (chat, decontamination, html, lines, pieces, quality, sharding, sketches, toxicity, vectors)
+from rostersync.llm import (chat, decontamination, html, jobs, lines, pieces, quality, sharding, sketches, toxicity, vectors)
 from rostersync.llm.components import connected_components
 
 WORDS = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "islet", "jetty", "knoll", "larch", "marsh"]
@@ -225,6 +225,13 @@ def test_segmentations_differ_and_decode_to_the_text(documents, vocabulary):
     assert len(found) == len(set(found)) == 3 + 1 + 1 + 3 + 3
 
 
+def test_sampled_pieces_come_with_their_text(spark, documents, tmp_path):
+    rows = [(1, "Hello  world\n\tagain"), (2, ""), (3, "x y")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.sampled_pieces(spark, str(tmp_path)).collect()
+    assert len(found) == 5 and all(r["text"] == dict(rows)[r["doc_id"]] and (r["ids"] or not r["text"]) for r in found)
+
+
 def test_samples_follow_the_lattice(vocabulary):
     n = 4000
     drawn = pieces.segmentations(["grove"] * n, list(range(n)), pieces._Pieces(vocabulary), 2)
