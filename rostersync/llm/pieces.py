@@ -21,8 +21,9 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -228,20 +229,26 @@ class _Set:
         return (np.concatenate([[1.0], np.cumprod(chance[:-1])]) * other)[self.start:]
 
 
+def _numbers(key: int) -> Iterator[float]:
+    """Endless random numbers over 0 and under 1 that depend on the key alone."""
+    for begin in count(1, 128):
+        yield from _uniform(np.uint64(key) ^ (np.arange(begin, begin + 128, dtype=np.uint64) << np.uint64(20)))
+
+
 def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], words: np.ndarray, key: int) -> list[tuple[np.ndarray, float, float]]:
     """Different segmentations of one text, as many as ``draws``: edges from the last, log probability, log inclusion chance.
 
     ``draws`` are independent segmentations of all its words; a set's best
     member takes from them what comes after the choice that leads into the set.
     """
-    numbers = iter(_uniform(np.uint64(key) ^ (np.arange(1, 1 + 70 * len(draws), dtype=np.uint64) << np.uint64(20))))
+    numbers = _numbers(key)
     top = -np.log(-np.log(next(numbers)))
     path, begins = draws[0]
     found, heap, fresh = [path], [], iter(draws[1:])
 
     def put(rest: _Set, below: float) -> None:
         if (total := rest.total(lattice)) > 1e-300:
-            heapq.heappush(heap, (np.log(np.exp(-below) - np.log(next(numbers, 0.5)) / total), len(heap), id(rest), rest))
+            heapq.heappush(heap, (np.log(np.exp(-below) - np.log(next(numbers)) / total), len(heap), id(rest), rest))
     put(_Set(path, begins, 0, {}), top)
     while heap and len(found) < len(draws):
         score, _, _, rest = heapq.heappop(heap)
@@ -258,7 +265,7 @@ def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], words
         word = int(np.searchsorted(rest.words, at, side="right")) - 1
         own, node = [edge], int(lattice.source[edge])
         while node > lattice.first[words[word]]:
-            own.append(int(lattice.step(np.array([node]), np.array([next(numbers, 0.5)]))[0]))
+            own.append(int(lattice.step(np.array([node]), np.array([next(numbers)]))[0]))
             node = int(lattice.source[own[-1]])
         path = np.concatenate([rest.path[:at], own, new[new_begins[word + 1]:]]).astype(np.int64)
         begins = np.concatenate([rest.words[:word + 1], new_begins[word + 1:] - new_begins[word + 1] + at + len(own)])

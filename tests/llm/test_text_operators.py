@@ -232,6 +232,13 @@ def test_sampled_pieces_come_with_their_text(spark, documents, tmp_path):
     assert len(found) == 5 and all(r["text"] == dict(rows)[r["doc_id"]] and (r["ids"] or not r["text"]) for r in found)
 
 
+def test_long_words_are_drawn_to_their_end(vocabulary):
+    word = "".join(random.Random(14).choices("abcdefghij", k=2000))
+    for found in pieces.segmentations([word] * 5, list(range(5)), pieces._Pieces(vocabulary), 3):
+        assert len({tuple(ids) for ids, _, _ in found}) == 3
+        assert all(vocabulary.decode(ids.tolist()) == word for ids, _, _ in found)
+
+
 def test_samples_follow_the_lattice(vocabulary):
     n = 4000
     drawn = pieces.segmentations(["grove"] * n, list(range(n)), pieces._Pieces(vocabulary), 2)
