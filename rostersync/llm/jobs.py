@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, html, lines, pieces, quality, sharding, sketches, toxicity, vectors
+from . import decontamination, html, lines, pieces, quality, sharding, sketches, toxicity, vectors, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,6 +22,11 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.link_vectors(_table(spark, root, "embeddings"))
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four strongest components of their covariance, each scaled to unit variance."""
+    return whitening.whiten(whitening.whole_numbers(_table(spark, root, "embeddings")))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group and keep flag of every document: 85 % of three-word runs shared."""
     return sketches.link_texts(_table(spark, root, "documents"), shingle=3, percent=85)
