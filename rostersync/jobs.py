@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import departments, eligibility, enrolment, families, history, presence
+from .plans import departments, documents, eligibility, enrolment, families, history, presence
 from .sources.tables import Tables
 
 
@@ -192,8 +192,8 @@ def member_plan_entries(spark: SparkSession, root: str) -> DataFrame:
     return families.member_plan_entries(_tables(spark, root))
 
 def preview_entry_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Add-on start day and first payment month that preview documents carry."""
-    return families.preview_entry_dates(_tables(spark, root))
+    """Registration day and first payment month that preview documents carry."""
+    return documents.preview_entry_dates(_tables(spark, root))
 
 def contact_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Primary phones (priority 1) and primary e-mails (priority 2) of each person."""

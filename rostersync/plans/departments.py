@@ -339,12 +339,14 @@ def _local_remote_pairs(t: Tables) -> DataFrame:
     """Each mapping row with a digit, paired with the partner's lookup answer for its digits."""
     m = t.department_map.filter(has_digit("tax_id")).withColumn("k", digits("tax_id"))
     v = bodies.parse("body")
+    # A missing body or one that is no object is an answer without fields; only JSON null counts as a failure.
+    found = bodies.shape("body", v) == "object"
     answers = responses(
         t, DEPARTMENT_LOOKUP,
-        answered=is_2xx("http_status") & (bodies.shape("body", v) == "object"),
-        remote_id=bodies.first_text(v, CHECK_ID_FIELDS),
-        remote_id_is_number=bodies.first_is_number(v, CHECK_ID_FIELDS),
-        remote_tax=digits(bodies.first_text(v, TAX_ID_FIELDS))).withColumnRenamed("key", "k")
+        answered=is_2xx("http_status") & ~F.coalesce(F.is_variant_null(v), F.lit(False)),
+        remote_id=F.when(found, bodies.first_text(v, CHECK_ID_FIELDS)),
+        remote_id_is_number=F.when(found, bodies.first_is_number(v, CHECK_ID_FIELDS)),
+        remote_tax=digits(F.when(found, bodies.first_text(v, TAX_ID_FIELDS)))).withColumnRenamed("key", "k")
     df = m.join(answers, "k", "left").withColumn("answered", F.coalesce("answered", F.lit(False)))
     # A remote id counts as missing when absent, empty text or the number zero.
     id_missing = (F.col("remote_id").isNull() | (F.col("remote_id") == "")
@@ -387,12 +389,13 @@ def reconciliation_summary(t: Tables) -> DataFrame:
 def repair_departments(t: Tables) -> DataFrame:
     """Repair action of each mapping row: ATUALIZADO, INALTERADO, IGNORADO or ERRO."""
     df = _local_remote_pairs(t)
-    # An id that is not a whole number can't be stored, and must not wipe the one that is.
-    ignored = F.col("remote_id_missing") | bodies.as_long(F.col("remote_id")).isNull() | (F.col("remote_tax") == "") | (F.col("remote_tax") != F.col("k"))
+    ignored = F.col("remote_id_missing") | (F.col("remote_tax") == "") | (F.col("remote_tax") != F.col("k"))
     same = (F.col("department_id").isNotNull() & (F.col("department_id") != 0)
             & (F.col("department_id").cast("string") == F.col("remote_id")))
     action = (F.when(~F.col("answered"), "ERRO").when(ignored, "IGNORADO")
-              .when(same, "INALTERADO").otherwise("ATUALIZADO"))
+              .when(same, "INALTERADO")
+              # An id that is not a whole number can't be stored, and must not wipe the one that is.
+              .when(bodies.as_long(F.col("remote_id")).isNull(), "ERRO").otherwise("ATUALIZADO"))
     return df.select(
         "tax_id", action.alias("action"), F.col("department_id").alias("id_before"),
         F.when(action == "ATUALIZADO", bodies.as_long(F.col("remote_id"))).alias("id_after"))

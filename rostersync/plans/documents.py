@@ -19,7 +19,8 @@ from ..functions.cleaning import (blank_null, cut_or_empty, day_text, month_text
                                   house_number_digits_text, house_number_text)
 from ..operators.materialize import materialize
 from ..sources.tables import Tables
-from .families import best_contact, member_locations, plan_entry_columns, postal_answers
+from .eligibility import eligible_member_rows, family_id_of
+from .families import best_contact, family_groups, holders_of, member_locations, plan_entry_columns, postal_answers
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -78,6 +79,23 @@ def holder_addon_starts(holders: DataFrame, t: Tables, config: RunConfig) -> Dat
             .select("family_id", "holder_started_at", signed.alias("signed_at"), paid.alias("first_paid_at")))
 
 
+def preview_entry_dates(t: Tables, config: RunConfig = DEFAULT, member_ids: DataFrame | None = None) -> DataFrame:
+    """Registration day and first payment month that the preview documents carry for each member.
+
+    Preview rules: CNPJ-only mapping and no exclusion of found members.  A
+    member whose add-on has no start is registered on its holder's date and
+    has no first payment.  ``member_ids`` restricts to chosen members; by
+    default every member is a candidate.
+    """
+    config = config.with_(variant="preview")
+    rows = materialize(eligible_member_rows(t, config, member_ids).withColumn("family_id", family_id_of())
+                       .select("member_id", "family_id", "holder_id", "member_type", "department_id", "addon_started_at"), "preview_members")
+    starts = holder_addon_starts(holders_of(t, family_groups(rows), config), t, config).select("family_id", "signed_at")
+    return rows.join(starts, "family_id", "left").select(
+        "member_id", day_text(F.coalesce("addon_started_at", "signed_at")).alias("register_date"),
+        month_text("addon_started_at").alias("first_payment"))
+
+
 def _member_entry(config: RunConfig) -> Column:
     """A member's plan entry.
 

@@ -138,18 +138,6 @@ def member_plan_entries(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     return eligible_member_rows(t, config).select("member_id", *[c.alias(n) for n, c in cols.items()])
 
 
-def preview_entry_dates(t: Tables, config: RunConfig = DEFAULT,
-                        member_ids: DataFrame | None = None) -> DataFrame:
-    """Add-on start day and first payment month that preview documents carry.
-
-    Preview rules: CNPJ-only mapping and no exclusion of found members.
-    ``member_ids`` restricts to chosen members; by default every member is a candidate.
-    """
-    rows = eligible_member_rows(t, config.with_(variant="preview"), member_ids)
-    return rows.select("member_id", day_text("addon_started_at").alias("register_date"),
-                       month_text("addon_started_at").alias("first_payment"))
-
-
 # --------------------------------------------------------------------------- contacts
 
 def contact_candidates(t: Tables) -> DataFrame:

@@ -17,6 +17,17 @@ elig AS (
     JOIN addon a ON a.member_id = m.member_id
     JOIN contract c ON c.contract_id = m.contract_id
     JOIN cd ON cd.company_id = c.company_id
-    WHERE m.status = 'A')
-SELECT member_id, strftime(addon_started_at, '%Y-%m-%d') AS register_date, strftime(addon_started_at, '%Y%m') AS first_payment
-FROM elig
+    WHERE m.status = 'A'),
+fam AS (SELECT family_id, min(CASE WHEN member_type = 'T' THEN member_id END) AS sel FROM elig GROUP BY family_id),
+bf AS (SELECT m.member_id
+       FROM plan_member m JOIN contract c ON c.contract_id = m.contract_id JOIN cd ON cd.company_id = c.company_id
+       WHERE m.status = 'A' AND m.member_type = 'T'),
+holder_date AS (
+    SELECT fam.family_id,
+           CASE WHEN sel IS NOT NULL THEN (SELECT max(addon_started_at) FROM addon WHERE addon.member_id = sel)
+                WHEN bf.member_id IS NOT NULL
+                THEN coalesce((SELECT max(started_at) FROM member_addon x WHERE x.member_id = fam.family_id), TIMESTAMP '2026-01-05 08:00:00')
+           END AS d
+    FROM fam LEFT JOIN bf ON bf.member_id = fam.family_id)
+SELECT member_id, strftime(coalesce(addon_started_at, d), '%Y-%m-%d') AS register_date, strftime(addon_started_at, '%Y%m') AS first_payment
+FROM elig JOIN holder_date USING (family_id)

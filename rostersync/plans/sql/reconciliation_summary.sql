@@ -2,7 +2,7 @@ WITH m AS (SELECT tax_id, department_id, regexp_replace(coalesce(tax_id, ''), '[
 lk AS (SELECT DISTINCT key, http_status, body FROM partner_response WHERE kind = 'department_lookup'),
 x AS (SELECT m.*, lk.http_status, CASE WHEN json_valid(lk.body) THEN CAST(lk.body AS JSON) END AS j FROM m LEFT JOIN lk ON lk.key = m.k),
 y AS (SELECT *,
-             coalesce(http_status BETWEEN 200 AND 299, false) AND coalesce(json_type(j) = 'OBJECT', false) AS answered,
+             coalesce(http_status BETWEEN 200 AND 299, false) AND coalesce(json_type(j) <> 'NULL', true) AS answered,
              coalesce(json_extract_string(j, '$.depId'), json_extract_string(j, '$.depid'),
                       json_extract_string(j, '$.DepId')) AS remote_id,
              CASE WHEN json_extract_string(j, '$.depId') IS NOT NULL THEN json_type(j, '$.depId')
