@@ -64,6 +64,8 @@ class RunConfig:
     dental_products: tuple[int, ...] = DENTAL_PRODUCTS
     partner: PartnerConstants = field(default_factory=PartnerConstants)
     variant: str = "live"
+    # Whether the members of a live run carry a run_day each: every day then has families and documents of its own.
+    by_day: bool = False
     # Partner contract code per contract nature; natures not listed use partner.contract_code.
     contract_code_by_nature: tuple[tuple[str, int], ...] = ()
     name_width: int = 70       # names in documents

@@ -9,8 +9,12 @@ notebook calls; the DataFrame-level functions they wrap live in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from . import pipelines
+from .operators.materialize import new_folder
 from .plans import departments, documents, eligibility, enrolment, families, history, presence
 from .sources.tables import Tables
 
@@ -350,6 +354,24 @@ def holder_document_dates(spark: SparkSession, root: str) -> DataFrame:
     return history.holder_document_dates(_tables(spark, root))
 
 
+# ---------------------------------------------------------------------- runs
+
+def daily_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The day's employer sync, presence audit and family enrolment, each working on what the one before left.
+
+    The outputs go to a new folder below the checkpoint folder.
+    """
+    return pipelines.run_daily_cycle(spark, _tables(spark, root), new_folder(spark, "daily_cycle"))
+
+
+def morning_run(spark: SparkSession, root: str, first: _dt.date = _dt.date(2025, 1, 1), last: _dt.date = _dt.date(2025, 12, 31)) -> DataFrame:
+    """Every delivery attempt of the mornings from ``first`` to ``last``, each over the members recorded the day before.
+
+    The outputs go to a new folder below the checkpoint folder.
+    """
+    return pipelines.run_mornings(spark, _tables(spark, root), new_folder(spark, "morning_run"), first, last)
+
+
 # ---------------------------------------------------------------------- streaming
 
 def incremental_enrolment(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .config import DEFAULT, RunConfig
 from .functions.cleaning import digits, has_digit
 from .operators.materialize import materialize
-from .pipelines import (run_audit_key_list, run_audit_presence, run_id, run_preview, run_repair_departments, run_sync_departments,
+from .pipelines import (begin_run, run_audit_key_list, run_audit_presence, run_id, run_preview, run_repair_departments, run_sync_departments,
                         run_verify_departments, write_enrolment_outputs)
 from .plans import departments, enrolment, presence
 from .plans.documents import holder_locations, to_json_keep_nulls
@@ -53,6 +53,7 @@ def enrol_live(spark: SparkSession, t: Tables, transport: Transport, out_root: s
                config: RunConfig = DEFAULT, partitions: int = 8,
                member_ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """Resolve postal codes, deliver family documents, then dependents of known holders; log and archive."""
+    run, t = begin_run(spark, t, out_root, "enrolment", config)
     store = _store(out_root, config)
     f = enrolment.enrolment_frames(t, config, member_ids)
     postal = _postal_lookups(spark, f, transport, store, partitions)
@@ -76,7 +77,9 @@ def enrol_live(spark: SparkSession, t: Tables, transport: Transport, out_root: s
                "dependent_status": dep_status,
                "delivery_log": enrolment.delivery_log_frame(f, routes, dep_status, docs, dep_docs),
                "payloads": enrolment.payloads_frame(f, docs, dep_docs)}
-    write_enrolment_outputs(spark, outputs, out_root, config)
+    if not run.complete:
+        write_enrolment_outputs(spark, outputs, out_root, config, run.name)
+        run.finish()
     return outputs
 
 

@@ -38,6 +38,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the session's checkpoint folder that nothing else uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame, name: str = "intermediate", *partition_cols: str) -> DataFrame:
     """``df`` computed once into a table under the checkpoint folder, with a folder per value of ``partition_cols``."""
     spark = df.sparkSession

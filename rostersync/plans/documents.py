@@ -20,7 +20,7 @@ from ..functions.cleaning import (blank_null, cut_or_empty, day_text, month_text
 from ..operators.materialize import materialize
 from ..sources.tables import Tables
 from .eligibility import eligible_member_rows, family_id_of
-from .families import best_contact, family_groups, holders_of, member_locations, plan_entry_columns, postal_answers
+from .families import best_contact, family_groups, family_key, holders_of, member_locations, plan_entry_columns, postal_answers, run_time
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -51,10 +51,6 @@ def plan_entry_struct(config: RunConfig, dates_from: Column | None = None,
     return F.struct(*entry, *(extra or []))
 
 
-def _run(config: RunConfig) -> Column:
-    return F.lit(config.run_ts).cast("timestamp_ntz")
-
-
 def holder_addon_starts(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
     """The dates that preview and legacy documents take from each family's holder.
 
@@ -70,9 +66,9 @@ def holder_addon_starts(holders: DataFrame, t: Tables, config: RunConfig) -> Dat
     backfilled = F.col("source") == "backfilled"
     started = F.col("holder_started_at")
     if config.variant == "preview":
-        signed, paid = F.when(backfilled, F.coalesce(started, _run(config))).otherwise(started), started
+        signed, paid = F.when(backfilled, F.coalesce(started, run_time(config))).otherwise(started), started
     else:
-        signed = paid = F.when(backfilled, started).otherwise(_run(config))
+        signed = paid = F.when(backfilled, started).otherwise(run_time(config))
     return (holders.filter(F.col("holder_member_id").isNotNull()).select("family_id", "holder_member_id", "source")
             .join(starts, "holder_member_id", "left")
             .withColumn("holder_started_at", F.when(backfilled, F.col("_any")).otherwise(F.col("_live")))
@@ -107,15 +103,16 @@ def _member_entry(config: RunConfig) -> Column:
         return plan_entry_struct(config)
     own = F.col("addon_started_at")
     if config.variant == "legacy":
-        return plan_entry_struct(config, F.when(F.col("_first") == 0, own).otherwise(_run(config)))
+        return plan_entry_struct(config, F.when(F.col("_first") == 0, own).otherwise(run_time(config)))
     return (plan_entry_struct(config, F.coalesce(own, F.col("signed_at")))
             .withField("MMYYYY1Pagamento", month_text("addon_started_at")))
 
 
 def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
     """(family_id, dependente array) with a backfilled holder first, then members by id."""
+    key = family_key(holders)
     backfilled = (holders.filter(F.col("source") == "backfilled")
-                  .select("family_id", F.col("holder_member_id").alias("member_id")))
+                  .select(*key, F.col("holder_member_id").alias("member_id")))
     holder_rows = (t.plan_member.join(backfilled, "member_id")
                    .withColumn("addon_started_at", F.lit(None).cast("timestamp_ntz"))
                    .withColumn("_first", F.lit(0)))
@@ -124,16 +121,16 @@ def family_members(rows: DataFrame, holders: DataFrame, t: Tables, config: RunCo
         holder_rows = (holder_rows.drop("addon_started_at").join(starts, "family_id", "left")
                        .withColumnRenamed("holder_started_at", "addon_started_at"))
     members = rows.withColumn("_first", F.lit(1))
-    cols = ["family_id", "member_id", "_first", "member_type", "kinship", "sex", "name",
+    cols = [*key, "member_id", "_first", "member_type", "kinship", "sex", "name",
             "mother_name", "born_at", "cpf", "addon_started_at"]
     both = members.select(*cols).unionByName(holder_rows.select(*cols))
-    with_holder = both.join(holders.filter(F.col("holder_member_id").isNotNull()).select("family_id"),
-                            "family_id", "left_semi")
+    with_holder = both.join(holders.filter(F.col("holder_member_id").isNotNull()).select(*key),
+                            key, "left_semi")
     if config.variant != "live":
         with_holder = with_holder.join(starts, "family_id", "left")
     packed = F.struct(F.col("_first").alias("o1"), F.col("member_id").alias("o2"), _member_entry(config).alias("e"))
-    return (with_holder.groupBy("family_id").agg(F.array_sort(F.collect_list(packed)).alias("_m"))
-            .select("family_id", F.transform("_m", lambda x: x["e"]).alias("dependente")))
+    return (with_holder.groupBy(*key).agg(F.array_sort(F.collect_list(packed)).alias("_m"))
+            .select(*key, F.transform("_m", lambda x: x["e"]).alias("dependente")))
 
 
 def holder_locations(holders: DataFrame, t: Tables, config: RunConfig) -> DataFrame:
@@ -173,7 +170,7 @@ def family_document_struct(config: RunConfig) -> Column:
     It is dated by the run; preview and legacy documents as :func:`holder_addon_starts` says.
     """
     p = config.partner
-    run_day = day_text(_run(config) if config.variant == "live" else F.col("signed_at"))
+    run_day = day_text(run_time(config) if config.variant == "live" else F.col("signed_at"))
     cpf = digits("cpf")
     resolved = F.coalesce(F.col("resolved"), F.lit(False))
     address = F.struct(
@@ -240,7 +237,7 @@ def family_document_struct(config: RunConfig) -> Column:
 def dependent_document_struct(config: RunConfig) -> Column:
     """The per-dependent document over an eligible member row with ``registration_id``."""
     p = config.partner
-    run_day = day_text(F.lit(config.run_ts).cast("timestamp_ntz"))
+    run_day = day_text(run_time(config))
     extra = [
         F.lit("").alias("numeroProposta"), F.lit(0).alias("rcaId"),
         F.lit(0).alias("cd_orientacao_sexual"), F.lit("").alias("OutraOrientacaoSexual"),

@@ -168,6 +168,13 @@ def daily_enrolment_candidates(t: Tables, config: RunConfig = DEFAULT,
             .select("member_id", family_id_of().alias("family_id"), "eligible_since"))
 
 
+def enrolment_days(t: Tables, config: RunConfig, days: list[_dt.date]) -> DataFrame:
+    """Eligible member rows with the one of ``days`` they are enrolled on: the day after their first live dental add-on was recorded."""
+    due = (eligible_since(t, config).select("member_id", F.date_add(F.to_date("eligible_since"), 1).alias("run_day"))
+           .filter(F.col("run_day").isin(days)))
+    return eligible_member_rows(t, config).join(due, "member_id")
+
+
 def addons_on_day(t: Tables, day="2024-03-15") -> DataFrame:
     """Add-on subscriptions started on one calendar day, exact repeats counted once."""
     start = _day(day)

@@ -27,7 +27,7 @@ from ..sources.tables import Tables
 from .documents import (dependent_document_struct, family_document_struct, family_members,
                         holder_addon_starts, holder_details, to_json_keep_nulls)
 from .eligibility import eligible_member_rows, family_id_of, list_keys
-from .families import family_groups, holders_of
+from .families import family_groups, family_key, holders_of, run_time
 from .presence import first_registration
 
 FAMILY_KIND, DEPENDENT_KIND = "family", "dependent"
@@ -56,9 +56,10 @@ def family_documents(f: EnrolmentFrames) -> DataFrame:
     """(family_id, holder_member_id, source, department_id, document, payload) per family with a holder."""
     members = family_members(f.rows, f.holders, f.tables, f.config)
     details = holder_details(f.holders, f.tables, f.config)
-    df = details.join(members, "family_id")
+    key = family_key(f.rows)
+    df = details.join(members, key)
     doc = family_document_struct(f.config)
-    return df.select("family_id", "holder_member_id", "source", "department_id",
+    return df.select(*key, "holder_member_id", "source", "department_id",
                      doc.alias("document"), to_json_keep_nulls(doc).alias("payload"))
 
 
@@ -93,7 +94,7 @@ def family_routes(f: EnrolmentFrames, family_answers: DataFrame | None = None) -
     fam = f.holders.filter(F.col("holder_member_id").isNotNull())
     df = fam.join(a, fam["family_id"].cast("string") == a["key"], "left").drop("key")
     return df.select(
-        "family_id", "holder_member_id", "source", "department_id",
+        *family_key(f.rows), "holder_member_id", "source", "department_id",
         F.when(is_2xx("http_status"), "OK_VIDA").otherwise("ERRO_VIDA").alias("status"),
         "http_status",
         F.coalesce("to_dependents", F.lit(False)).alias("to_dependents"),
@@ -142,13 +143,14 @@ def dependents_for(f: EnrolmentFrames, routes: DataFrame, registrations: DataFra
     regs = registrations if registrations is not None else first_registration(f.tables)
     holder_cpf = f.tables.plan_member.select(F.col("member_id").alias("holder_member_id"),
                                              digits("cpf").alias("holder_cpf"))
-    fams = (routes.filter("to_dependents").select("family_id", "holder_member_id")
+    key = family_key(f.rows)
+    fams = (routes.filter("to_dependents").select(*key, "holder_member_id")
             .join(holder_cpf, "holder_member_id")
             .filter(F.col("holder_cpf") != "")
             .join(regs.select(F.col("cpf").alias("holder_cpf"), "registration_id"), "holder_cpf")
             .filter(F.col("registration_id").isNotNull()))
     deps = f.rows.filter(~F.coalesce(F.col("member_type") == "T", F.lit(False)))
-    sent = deps.join(fams, "family_id")
+    sent = deps.join(fams, key)
     if f.config.variant != "legacy":
         return sent
     starts = holder_addon_starts(f.holders.filter("source = 'backfilled'"), f.tables, f.config)
@@ -165,7 +167,7 @@ def dependents_to_send(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
 def dependent_documents(f: EnrolmentFrames, deps: DataFrame) -> DataFrame:
     """One enrolment document per dependent, as a struct and as JSON text."""
     doc = dependent_document_struct(f.config)
-    return deps.select("member_id", "family_id", "holder_member_id", doc.alias("document"),
+    return deps.select("member_id", *family_key(f.rows), "holder_member_id", doc.alias("document"),
                        to_json_keep_nulls(doc).alias("payload"))
 
 
@@ -198,28 +200,28 @@ def delivery_log_frame(f: EnrolmentFrames, routes: DataFrame, dep_status: DataFr
     ``payload`` carries the document text sent when the documents are given.
     """
     cfg = f.config
-    fam = routes
-    family_rows = fam.select(F.col("holder_member_id").alias("member_id"), "family_id",
+    fam, key = routes, family_key(routes)
+    family_rows = fam.select(F.col("holder_member_id").alias("member_id"), *key,
                              F.lit(FAMILY_KIND).alias("kind"), "department_id", "status",
                              "http_status", "message")
-    fam_dept = fam.select("family_id", F.col("department_id").alias("_fam_dept"))
-    dep_rows = (dep_status.join(fam_dept, "family_id", "left")
-                .select("member_id", "family_id", F.lit(DEPENDENT_KIND).alias("kind"),
+    fam_dept = fam.select(*key, F.col("department_id").alias("_fam_dept"))
+    dep_rows = (dep_status.join(fam_dept, key, "left")
+                .select("member_id", *key, F.lit(DEPENDENT_KIND).alias("kind"),
                         F.col("_fam_dept").alias("department_id"), "status", "http_status", "message"))
     both = family_rows.unionByName(dep_rows)
     people = f.tables.plan_member.select("member_id", F.col("cpf").alias("_cpf"), F.col("name").alias("_name"))
     out = both.join(people, "member_id", "left").select(
-        "member_id", "family_id", "kind",
+        "member_id", *key, "kind",
         F.coalesce(F.col("department_id").cast("string"), F.lit("")).alias("department"),
         F.coalesce(cut(digits("_cpf"), 11), F.lit("")).alias("cpf"),
         cut_or_empty("_name", cfg.log_name_width).alias("name"),
         "status", "http_status", cut("message", cfg.message_width).alias("message"))
     if family_docs is not None and dep_docs is not None:
         # A person may hold several families, so the family is part of the key.
-        payloads = (family_docs.select(F.col("holder_member_id").alias("member_id"), "family_id",
+        payloads = (family_docs.select(F.col("holder_member_id").alias("member_id"), *key,
                                        F.lit(FAMILY_KIND).alias("kind"), "payload")
-                    .unionByName(dep_docs.select("member_id", "family_id", F.lit(DEPENDENT_KIND).alias("kind"), "payload")))
-        out = out.join(payloads, ["member_id", "family_id", "kind"], "left")
+                    .unionByName(dep_docs.select("member_id", *key, F.lit(DEPENDENT_KIND).alias("kind"), "payload")))
+        out = out.join(payloads, ["member_id", *key, "kind"], "left")
     return out
 
 
@@ -234,10 +236,10 @@ def delivery_log_rows(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
 
 def payloads_frame(f: EnrolmentFrames, family_docs: DataFrame, dep_docs: DataFrame) -> DataFrame:
     """Every attempted document of a run tagged by kind, with the run's date parts."""
-    run = F.lit(f.config.run_ts).cast("timestamp_ntz")
-    fam = family_docs.select(F.lit(FAMILY_TAG).alias("kind"), F.col("holder_member_id").alias("holder_id"),
+    run, day = run_time(f.config), [c for c in family_key(f.rows) if c == "run_day"]
+    fam = family_docs.select(*day, F.lit(FAMILY_TAG).alias("kind"), F.col("holder_member_id").alias("holder_id"),
                              F.col("holder_member_id").alias("member_id"), "payload")
-    dep = dep_docs.select(F.lit(DEPENDENT_TAG).alias("kind"), F.col("holder_member_id").alias("holder_id"),
+    dep = dep_docs.select(*day, F.lit(DEPENDENT_TAG).alias("kind"), F.col("holder_member_id").alias("holder_id"),
                           "member_id", "payload")
     return (fam.unionByName(dep)
             .withColumn("year", F.date_format(run, "yyyy"))

@@ -11,7 +11,9 @@ whole in one sort partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, RunConfig
@@ -33,6 +35,20 @@ PHONE_PRIORITY, EMAIL_PRIORITY = 1, 2
 
 # --------------------------------------------------------------------------- families
 
+def run_time(config: RunConfig) -> Column:
+    """When a row's run takes place: the run's time, or the same time of the row's own ``run_day``."""
+    at = F.lit(config.run_ts).cast("timestamp_ntz")
+    if not config.by_day:
+        return at
+    midnight = _dt.datetime.combine(config.run_ts.date(), _dt.time())
+    return F.col("run_day").cast("timestamp_ntz") + F.lit(config.run_ts - midnight)
+
+
+def family_key(rows: DataFrame) -> list[str]:
+    """What tells families apart: their id, within a run day if the rows have one."""
+    return [c for c in ("run_day", "family_id") if c in rows.columns]
+
+
 def _with_family(rows: DataFrame) -> DataFrame:
     return rows.withColumn("family_id", family_id_of())
 
@@ -45,11 +61,13 @@ def family_groups(rows: DataFrame) -> DataFrame:
     """
     holder = F.min(F.when(F.col("member_type") == "T",
                           F.struct(F.col("member_id").alias("id"), F.col("department_id").alias("dept"))))
-    return (_with_family(rows).groupBy("family_id")
+    rows = _with_family(rows)
+    key = family_key(rows)
+    return (rows.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("member_count"),
                  F.array_sort(F.collect_list("member_id")).alias("member_ids"),
                  holder.alias("_holder"))
-            .select("family_id", "member_count", "member_ids", F.col("_holder.id").alias("selected_holder"),
+            .select(*key, "member_count", "member_ids", F.col("_holder.id").alias("selected_holder"),
                     F.col("_holder.dept").alias("selected_department_id")))
 
 
@@ -82,10 +100,11 @@ def holders_of(t: Tables, groups: DataFrame, config: RunConfig = DEFAULT) -> Dat
     cands = (backfill_candidates(t, config)
              .select(F.col("member_id").alias("family_id"), F.lit(True).alias("_can_backfill"),
                      F.col("department_id").alias("backfill_department_id")))
-    df = groups.select("family_id", "selected_holder", "selected_department_id").join(cands, "family_id", "left")
+    key = family_key(groups)
+    df = groups.select(*key, "selected_holder", "selected_department_id").join(cands, "family_id", "left")
     backfilled = F.col("selected_holder").isNull() & F.coalesce("_can_backfill", F.lit(False))
     return df.select(
-        "family_id",
+        *key,
         F.when(F.col("selected_holder").isNotNull(), F.col("selected_holder"))
          .when(backfilled, F.col("family_id")).alias("holder_member_id"),
         F.when(F.col("selected_holder").isNotNull(), "selected")
@@ -114,7 +133,7 @@ def plan_entry_columns(config: RunConfig, dates_from=None) -> dict:
     is given, as in preview documents.
     """
     p = config.partner
-    run = F.lit(config.run_ts).cast("timestamp_ntz")
+    run = run_time(config)
     source = run if dates_from is None else dates_from
     return {
         "role": recode_role(),

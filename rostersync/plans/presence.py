@@ -61,10 +61,10 @@ def distinct_lookup_keys(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     return e.groupBy(digits("cpf").alias("cpf")).agg(F.count(F.lit(1)).alias("member_count"))
 
 
-def audit_results(t: Tables, config: RunConfig = DEFAULT, with_body: bool = False) -> DataFrame:
-    """Audit outcome of every eligible member with a taxpayer number, on request with the raw answer body."""
+def audit_results(t: Tables, config: RunConfig = DEFAULT, with_body: bool = False, members: DataFrame | None = None) -> DataFrame:
+    """Audit outcome of every eligible member (``members``, if a caller holds them) with a taxpayer number, on request with the raw answer body."""
     body = {"body": F.col("body")} if with_body else {}
-    e = eligible_members(t, config).filter(has_digit("cpf")).select(
+    e = (eligible_members(t, config) if members is None else members).filter(has_digit("cpf")).select(
         "member_id", digits("cpf").alias("cpf"), cut("name", config.log_name_width).alias("name"))
     answers = _classified(_lookups(t, **body), F.lit("no-response")).select(
         F.col("key").alias("cpf"), "http_status", "status", "message", *body)
@@ -83,10 +83,10 @@ def audit_presence(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     return audit_results(t, config).select("member_id", "cpf", "name", "status", "http_status", "message")
 
 
-def presence_log_rows(t: Tables, config: RunConfig = DEFAULT, last_id: int = 0) -> DataFrame:
+def presence_log_rows(t: Tables, config: RunConfig = DEFAULT, last_id: int = 0, members: DataFrame | None = None) -> DataFrame:
     """Rows to append to the presence log: the run time and new ids, above all existing ones and ``last_id``."""
     start = F.greatest(t.presence_log.agg(F.max("log_id").alias("m")).select("m").scalar(), F.lit(last_id))
-    rows = assign_sequential_ids(audit_results(t, config, with_body=True), ["member_id"], start)
+    rows = assign_sequential_ids(audit_results(t, config, True, members), ["member_id"], start)
     return rows.select(
         "log_id", "member_id", "cpf", "name", "status", "http_status",
         cut("message", config.message_width).alias("message"), "body",

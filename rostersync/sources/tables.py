@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..sinks.storage import latest_snapshot, read_log
+from ..sinks.storage import committed_versions, logged_runs, read_log
 
 TS = T.TimestampNTZType()
 
@@ -119,6 +119,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+LOGS = ("presence_log", "delivery_log")
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -160,6 +161,7 @@ class Tables:
             name: conform(df, SCHEMAS[name]) for name, df in frames.items()
         }
         self._frames = dict(self._given)
+        self._state: dict | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str) -> "Tables":
@@ -170,17 +172,31 @@ class Tables:
             schema = SCHEMAS[name]
             if self.root is not None:
                 path = os.path.join(self.root, f"{name}.parquet")
-                if name == "department_map":  # runs that write into the same folder leave newer versions there
-                    path = latest_snapshot(self.spark, os.path.join(self.root, name)) or path
-                df = conform(read_log(self.spark, path), schema)
+                if name == "department_map" and (version := self.state()[name]):
+                    path = os.path.join(self.root, name, f"version={version}")
+                df = conform(read_log(self.spark, path, self.state()[name] if name in LOGS else []), schema)
             else:
                 df = self.spark.createDataFrame([], schema)
             self._frames[name] = df
         return self._frames[name]
 
+    def state(self) -> dict:
+        """What earlier runs left under the root that this bag reads: the mapping version and the runs in each log."""
+        if self._state is None and self.root is not None:
+            self._state = {"department_map": max(committed_versions(self.spark, os.path.join(self.root, "department_map")), default=None),
+                           **{name: logged_runs(self.spark, os.path.join(self.root, f"{name}.parquet")) for name in LOGS}}
+        return self._state or {}
+
+    def as_of(self, state: dict) -> "Tables":
+        """A copy that reads what another bag's :meth:`state` says, whatever runs have written since."""
+        out = self.reopened()
+        out._state = state or None
+        return out
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped, e.g. a new mapping snapshot."""
         out = Tables(self.spark, self.root, **{**self._given, **frames})
+        out._state = self._state
         out._frames = {**self._frames, **{name: out._given[name] for name in frames}}
         return out
 
