@@ -349,6 +349,11 @@ def lookups_due(spark: SparkSession, root: str) -> DataFrame:
     return history.lookups_due(_tables(spark, root))
 
 
+def answer_store(spark: SparkSession, root: str) -> DataFrame:
+    """The current answer to every partner lookup ever made, past presence checks included."""
+    return history.answer_store(_tables(spark, root))
+
+
 def holder_document_dates(spark: SparkSession, root: str) -> DataFrame:
     """Signature date and first payment month of preview and legacy family documents."""
     return history.holder_document_dates(_tables(spark, root))

@@ -25,9 +25,11 @@ from .pipelines import (begin_run, run_audit_key_list, run_audit_presence, run_i
 from .plans import departments, enrolment, presence
 from .plans.documents import holder_locations, to_json_keep_nulls
 from .plans.eligibility import list_keys
+from .plans.history import lookups_due
 from .sinks.remote import Transport, call_once
+from .sinks.storage import append_run
 from .sources.responses import (DEPARTMENT_CREATE, DEPARTMENT_LOOKUP, DEPENDENT_DELIVERY, FAMILY_DELIVERY,
-                                MEMBER_LOOKUP, POSTAL)
+                                MEMBER_LOOKUP, POSTAL, usable)
 from .sources.tables import Tables
 
 
@@ -98,6 +100,25 @@ def sync_departments_live(spark: SparkSession, t: Tables, transport: Transport,
     return run_sync_departments(spark, _with_answers(t, created, looked), out_root, config)
 
 
+def ask_due_lookups(spark: SparkSession, t: Tables, transport: Transport, out_root: str,
+                    config: RunConfig = DEFAULT, partitions: int = 8) -> DataFrame:
+    """Ask the partner once for every lookup that is due, and add the answers to the recorded ones under ``out_root``.
+
+    Lookups that fail stay due for the next run.  Returns how many lookups of
+    each kind were made and how many of them were answered.
+    """
+    run, t = begin_run(spark, t, out_root, "lookups", config)
+    due = materialize(lookups_due(t, config).select("kind", "key"), "due_lookups")
+    answers = [call_once(spark, due.filter(F.col("kind") == kind).select("key"), kind, transport, _store(out_root, config), partitions, retry=True)
+               for kind in ((MEMBER_LOOKUP, POSTAL, DEPARTMENT_LOOKUP) if not run.complete else ())]
+    if answers:
+        append_run(answers[0].unionByName(answers[1]).unionByName(answers[2]), f"{out_root}/partner_response.parquet", run.name)
+        run.finish()
+    asked = Tables.from_parquet(spark, out_root).partner_response.join(due, ["kind", "key"], "left_semi")
+    return (asked.groupBy("kind", "key").agg(F.max(usable()).alias("answered"))
+            .groupBy("kind").agg(F.count(F.lit(1)).alias("lookups"), F.count_if("answered").alias("answered")))
+
+
 def _mapping_lookups(spark: SparkSession, t: Tables, transport: Transport, out_root: str,
                      config: RunConfig, partitions: int) -> Tables:
     keys = t.department_map.filter(has_digit("tax_id")).select(digits("tax_id").alias("key"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, RunConfig
 from ..functions.cleaning import digits
-from ..sources.responses import DEPARTMENT_LOOKUP, MEMBER_LOOKUP, POSTAL
+from ..sources.responses import DEPARTMENT_LOOKUP, MEMBER_LOOKUP, POSTAL, usable
 from ..sources.tables import Tables
 from .documents import holder_addon_starts
 from .eligibility import eligible_member_rows, live_dental_addons
@@ -139,12 +139,34 @@ def lookups_due(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
               .unionByName(keys(t.contract, POSTAL, "postal_code")).unionByName(keys(t.person_address, POSTAL, "postal_code"))
               .unionByName(keys(t.department_map, DEPARTMENT_LOOKUP, "tax_id"))
               .filter(F.col("key") != "").groupBy("kind", "key").agg(F.count(F.lit(1)).alias("uses")))
-    usable = F.coalesce(F.col("http_status") < 500, F.lit(False))
-    answers = t.partner_response.groupBy("kind", "key").agg(F.max(usable).alias("_usable"))
+    answers = t.partner_response.groupBy("kind", "key").agg(F.max(usable()).alias("_usable"))
     return (needed.join(answers, ["kind", "key"], "left").filter(~F.coalesce("_usable", F.lit(False)))
             .select("kind", "key", F.when(F.col("_usable").isNull(), "missing").otherwise("failed").alias("reason"), "uses"))
 
 
+def answer_store(t: Tables) -> DataFrame:
+    """The current answer to every lookup ever made, past presence checks included.
+
+    The newest usable answer stands, whatever failed since; ``failures`` counts
+    the times it was asked for in vain after that.  Of answers given at the
+    same moment a presence check's counts, the one logged last.
+    """
+    key = ["kind", "key"]
+    recorded = t.partner_response.filter(F.col("kind").isin(MEMBER_LOOKUP, POSTAL, DEPARTMENT_LOOKUP)).select(
+        *key, F.col("responded_at").alias("at"), F.lit(None).cast("bigint").alias("log_id"), "http_status", "body")
+    checked = t.presence_log.select(F.lit(MEMBER_LOOKUP).alias("kind"), digits("cpf").alias("key"), F.col("checked_at").alias("at"),
+                                    "log_id", "http_status", "body").filter(F.col("key") != "")
+    answers = recorded.unionByName(checked).withColumn("usable", usable())
+    # Structs compare field by field, and a null log id is the smallest.
+    best = answers.groupBy(*key).agg(F.max(F.when(F.col("usable"), F.struct("at", "log_id", "http_status", "body"))).alias("best"))
+    failed = (answers.filter(~F.col("usable")).select(*key, "at").distinct()
+              .join(best.select(*key, F.col("best.at").alias("answered_at")), key)
+              .filter(F.col("answered_at").isNull() | (F.col("at") > F.col("answered_at")))
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("failures")))
+    return best.join(failed, key, "left").select(
+        *key, "best.http_status", "best.body", F.col("best.at").alias("answered_at"), F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+
+
 def holder_document_dates(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     """The signature date and first payment month that each family's preview and legacy documents carry."""
     def dates(variant: str, members: DataFrame | None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
+from ..sources.responses import usable
 from .storage import path_exists
 
 # transport(kind, key, payload) -> (http_status or None, body text or None, error text or None)
@@ -59,7 +60,7 @@ def call_partner(requests: DataFrame, kind: str, transport: Transport, partition
 
 
 def call_once(spark: SparkSession, requests: DataFrame, kind: str, transport: Transport,
-              store: str, partitions: int = 8, chunk: int = 500) -> DataFrame:
+              store: str, partitions: int = 8, chunk: int = 500, retry: bool = False) -> DataFrame:
     """Call the partner for keys with no response stored under ``store`` yet, then read all back.
 
     ``store`` is a folder on shared storage holding this run's responses,
@@ -67,13 +68,15 @@ def call_once(spark: SparkSession, requests: DataFrame, kind: str, transport: Tr
     calls for each of the ``partitions`` connections, and each wave's answers
     are committed before the next begins.  A lost task thus repeats about
     ``chunk`` calls at most, a stopped job one wave, and a re-run calls only
-    the missing keys.
+    the missing keys; with ``retry`` also those that got no usable answer, so
+    that a key may have several.
     """
     path = f"{store}/kind={kind}"
     answers = spark.read.schema(RESPONSE_SCHEMA.removeprefix("kind string, "))
     pending = requests.filter(F.col("key").isNotNull())
     if path_exists(spark, path):
-        pending = pending.join(answers.parquet(path).select("key"), "key", "left_anti")
+        answered = answers.parquet(path).filter(usable()) if retry else answers.parquet(path)
+        pending = pending.join(answered.select("key"), "key", "left_anti")
     # Written once: the requests of later waves must not change while earlier ones are sent.
     pending = materialize(pending, f"{kind}_requests")
     waves = max(1, -(-pending.count() // (partitions * chunk)))

@@ -25,6 +25,11 @@ DEPARTMENT_LOOKUP = "department_lookup"
 ANSWER = ("http_status", "body", "error", "responded_at")
 
 
+def usable(status: str = "http_status") -> Column:
+    """Whether the partner gave an answer, a refusal or an empty one included; without one the call is made again."""
+    return F.coalesce(F.col(status) < 500, F.lit(False))
+
+
 def distinct_responses(partner_response: DataFrame, kinds: list[str] | tuple[str, ...], **read: Column) -> DataFrame:
     """One row per (kind, key) of the given kinds, with the columns ``read`` or else the whole answer.
 
@@ -32,17 +37,17 @@ def distinct_responses(partner_response: DataFrame, kinds: list[str] | tuple[str
     before the shuffle, which then carries a few short fields in place of the
     raw body.
 
-    Copies are identical, so any row would do; the smallest is taken so the
-    result is deterministic even if a source breaks that promise.  The
+    The newest usable answer is taken, or the newest failure if there is no
+    other, so a lookup that is asked again after a failure counts.  The
     aggregation is partial (map-side), so a key recorded many times is
     collapsed before the shuffle.
     """
     read = read or {name: F.col(name) for name in ANSWER}
     return (partner_response
             .filter(F.col("kind").isin(*kinds))
-            .select("kind", "key", *[column.alias(name) for name, column in read.items()])
+            .select("kind", "key", usable().alias("_usable"), F.col("responded_at").alias("_at"), *[column.alias(name) for name, column in read.items()])
             .groupBy("kind", "key")
-            .agg(F.min(F.struct(*read)).alias("r"))
+            .agg(F.max(F.struct("_usable", "_at", *read)).alias("r"))
             .select("kind", "key", "r.*"))
 
 

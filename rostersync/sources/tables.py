@@ -119,7 +119,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
-LOGS = ("presence_log", "delivery_log")
+LOGS = ("presence_log", "delivery_log", "partner_response")
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -17,8 +17,8 @@ from rostersync import live
 from rostersync.config import RunConfig
 from rostersync.plans import departments, enrolment, presence
 from rostersync.sinks.storage import latest_snapshot
-from rostersync.sources.responses import distinct_responses
-from rostersync.sources.tables import Tables
+from rostersync.sources.responses import distinct_responses, responses
+from rostersync.sources.tables import TABLE_NAMES, Tables
 
 CONFIG = RunConfig(run_ts=dt.datetime(2026, 1, 5, 8, 0, 0))
 KINDS = ("postal", "member_lookup", "family_delivery", "dependent_delivery", "department_create",
@@ -89,3 +89,25 @@ def test_live_key_list_and_preview_equal_recorded(spark, recorded, scratch):
     assert rows(lines, ["position", "line"]) == rows(presence.audit_key_list(t), ["position", "line"])
     documents = live.preview_live(spark, t, replay(answers), scratch, CONFIG, partitions=4)
     assert rows(documents, ["family_id", "payload"]) == rows(enrolment.preview_families(t, CONFIG), ["family_id", "payload"])
+
+
+def test_only_due_lookups_are_asked_and_failed_ones_again(spark, tables_of, scratch):
+    answered, failed = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    given = tables_of(cpf_list=[dict(position=n, cpf=c) for n, c in enumerate(("111", "222", "333", "444"))],
+                      partner_response=[dict(kind="member_lookup", key="111", http_status=404, responded_at=answered),
+                                        dict(kind="member_lookup", key="111", http_status=None, responded_at=failed),
+                                        dict(kind="member_lookup", key="222", http_status=503, responded_at=failed)])
+    for name in TABLE_NAMES:
+        given.table(name).write.parquet(f"{scratch}/{name}.parquet")
+
+    def ask(day, down):
+        def transport(kind, key, payload):
+            return (None, None, "down") if key == down else (200, f'["{key} on day {day}"]', None)
+        rows = live.ask_due_lookups(spark, Tables.from_parquet(spark, scratch), transport, scratch, CONFIG.with_(run_ts=dt.datetime(2026, 1, day)), 2)
+        return [tuple(r) for r in rows.collect()]
+    assert ask(5, down="333") == [("member_lookup", 3, 2)]
+    assert ask(6, down=None) == [("member_lookup", 1, 1)]
+    assert ask(7, down=None) == []
+    answers = responses(Tables.from_parquet(spark, scratch), "member_lookup", http_status=F.col("http_status"), body=F.col("body")).collect()
+    assert {r.key: (r.http_status, r.body) for r in answers} == {
+        "111": (404, None), "222": (200, '["222 on day 5"]'), "333": (200, '["333 on day 6"]'), "444": (200, '["444 on day 5"]')}
