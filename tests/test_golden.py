@@ -376,3 +376,13 @@ def test_addon_arrival_lag_buckets_whole_days(tables_of):
     t = tables_of(member_addon=rows)
     got = eligibility.addon_arrival_lag(t).collect()
     assert [tuple(r) for r in got] == [("2024-03", 9, 1, 1, 2, 2, 1, 0, 1, 1, 366)]
+
+
+def test_answers_without_fields_are_empty_and_only_json_null_is_an_error(tables_of):
+    bodies = {"1": None, "2": "[1]", "3": "null", "4": "not json", "5": '{"depId": "12a", "CNPJ": "5"}', "6": '{"depId": 0, "nr_cgc": ""}'}
+    t = tables_of(department_map=[dict(tax_id=k, department_id=3) for k in bodies],
+                  partner_response=[response("department_lookup", k, 200, body) for k, body in bodies.items()])
+    verify = {r.tax_id: r["class"] for r in departments.verify_departments(t).collect()}
+    assert verify == {"1": "SEM_DADOS_API", "2": "SEM_DADOS_API", "3": "ERRO_API", "4": "SEM_DADOS_API", "5": "DIVERGENCIA", "6": "SEM_DADOS_API"}
+    repair = {r.tax_id: r.action for r in departments.repair_departments(t).collect()}
+    assert repair == {"1": "IGNORADO", "2": "IGNORADO", "3": "ERRO", "4": "IGNORADO", "5": "ERRO", "6": "IGNORADO"}
