@@ -1,4 +1,4 @@
-"""Jobs repeated over the folder they read from and write to, also after a stop between any two writes."""
+"""Jobs repeated over the folder they read from and write to, also after a stop between writes."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def test_jobs_repeated_over_their_own_folder_keep_their_records(spark, folder):
     assert on_record(spark, folder) == once
 
 
-def test_a_day_stopped_between_any_two_writes_is_made_up_for(spark, folder, monkeypatch):
+def test_a_day_stopped_between_writes_is_made_up_for(spark, folder, monkeypatch):
     before, calls = on_record(spark, folder), []
 
     def stopping(write, at):
