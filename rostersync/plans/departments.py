@@ -19,7 +19,7 @@ multiply output rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEPARTMENT_EXISTS_TEXT, LOOKUP_WITHOUT_ID_MESSAGE, RunConfig
@@ -176,61 +176,70 @@ def department_response_fields(t: Tables) -> DataFrame:
         remote_tax=F.when(obj, bodies.first_text(v, TAX_ID_FIELDS)))
 
 
-def _answer(t: Tables, kind: str, prefix: str) -> DataFrame:
-    r = responses(t, kind)
-    v = bodies.parse("body")
-    return r.select(
-        F.col("key").alias("k"),
-        F.col("http_status").alias(f"{prefix}_status"),
-        F.col("body").alias(f"{prefix}_body"),
-        F.col("error").alias(f"{prefix}_error"),
-        F.col("responded_at").alias(f"{prefix}_at"),
-        bodies.shape("body", v).alias(f"{prefix}_shape"),
-        bodies.as_long(bodies.first_text(v, SYNC_ID_FIELDS)).alias(f"{prefix}_id"),
-        bodies.field_text(v, "Erro").alias(f"{prefix}_erro"),
-        bodies.field_text(v, "error").alias(f"{prefix}_errfield"),
-    )
+def _create_message(body: str = "body") -> Column:
+    """What a create answer says: an array body as JSON text, else field Erro, else field error, else the body.
+
+    Empty values fall through to the next choice.
+    """
+    v = bodies.parse(body)
+    shape = bodies.shape(body, v)
+    return F.coalesce(
+        F.when(shape == "array", F.col(body)),
+        F.nullif(bodies.field_text(v, "Erro"), F.lit("")),
+        F.nullif(bodies.field_text(v, "error"), F.lit("")),
+        F.when(F.col(body).isNotNull() & (shape != "null"), F.col(body)),
+        F.lit('""'))
+
 
+def create_answer_fields() -> dict[str, Column]:
+    """What a create answer decides: the new department's id if it was made, and whether the partner had it already."""
+    given = bodies.as_long(bodies.first_text(bodies.parse("body"), SYNC_ID_FIELDS))
+    made = F.when(is_2xx("http_status"), given)
+    exists = made.isNull() & (F.col("http_status") == 400) & _create_message().contains(DEPARTMENT_EXISTS_TEXT)
+    return {"made": made, "exists": F.coalesce(exists, F.lit(False))}
 
-def department_sync_decisions(t: Tables, pending: DataFrame | None = None) -> DataFrame:
-    """Every processed pending tax id with its create answer, lookup answer and outcome.
+
+def lookup_answer_fields() -> dict[str, Column]:
+    """What a lookup answer decides: the id of the department that it found."""
+    return {"found": F.when(is_2xx("http_status"), bodies.as_long(bodies.first_text(bodies.parse("body"), SYNC_ID_FIELDS)))}
+
+
+def department_sync_decisions(t: Tables, pending: DataFrame | None = None, record: bool = False) -> DataFrame:
+    """Every processed pending tax id with its outcome, and with the deciding answer's text if it is for the ``record``.
 
     Pending tax ids without any digit are not processed.  The lookup answer is
     consulted only for a 400 conflict ("already exists") on create.
     ``pending`` is :func:`pending_departments` when a caller already holds it.
+    Answers are decided where they are read, so only ids and short fields are
+    shuffled; ``record`` adds api_response and message, and with them the raw
+    bodies, one per tax id.
     """
     if pending is None:
         pending = pending_departments(t)
     pending = pending.filter(has_digit("tax_id")).withColumn("k", digits("tax_id"))
-    created = _answer(t, DEPARTMENT_CREATE, "post")
-    looked = _answer(t, DEPARTMENT_LOOKUP, "get")
-    df = pending.join(created, "k", "left").join(looked, "k", "left")
-
-    post_ok = is_2xx("post_status") & F.col("post_id").isNotNull()
-    # Conflict message: an array body as JSON text, else field Erro, else field
-    # error, else the body; empty values fall through to the next choice.
-    post_message = F.coalesce(
-        F.when(F.col("post_shape") == "array", F.col("post_body")),
-        F.nullif(F.col("post_erro"), F.lit("")),
-        F.nullif(F.col("post_errfield"), F.lit("")),
-        F.when(F.col("post_body").isNotNull() & (F.col("post_shape") != "null"), F.col("post_body")),
-        F.lit('""'))
-    conflict = ~post_ok & (F.col("post_status") == 400) & post_message.contains(DEPARTMENT_EXISTS_TEXT)
-    get_ok = conflict & is_2xx("get_status") & F.col("get_id").isNotNull()
-    success = post_ok | get_ok
+    short = {"status": F.col("http_status"), "at": F.col("responded_at")}
+    # Last, so that of several answers at one time the same one decides with and without them.
+    created = responses(t, DEPARTMENT_CREATE, **create_answer_fields(), **short,
+                        **({"body": F.col("body")} if record else {}))
+    looked = responses(t, DEPARTMENT_LOOKUP, **lookup_answer_fields(), **short,
+                       **({"body": F.col("body"), "error": F.col("error")} if record else {}))
+    df = (pending.join(created.select(F.col("key").alias("k"), F.struct(*created.columns[1:]).alias("post")), "k", "left")
+          .join(looked.select(F.col("key").alias("k"), F.struct(*looked.columns[1:]).alias("get")), "k", "left"))
+
+    made, found = F.col("post.made"), F.col("get.found")
+    conflict = F.coalesce("post.exists", F.lit(False))
+    department = F.when(conflict, found).otherwise(made)
+
+    def deciding(name: str) -> Column:
+        return F.when(conflict, F.col(f"get.{name}")).otherwise(F.col(f"post.{name}"))
+    text = [deciding("body").alias("api_response"),
+            F.when(department.isNull(), F.when(conflict, F.coalesce(F.nullif("get.error", F.lit("")), F.lit(LOOKUP_WITHOUT_ID_MESSAGE)))
+                   .otherwise(_create_message("post.body"))).alias("message")] if record else []
     return df.select(
         "k", "tax_id", "name", conflict.alias("conflict"),
-        F.when(success, "success").otherwise("error").alias("outcome"),
-        F.when(post_ok, "POST").when(get_ok, "GET").alias("origin"),
-        F.when(post_ok, F.col("post_id")).when(get_ok, F.col("get_id")).alias("department_id"),
-        F.when(conflict, F.col("get_status")).otherwise(F.col("post_status")).alias("http_status"),
-        F.when(conflict, F.col("get_body")).otherwise(F.col("post_body")).alias("api_response"),
-        F.when(success, F.lit(None).cast("string"))
-         .when(conflict, F.coalesce(F.nullif(F.col("get_error"), F.lit("")),
-                                    F.lit(LOOKUP_WITHOUT_ID_MESSAGE)))
-         .otherwise(post_message).alias("message"),
-        F.when(conflict, F.col("get_at")).otherwise(F.col("post_at")).alias("answered_at"),
-    )
+        F.when(department.isNotNull(), "success").otherwise("error").alias("outcome"),
+        F.when(department.isNotNull(), F.when(conflict, "GET").otherwise("POST")).alias("origin"),
+        department.alias("department_id"), deciding("status").alias("http_status"), deciding("at").alias("answered_at"), *text)
 
 
 def sync_departments(t: Tables) -> DataFrame:
@@ -241,7 +250,7 @@ def sync_departments(t: Tables) -> DataFrame:
 
 def department_outcomes(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
     """Per-employer outcome record of a sync, routed to a success or an error folder."""
-    d = department_sync_decisions(t)
+    d = department_sync_decisions(t, record=True)
     return d.select(
         F.col("k").alias("tax_id"),
         cut("name", config.name_width).alias("name"),

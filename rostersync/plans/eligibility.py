@@ -253,7 +253,7 @@ def department_sync_backlog(t: Tables, config: RunConfig = DEFAULT) -> DataFrame
     """
     # Read three times below; written once so the employer tables are not re-joined each time.
     pending = materialize(pending_departments(t), "pending_departments")
-    decided = department_sync_decisions(t, pending).select(
+    decided = department_sync_decisions(t, pending, record=True).select(
         "tax_id", "outcome", "http_status", "message", "answered_at")
     open_ids = (pending.join(decided, "tax_id", "left")
                 .filter(F.col("outcome").isNull() | (F.col("outcome") != "success"))

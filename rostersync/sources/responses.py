@@ -42,15 +42,21 @@ def distinct_responses(partner_response: DataFrame, kinds: list[str] | tuple[str
     aggregation is partial (map-side), so a key recorded many times is
     collapsed before the shuffle.
     """
+    return _current(partner_response.filter(F.col("kind").isin(*kinds)), ["kind", "key"], read)
+
+
+def _current(answers: DataFrame, by: list[str], read: dict[str, Column]) -> DataFrame:
     read = read or {name: F.col(name) for name in ANSWER}
-    return (partner_response
-            .filter(F.col("kind").isin(*kinds))
-            .select("kind", "key", usable().alias("_usable"), F.col("responded_at").alias("_at"), *[column.alias(name) for name, column in read.items()])
-            .groupBy("kind", "key")
+    return (answers
+            .select(*by, usable().alias("_usable"), F.col("responded_at").alias("_at"), *[column.alias(name) for name, column in read.items()])
+            .groupBy(*by)
             .agg(F.max(F.struct("_usable", "_at", *read)).alias("r"))
-            .select("kind", "key", "r.*"))
+            .select(*by, *[f"r.{name}" for name in read]))
 
 
 def responses(tables: Tables, kind: str, **read: Column) -> DataFrame:
-    """Response table of one kind: key and the columns ``read``, or else http_status, body, error and responded_at."""
-    return distinct_responses(tables.partner_response, [kind], **read).drop("kind")
+    """Response table of one kind: key and the columns ``read``, or else http_status, body, error and responded_at.
+
+    It is partitioned by key alone, so a join on the key does not shuffle the answers again.
+    """
+    return _current(tables.partner_response.filter(F.col("kind") == kind), ["key"], read)
