@@ -384,3 +384,10 @@ def incremental_enrolment(spark: SparkSession, root: str) -> DataFrame:
     from .streaming.incremental import incremental_enrolment as run
 
     return run(spark, root)
+
+
+def enrol_when_ready(spark: SparkSession, root: str) -> DataFrame:
+    """Enrol each member once both its add-on and its employer's department are on record, in whichever order they arrive."""
+    from .streaming.readiness import enrol_when_ready as run
+
+    return run(spark, root)
