@@ -23,6 +23,7 @@ Q = 8
 EDITS = 0.08  # of the item's length
 ITEMS_AT_ONCE = 2_000_000  # characters of items that a task holds; more items take more passes
 _TABLE_BITS = 22
+SHORTEST = 4 * Q  # characters of an item that may be edited; shorter ones are looked for word by word
 _APART = b"\0" * Q  # between texts; no item has it
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[c for c in range(1, 128) if not chr(c).isalnum()]] = 32
@@ -57,7 +58,7 @@ class Items:
 
     @classmethod
     def of(cls, rows: list[tuple[int | None, str]]) -> Items:
-        held = [(i, p) for i, t in rows if len(p := plain([t.lower().encode()])[Q:-Q]) >= 4 * Q]
+        held = [(i, p) for i, t in rows if len(p := plain([t.lower().encode()])[Q:-Q]) >= SHORTEST]
         every = np.concatenate([_grams(p) for _, p in held] or [np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(held)), [len(p) - Q + 1 for _, p in held])
         at = np.concatenate([np.arange(len(p) - Q + 1) for _, p in held] or [item])
@@ -137,15 +138,37 @@ def leaks(texts: list[str | None], items: Items, table: np.ndarray) -> list[list
     return [sorted(held.items()) for held in out]
 
 
+def short_items(rows: list[tuple[int | None, str]]) -> dict[bytes, list[tuple[int | None, list[bytes]]]]:
+    """The items too short for edits, as words, under the first of these."""
+    out: dict[bytes, list[tuple[int | None, list[bytes]]]] = {}
+    for item, text in rows:
+        p = plain([text.lower().encode()])[Q:-Q]
+        if len(p) < SHORTEST and (words := p.tobytes().split()):
+            out.setdefault(words[0], []).append((item, words))
+    return out
+
+
+def short_leaks(text: str | None, items: dict[bytes, list[tuple[int | None, list[bytes]]]]) -> list[int | None]:
+    """The short items whose words stand in the text in a row."""
+    words = plain([(text or "").lower().encode()]).tobytes().strip(b"\0").split() if items else []
+    found: dict[int, int | None] = {}
+    if not items.keys().isdisjoint(words):
+        for at, word in enumerate(words):
+            for item in items.get(word, ()):
+                if words[at:at + len(item[1])] == item[1]:
+                    found[id(item)] = item[0]
+    return list(found.values())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with leaks, an array of the benchmark items (item_id, edits) that its text holds.
 
     Texts are compared in lower case, with every run of ASCII signs and blanks as
     one space.  An item
     counts as held when at most 8 % of its length must be edited.  All columns
-    stay; one named leaks is replaced.  Null and empty texts hold nothing;
-    items of under 32 characters, null ones included, are too short to tell and
-    are not looked for; repeated items are found once for each row.  The items
+    stay; one named leaks is replaced.  Null and empty texts hold nothing.
+    Items of under 32 characters must be there word for word; null ones and those
+    without a letter or digit are held by no text.  Repeated items are found once for each row.  The items
     are the queries here: they are handed to the tasks in blocks of bounded
     size, and each block takes one pass over the documents.
     """
@@ -160,13 +183,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def prepare(sent=sent) -> Rows:
             known = Items.of(sent.value)
-            table = known.table()
+            table, short = known.table(), short_items(sent.value)
 
             def rows(batch: pa.RecordBatch) -> dict:
-                found = leaks(batch["text"].to_pylist(), known, table)
+                texts = batch["text"].to_pylist()
+                found = leaks(texts, known, table)
                 before = batch["leaks"].to_pylist()
                 return {**{c: batch[c] for c in batch.schema.names},
-                        "leaks": [b + [{"item_id": known.ids[w], "edits": e} for w, e in f] for b, f in zip(before, found)]}
+                        "leaks": [b + [{"item_id": known.ids[w], "edits": e} for w, e in f]
+                                  + [{"item_id": i, "edits": 0} for i in short_leaks(t, short)] for b, f, t in zip(before, found, texts)]}
             return rows
         out = map_batches(out, f"{kinds}, leaks array<struct<item_id:bigint,edits:int>>", prepare)
     return out

@@ -18,7 +18,7 @@ LONG = 200  # characters: longer lines are cut into sentences; fewer than three
 _SENTENCE_END = r"(?<=[.!?…])(?=\s)|(?<=[。！？])"
 
 
-def _parts(text: str) -> Column:
+def _parts(text: str | Column) -> Column:
     """The lines of a text, long ones in sentences: each part with the number of its line and its place there."""
     return F.flatten(F.transform(F.split(text, "\n", -1), lambda line, number: F.transform(
         F.when(F.length(line) > LONG, F.split(line, _SENTENCE_END, -1)).otherwise(F.array(line)),
@@ -77,8 +77,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "_text").agg(F.collect_set("_line").alias("_gone"))
             .withColumnRenamed("doc_id", "_id").withColumnRenamed("_text", "_key"))
     # The line numbers are hashed, one short row per document, so that the whole texts pass by without being sorted.
-    joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    kept = (joined.withColumn("_parts", F.when(F.col("_gone").isNotNull(), _parts("text")))
+    # The documents' own columns go into one, so that theirs may have any names.
+    row = docs.select(F.struct(*[F.col(f"`{c}`").alias(f"c{n}") for n, c in enumerate(docs.columns)]).alias("_row"))
+    own = {c: F.col(f"_row.c{n}") for n, c in enumerate(docs.columns)}
+    joined = row.join(gone.hint("shuffle_hash"), own["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(own["text"]) == F.col("_key")), "left")
+    kept = (joined.withColumn("_parts", F.when(F.col("_gone").isNotNull(), _parts(own["text"])))
             .withColumn("_stay", F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_gone")))
 
     def written(at: Column, nth: Column) -> Column:
@@ -87,7 +90,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         begins = (nth == 0) | (part["line"] != before["line"])
         return F.concat(F.when(begins & (nth > 0), "\n").otherwise(""),
                         F.when(begins & (part["place"] > 0), F.ltrim(part["part"])).otherwise(part["part"]))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_stay", written), ""))
+    text = F.when(F.col("_gone").isNull(), own["text"]).otherwise(F.array_join(F.transform("_stay", written), ""))
     lost = F.size(F.array_distinct(F.transform("_gone", lambda at: F.col("_parts")[at]["line"])))
-    return kept.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                       F.when(F.col("_gone").isNull(), 0).otherwise(lost).alias("removed_lines"))
+    done = kept.select("_row", text.alias("_text"), F.when(F.col("_gone").isNull(), 0).otherwise(lost).alias("_lost"))
+    return done.select(*[(F.col("_text") if c == "text" else column).alias(c) for c, column in own.items()],
+                       F.col("_lost").alias("removed_lines"))

@@ -4,8 +4,9 @@ Rows are ordered by a hash of their text, so equal texts lie side by side.  A
 sample of keys, drawn in proportion to row sizes, gives quantile boundaries
 that cut the key space into many ranges of about equal bytes.  A range that
 is overfull (a text that very many rows share, or one very long text) is
-subdivided by a second key.  The ranges are then packed into shards, largest
-first onto the lightest shard.
+subdivided by a second key, so that no task numbers all of it.  The ranges are
+then packed into shards, largest first onto the lightest shard; the parts of one
+go to the same shard if it can hold them.
 
 Only the sample and one row of counts per range reach the driver; both are
 bounded by ``ranges``, not by the data.
@@ -33,16 +34,22 @@ def _splitters(keyed: DataFrame, total: int, ranges: int) -> np.ndarray:
     return np.unique(keys[::SAMPLES_PER_RANGE])
 
 
-def _pack(cells: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """A shard for every cell, and the first slot of the cell's rows in it."""
+def _pack(cells: pd.DataFrame, shards: int, most: float) -> pd.DataFrame:
+    """A shard for every part of a cell, and the first slot of the part's rows in it.
+
+    The parts of a cell stay together, as they may hold the same text, unless
+    that makes more than ``most`` bytes.
+    """
     load = [(0, 0, s) for s in range(shards)]
     taken, out = [0] * shards, []
-    ordered = cells.sort_values(["bytes", "cell", "part"], ascending=[False, True, True])
-    for cell, part, n, size in ordered[["cell", "part", "rows", "bytes"]].itertuples(index=False):
+    whole = cells.groupby("cell")["bytes"].transform("sum") <= most
+    units = cells.assign(alone=cells["part"].where(~whole, -1)).groupby(["cell", "alone"])
+    for _, unit in sorted(units, key=lambda u: (-u[1]["bytes"].sum(), u[0])):
         held, count, shard = heapq.heappop(load)
-        out.append((int(cell), int(part), shard, taken[shard]))
-        taken[shard] += int(n)
-        heapq.heappush(load, (held + int(size), count + int(n), shard))
+        for cell, part, n in unit.sort_values("part")[["cell", "part", "rows"]].itertuples(index=False):
+            out.append((int(cell), int(part), shard, taken[shard]))
+            taken[shard] += int(n)
+        heapq.heappush(load, (held + int(unit["bytes"].sum()), count + int(unit["rows"].sum()), shard))
     return pd.DataFrame(out, columns=["cell", "part", "shard", "_first"])
 
 
@@ -54,7 +61,7 @@ def shard_by_size(docs: DataFrame, shards: int = 16, ranges: int | None = None)
     differ by less than a range of 1/``ranges`` of all bytes (by default four
     ranges per shuffle partition, 512 at least), or by the longest text where
     that is more.  Rows of equal text share a shard unless together they hold
-    more than four ranges' bytes.  A null text counts as empty; rows with null or
+    more than a shard's fair part of all bytes.  A null text counts as empty; rows with null or
     repeated ids are rows like any other; an empty table gives no rows.  Other
     columns are ignored.
     """
@@ -85,7 +92,7 @@ def shard_by_size(docs: DataFrame, shards: int = 16, ranges: int | None = None)
         F.col("_by_row").isNull(), F.xxhash64("_key", F.lit("part"))).otherwise(F.xxhash64("doc_id", "_row")),
         F.greatest(F.coalesce("_by_text", F.lit(1)), F.coalesce("_by_row", F.lit(1)))).cast("int"))
     cells = placed.groupBy("cell", "part").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes"))
-    packed = _pack(pd.DataFrame([r.asDict() for r in cells.collect()], columns=["cell", "part", "rows", "bytes"]), shards)
+    packed = _pack(pd.DataFrame([r.asDict() for r in cells.collect()], columns=["cell", "part", "rows", "bytes"]), shards, total / shards + fair)
     where = spark.createDataFrame(list(packed.itertuples(index=False, name=None)),
                                   "cell int, part int, shard int, _first bigint")
     order = Window.partitionBy("cell", "part").orderBy("_key", "doc_id", "_row")

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rostersync.llm import (chat, decontamination, html, jobs, lines, pieces, quality, sharding, sketches, toxicity, vectors)
@@ -216,6 +217,14 @@ def test_every_item_within_the_edit_budget_is_found(spark, documents):
 
 # ---- pieces
 
+
+def test_short_items_are_found_word_for_word(spark, documents):
+    bench = spark.createDataFrame([(1, "Who wrote it?"), (2, "6 x 7"), (3, "?!"), (4, None)], "item_id bigint, text string")
+    rows = [(1, "He asked: who  wrote it - and left."), (2, "Who wrote item 6 x 77"), (3, "6 x 7"), (4, None), (5, "")]
+    got = {r["doc_id"]: [tuple(x) for x in r["leaks"]] for r in decontamination.find_leaks(documents(rows), bench).collect()}
+    assert got == {1: [(1, 0)], 2: [], 3: [(2, 0)], 4: [], 5: []}
+
+
 def test_segmentations_differ_and_decode_to_the_text(documents, vocabulary):
     rows = [(1, "Hello  world\n\tnaïve ▁ 😀"), (2, ""), (3, None), (4, "a" * 300), (None, "x y")]
     sampled = pieces.sample_segmentations(documents(rows), vocabulary, count=3)
@@ -250,6 +259,18 @@ def test_samples_follow_the_lattice(vocabulary):
 
 # ---- shards
 
+def test_equal_texts_share_a_shard_unless_they_fill_more_than_one(documents):
+    rows = [(i, f"text {i} " * 20) for i in range(3000)] + [(10_000 + i, "a text that many have " * 8) for i in range(700)]
+    got = sharding.shard_by_size(documents(rows), shards=4).toPandas()
+    size = got.groupby("shard")["size"].sum()
+    assert size.max() < 1.05 * size.min()
+    assert got[got["doc_id"] >= 10_000]["shard"].nunique() == 1
+    got = sharding.shard_by_size(documents(rows), shards=16).toPandas()
+    size = got.groupby("shard")["size"].sum()
+    assert size.max() < 1.05 * size.min()
+    assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
+
+
 def test_shards_are_even_and_slots_have_no_gaps(documents):
     rng = random.Random(6)
     rows = [(i, prose(rng, rng.randrange(40))) for i in range(3000)] + [(5000 + i, "the same text " * 5) for i in range(1500)] + [(None, None)] * 3
@@ -258,3 +279,21 @@ def test_shards_are_even_and_slots_have_no_gaps(documents):
     assert len(got) == len(rows) and size.max() - size.min() <= 0.02 * size.mean()
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
     assert sharding.shard_by_size(documents([])).count() == 0
+
+
+# ---- columns of any name
+
+def test_columns_of_any_name_come_back_unchanged(spark, tmp_path):
+    names = ["_id", "_gone", "_key", "_stay", "_parts", "_row", "leaks", "score", "predicted", "others", "a.b"]
+    passage = "\n".join(f"line {n} of a passage that two documents share" for n in range(6))
+    docs = spark.createDataFrame([(1, passage, *names), (2, f"its own start\n{passage}", *names), (3, None, *names)],
+                                 ["doc_id", "text", *names])
+    spark.createDataFrame([(1, "What is the capital of the country in question?")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lines.remove_repeated_lines(docs)
+    assert left.columns == [*docs.columns, "removed_lines"]
+    assert sorted((r["doc_id"], r["removed_lines"], *r[2:-1]) for r in left.collect()) == [(1, 0, *names), (2, 6, *names), (3, 0, *names)]
+    named = docs.withColumn("removed_lines", F.lit("own"))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        got = stage(spark, named, str(tmp_path))
+        assert got.columns == named.columns
+        assert {tuple(r[2:]) for r in got.collect()} == {(*names, "own")}
