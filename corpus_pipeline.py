@@ -9,6 +9,8 @@ from or compare with.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +19,36 @@ from rostersync.llm import decontamination, lines, pieces, quality, sketches
 from rostersync.operators.materialize import materialize
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeping_columns(stage: Stage) -> Stage:
+    """``stage`` given only the columns it works on; all others pass by in one column, whatever their names."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        used = [c for c in docs.columns if c in ("doc_id", "text", "n_chars")]
+        others = {c: f"c{n}" for n, c in enumerate(docs.columns) if c not in used}
+        packed = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+        left = stage(spark, docs.select(*used, packed.alias("others")), root)
+        return left.select(*[F.col(c) if c in used else F.col(f"others.{others[c]}").alias(c) for c in docs.columns])
+    return run_stage
+
+
+@_keeping_columns
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the quality model, learnt from the labelled ones, rejects."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 
+@_keeping_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Removes passages that an earlier document has; n_chars follows the text."""
     left = lines.remove_repeated_lines(docs).drop("removed_lines")
     return left.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else left
 
 
+@_keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word runs, the one with the smallest doc_id.
 
@@ -41,6 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
+@_keeping_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that hold a benchmark item."""
     found = decontamination.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
