@@ -151,6 +151,17 @@ def test_quality_ranks_held_out_texts(documents):
     assert out.count() == 3 and "component" in out.columns
 
 
+def test_quality_learns_from_every_labelled_text(spark, documents):
+    rng = random.Random(4)
+    good = [prose(rng, 5).capitalize() + "." for _ in range(9000)]
+    poor = [" ".join([rng.choice(WORDS).upper() + "!!"] * 9000) for _ in range(3)]
+    docs = documents([*enumerate(good + poor), (9003, "no label"), (9004, None), (9005, "left out")])
+    labels = spark.createDataFrame([(i, int(i < 9000)) for i in range(9006) if i != 9003], "doc_id bigint, quality int")
+    model = quality.fit_quality(docs, labels, "doc_id < 9005")
+    assert np.allclose(model.mean, quality.measures(good + poor).mean(axis=0))
+    assert (model.scores(good) >= 0.7).all() and (model.scores(poor) < 0.7).all()
+
+
 # ---- pages
 
 def test_main_text_of_pages(spark):
