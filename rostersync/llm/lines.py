@@ -3,14 +3,14 @@
 Long lines are cut at sentence ends first.  Every three consecutive lines or
 sentences form a window, known by its hash, and so do one or two that are long
 together.  Windows that occur more than once anywhere are found by one
-grouping; all but the first occurrence are then removed, and overlapping ones
+sort; all but the first occurrence are then removed, and overlapping ones
 merge, so a long repeated passage goes as a whole.  Only built-in column
 functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 3
@@ -65,13 +65,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             F.hash(F.lit(size), *[of("c", k) for k in range(size)]).alias("_check"),
             F.array(*[of("at", k) for k in range(size)]).alias("_at")))
     windows = (hashed.select("doc_id", "_text", "_n", F.posexplode(shifted).alias("nth", "w"))
-               .select("doc_id", "_text", "nth", F.explode(F.array_compact(F.array(*[window(k + 1) for k in range(WINDOW)]))).alias("w"))
+               .select("doc_id", "_text", "nth", F.explode(F.array(*[window(k + 1) for k in range(WINDOW)])).alias("w"))
+               .where(F.col("w").isNotNull())
                .select("doc_id", "_text", "nth", "w.*"))
-    place = F.struct(F.col("doc_id").alias("d"), F.col("_text").alias("t"), F.col("nth").alias("n"))
-    repeated = windows.groupBy("_hash", "_check").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_count")).where("_count > 1")
+    # Sorted by place, the first row of equal windows is their first occurrence, and each later one only looks back at it.
+    back = Window.partitionBy("_hash", "_check").orderBy("doc_id", "_text", "nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     same_document = F.col("_first.d").eqNullSafe(F.col("doc_id")) & (F.col("_first.t") == F.col("_text"))
     beyond = F.when(same_document, F.greatest(F.lit(0), F.col("_first.n") + F.size("_at") - F.col("nth"))).otherwise(0)
-    gone = (windows.join(repeated, ["_hash", "_check"])
+    gone = (windows.withColumn("_first", F.first(F.struct(F.col("doc_id").alias("d"), F.col("_text").alias("t"), F.col("nth").alias("n"))).over(back))
             .where(~(same_document & (F.col("_first.n") == F.col("nth"))))
             .select("doc_id", "_text", F.explode(F.slice("_at", beyond + 1, WINDOW)).alias("_line"))
             .groupBy("doc_id", "_text").agg(F.collect_set("_line").alias("_gone"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -81,6 +82,12 @@ def test_passages_on_one_or_two_lines_go(documents):
     assert got == {**{i: (t, 0) for i, t in rows}, 2: ("Two\nA start. An end.\nlines", 1), 3: ("Left.", 1), 5: ("z\nw", 1), 7: ("", 1), 9: ("", 2)}
 
 
+def test_passages_are_shuffled_once(documents):
+    left = lines.remove_repeated_lines(documents([(1, "a\nb\nc"), (2, "a\nb\nc")]))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(_hash", plan)) == 1
+
+
 # ---- near duplicates
 
 def test_vectors_link_as_brute_force_says(spark):
