@@ -11,7 +11,7 @@ are a sample of k different ones, and the next score, the threshold, tells how
 likely each was to be included.
 
 No piece reaches across a word boundary, so lattice probabilities are computed
-once for each distinct word of many texts, in numpy.  Random numbers are hashes
+in numpy once for each distinct word, and kept for the texts that follow.  Random numbers are hashes
 of the row's key and the place in its text: the same row gets the same sample
 however the rows are dealt.
 """
@@ -23,7 +23,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ from .hashing import mix
 _STEP = np.uint64(0x100000001B3)
 _TABLE_BITS = 22
 TEXT_AT_ONCE = 1_500_000  # bytes whose words are worked out together
+_BUILT_AT_ONCE = 200_000  # characters of new words
+_KEPT = 600_000  # characters of words whose lattices stay for the texts to come
 # A word with the blanks before it; line breaks stand alone.
 _WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
@@ -86,7 +88,7 @@ def _codes(text: str) -> np.ndarray:
 
 
 class _Pieces:
-    """Finds pieces by the hash of their characters."""
+    """Finds pieces by the hash of their characters, and keeps the words that were cut into them."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         keys = np.zeros(len(vocabulary.pieces), dtype=np.uint64)
@@ -99,6 +101,7 @@ class _Pieces:
         self.known = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.known[self._slot(keys)] = True
         self.byte_weight = float(vocabulary.weights.min())
+        self.words = _Words(self)
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -153,7 +156,6 @@ class _Lattice:
         order = np.argsort(source + length, kind="stable")
         self.source, self.piece, weight = source[order], number[order], weight[order]
         target = (source + length)[order]
-        self.target = target
         degree = np.bincount(target, minlength=len(codes))
         self.begins = np.concatenate([[0], np.cumsum(degree)])
         # Sum up from the left: all first characters of words together, then all second ones, and so on.
@@ -172,7 +174,19 @@ class _Lattice:
         self.chance = np.exp(self.log_chance)
         self.running = np.cumsum(self.chance)
         self.running -= np.repeat((self.running - self.chance)[np.minimum(self.begins[:-1], max(0, len(target) - 1))], degree)
-        self.degree = degree
+        self.target, self.begins, self.degree = target.astype(np.int32), self.begins.astype(np.int32), degree.astype(np.int32)
+
+    def followed_by(self, others: list[_Lattice]) -> _Lattice:
+        """One lattice of the words of this one and then those of ``others``."""
+        parts, joined = [self, *others], object.__new__(_Lattice)
+        nodes = np.cumsum([0, *[len(p.degree) for p in parts]])
+        edges = np.cumsum([0, *[len(p.source) for p in parts]])
+        for name in ("piece", "log_chance", "chance", "running", "degree"):
+            setattr(joined, name, np.concatenate([getattr(p, name) for p in parts]))
+        for name in ("first", "last", "source", "target"):
+            setattr(joined, name, np.concatenate([getattr(p, name) + np.int32(n) for p, n in zip(parts, nodes)]))
+        joined.begins = np.concatenate([*[p.begins[:-1] + np.int32(n) for p, n in zip(parts, edges)], edges[-1:].astype(np.int32)])
+        return joined
 
     def step(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """An edge into every node, drawn by its share."""
@@ -201,6 +215,34 @@ class _Lattice:
         return out, begins
 
 
+class _Words:
+    """Numbers for words, and the lattice of all that have one."""
+
+    def __init__(self, pieces: _Pieces) -> None:
+        self.pieces, self.known, self.lattice = pieces, defaultdict(), None
+        self.known.default_factory = self.known.__len__  # a new word gets the next number
+
+    def number(self, texts: list[list[str]]) -> np.ndarray:
+        """The numbers of all words of ``texts`` in order; earlier ones may change if many words are held."""
+        if self.lattice and len(self.lattice.degree) > _KEPT:
+            self.known.clear()
+            self.lattice = None
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
+        built, some, size = [], [], 0
+        for word in islice(self.known, before, None):
+            some.append(word)
+            size += len(word)
+            if size >= _BUILT_AT_ONCE:
+                built.append(_Lattice(some, self.pieces))
+                some, size = [], 0
+        if some:
+            built.append(_Lattice(some, self.pieces))
+        if built:
+            self.lattice = self.lattice.followed_by(built) if self.lattice else built[0].followed_by(built[1:])
+        return numbers
+
+
 @dataclass
 class _Set:
     """All segmentations that follow ``path`` for a while and leave it at choice ``start`` or later.
@@ -284,12 +326,10 @@ def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], words
 def segmentations(texts: list[str | None], keys: list[int], pieces: _Pieces, count: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``count`` different segmentations: piece ids, log probability, log inclusion chance."""
     words = [_WORD.findall(f" {t}")[::-1] if t else [] for t in texts]  # last word first, as the choices run
-    known: dict[str, int] = defaultdict()
-    known.default_factory = known.__len__  # a new word gets the next number
-    flat = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+    flat = pieces.words.number(words)
     if not len(flat):
         return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
-    lattice = _Lattice(list(known), pieces)
+    lattice = pieces.words.lattice
     ends = np.cumsum([len(w) for w in words])
     begins = ends - [len(w) for w in words]
     row_key = np.repeat(np.array(keys, dtype=np.int64).view(np.uint64), [len(w) for w in words])

@@ -275,6 +275,16 @@ def test_samples_follow_the_lattice(vocabulary):
         assert abs(first.count(ids) / n - chance[ids]) < 0.03
 
 
+def test_words_met_before_are_cut_the_same_way_without_new_work(vocabulary):
+    table = pieces._Pieces(vocabulary)
+    pieces.segmentations(["amber grove", "naïve 😀"], [1, 2], table, 2)
+    later = pieces.segmentations(["jetty grove 😀"], [3], table, 2)
+    held = table.words.lattice
+    assert pieces.segmentations(["grove jetty"], [4], table, 2) and table.words.lattice is held
+    fresh = pieces.segmentations(["jetty grove 😀"], [3], pieces._Pieces(vocabulary), 2)
+    assert [ids.tolist() for ids, _, _ in later[0]] == [ids.tolist() for ids, _, _ in fresh[0]]
+
+
 # ---- shards
 
 def test_equal_texts_share_a_shard_unless_they_fill_more_than_one(documents):
