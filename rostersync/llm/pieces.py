@@ -11,22 +11,21 @@ are a sample of k different ones, and the next score, the threshold, tells how
 likely each was to be included.
 
 No piece reaches across a word boundary, so lattice probabilities are computed
-in numpy once for each distinct word, and kept for the texts that follow.  Random numbers are hashes
-of the row's key and the place in its text: the same row gets the same sample
-however the rows are dealt.
+in numpy once for each distinct beginning of a word, and kept for the texts that
+follow.  Random numbers are hashes of the row's key and the place in its text:
+the same row gets the same sample however the rows are dealt.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count, islice
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +35,9 @@ from .hashing import mix
 _STEP = np.uint64(0x100000001B3)
 _TABLE_BITS = 22
 TEXT_AT_ONCE = 1_500_000  # bytes whose words are worked out together
-_BUILT_AT_ONCE = 200_000  # characters of new words
-_KEPT = 600_000  # characters of words whose lattices stay for the texts to come
-# A word with the blanks before it; line breaks stand alone.
-_WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
+_BUILT_AT_ONCE = 200_000  # bytes of new words
+_KEPT = 600_000  # beginnings of words whose lattices stay for the texts to come
+_IS_ONE, _ENDS_ONE = np.uint8(1), np.uint8(2)  # marks of a hash: that of a piece, that of the end of a longer one
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -72,14 +70,25 @@ class Vocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, without the blank that encoding puts before it."""
-        texts = self._bytes()
-        return b"".join([texts[i] for i in ids])[1:].decode("utf-8", "replace")
-
-    def _bytes(self) -> dict[int, bytes]:
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0]
+
+    def decode_all(self, ids: pa.ListArray) -> list[str | None]:
+        """The texts of many segmentations; that of null is null."""
+        texts = self._bytes().take(ids.flatten())
+        if texts.null_count:
+            raise KeyError("an id that stands for no text")
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
+        _, offsets, data = texts.buffers()
+        at, data = np.frombuffer(offsets, dtype=np.int32)[ends].tolist(), data.to_pybytes() if data else b""
+        return [data[a + 1:b].decode("utf-8", "replace") if valid else None
+                for a, b, valid in zip(at, at[1:], ids.is_valid().to_pylist())]
+
+    def _bytes(self) -> pa.BinaryArray:
         if "texts" not in self.__dict__:
-            texts = {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
-            texts.update((int(i), p.encode()) for i, p in zip(self.ids, self.pieces))
-            self.__dict__["texts"] = texts
+            texts = [None] * (1 + int(max(self.ids.max(), self.byte_ids.max())))
+            for i, text in [*zip(self.byte_ids, (bytes([b]) for b in range(256))), *zip(self.ids, map(str.encode, self.pieces))]:
+                texts[i] = text
+            self.__dict__["texts"] = pa.array(texts, pa.binary())
         return self.__dict__["texts"]
 
 
@@ -91,123 +100,148 @@ class _Pieces:
     """Finds pieces by the hash of their characters, and keeps the words that were cut into them."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        keys = np.zeros(len(vocabulary.pieces), dtype=np.uint64)
-        for k, piece in enumerate(vocabulary.pieces):
-            for c in _codes(piece):
-                keys[k:k + 1] = keys[k:k + 1] * _STEP + c + np.uint64(1)
+        self.longest = max(map(len, vocabulary.pieces))
+        size = np.array([len(p) for p in vocabulary.pieces])
+        ends, codes = np.cumsum(size), _codes("".join(vocabulary.pieces))
+        keys, power = np.zeros(len(size), dtype=np.uint64), np.ones(1, dtype=np.uint64)
+        self.known = np.zeros(1 << _TABLE_BITS, dtype=np.uint8)
+        for k in range(self.longest):  # hashes grow from the last character to the first
+            longer = np.flatnonzero(size > k)
+            self.known[self._slot(keys[longer])] |= _ENDS_ONE
+            keys[longer] += (codes[ends[longer] - 1 - k] + np.uint64(1)) * power
+            power = power * _STEP
+        self.known[self._slot(keys)] |= _IS_ONE
         order = np.argsort(keys)
         self.vocabulary, self.keys, self.order = vocabulary, keys[order], order
-        self.longest = max(map(len, vocabulary.pieces))
-        self.known = np.zeros(1 << _TABLE_BITS, dtype=bool)
-        self.known[self._slot(keys)] = True
         self.byte_weight = float(vocabulary.weights.min())
         self.words = _Words(self)
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are pieces, and the numbers of those."""
-        maybe = np.flatnonzero(self.known[self._slot(keys)])
-        at = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
-        real = self.keys[at] == keys[maybe]
-        return maybe[real], self.order[at[real]]
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which keys are pieces, the numbers of those, and which keys may be the end of a longer piece."""
+        known = self.known[self._slot(keys)]
+        maybe = np.flatnonzero(known & _IS_ONE)
+        wanted = keys[maybe]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        real = self.keys[at] == wanted
+        return maybe[real], self.order[at[real]], np.flatnonzero(known & _ENDS_ONE)
 
 
 class _Lattice:
     """All cuts of many words at once.
 
-    Nodes are the places between characters, numbered through all words (one
-    node more than characters for each).  Edges are pieces, sorted by the node
-    they end at; ``chance`` is an edge's share among those, once everything
-    before it is summed up.
+    Nodes are the different beginnings of words, shorter ones first; node 0 is
+    the empty one.  Words that begin alike share nodes, as the ways to cut a
+    beginning do not depend on what follows.  Edges are pieces, sorted by the
+    node they end at; ``log_chance`` is the log of an edge's share among those,
+    once everything before it is summed up, and ``running`` the share of an edge
+    and those before it, without end for a node's last one.  ``last`` has the
+    node of each whole word.
     """
 
-    def __init__(self, words: list[str], pieces: _Pieces) -> None:
-        sizes = np.array([len(w) for w in words], dtype=np.int64)
-        codes = _codes("\0".join([*words, ""]))  # a word's last node takes the place of the separator
-        self.first = np.cumsum(sizes + 1) - sizes - 1
-        self.last = self.first + sizes
-        inside = np.ones(len(codes), dtype=bool)
-        inside[self.last] = False
-        left = np.repeat(self.last, sizes + 1) - np.arange(len(codes))
-        start = np.flatnonzero(inside)
-        key, sources, lengths, numbers = np.zeros(len(start), np.uint64), [], [], []
-        alone = inside.copy()
+    def __init__(self, words: pa.StringArray, pieces: _Pieces) -> None:
+        """``words`` are sorted and differ."""
+        parent, letter, levels = self._beginnings(words)
+        nodes = len(parent)
+        # Pieces are looked up from their last character back to the first.
+        target, up = np.arange(1, nodes), np.arange(1, nodes)
+        key, power, found = np.zeros(nodes - 1, np.uint64), np.ones(1, np.uint64), []
+        alone = np.ones(nodes, dtype=bool)
+        alone[0] = False
         for size in range(1, pieces.longest + 1):
-            fits = left[start] >= size
-            start, key = start[fits], key[fits]
-            key = key * _STEP + codes[start + size - 1] + np.uint64(1)
-            found, number = pieces.find(key)
-            sources.append(start[found].astype(np.int32))
-            lengths.append(np.full(len(found), size, dtype=np.int32))
-            numbers.append(number.astype(np.int32))
+            key = key + (letter[up] + np.uint64(1)) * power
+            power, up = power * _STEP, parent[up]
+            at, number, longer = pieces.find(key)
+            found.append((up[at], target[at], pieces.vocabulary.ids[number], pieces.vocabulary.weights[number]))
             if size == 1:
-                alone[start[found]] = False
+                alone[target[at]] = False
+            longer = longer[up[longer] > 0]
+            target, up, key = target[longer], up[longer], key[longer]
         rare = np.flatnonzero(alone)  # characters that are no piece are spelt in bytes
-        sources.append(rare.astype(np.int32))
-        lengths.append(np.ones(len(rare), dtype=np.int32))
-        numbers.append(-1 - codes[rare].astype(np.int32))
-        del start, key
-        source, length, number = np.concatenate(sources), np.concatenate(lengths), np.concatenate(numbers)
-        width = 1 + (codes[source] > 0x7F).astype(int) + (codes[source] > 0x7FF) + (codes[source] > 0xFFFF)
-        weight = np.where(number >= 0, pieces.vocabulary.weights[np.maximum(number, 0)], width * pieces.byte_weight)
-        order = np.argsort(source + length, kind="stable")
-        self.source, self.piece, weight = source[order], number[order], weight[order]
-        target = (source + length)[order]
-        degree = np.bincount(target, minlength=len(codes))
-        self.begins = np.concatenate([[0], np.cumsum(degree)])
-        # Sum up from the left: all first characters of words together, then all second ones, and so on.
-        depth = np.arange(len(codes)) - np.repeat(self.first, sizes + 1)
-        total = np.where(depth == 0, 0.0, -np.inf)
-        by_depth = np.argsort(depth, kind="stable")
-        for nodes in np.split(by_depth, np.cumsum(np.bincount(depth)))[1:-1]:
-            count = degree[nodes]
-            edges = np.repeat(self.begins[nodes] - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
-            value = total[self.source[edges]] + weight[edges]
-            at = np.cumsum(count) - count
+        code = letter[rare].astype(np.int32)
+        width = 1 + (code > 0x7F).astype(int) + (code > 0x7FF) + (code > 0xFFFF)
+        found.append((parent[rare], rare, -1 - code, width * pieces.byte_weight))
+        self.degree = sum(np.bincount(f[1], minlength=nodes) for f in found).astype(np.int32)
+        self.begins = np.concatenate([[0], np.cumsum(self.degree)])
+        edges, free = int(self.begins[-1]), self.begins[:-1].copy()
+        self.source, self.piece, weight = np.zeros(edges, np.int32), np.zeros(edges, np.int32), np.zeros(edges)
+        for source, target, piece, own in found:
+            at = free[target]
+            self.source[at], self.piece[at], weight[at] = source, piece, own
+            free[target] += 1
+        del found
+        # Sum up from the left: all beginnings of one character together, then all of two, and so on.
+        total = np.zeros(nodes)
+        for a, b in pairwise(levels):
+            begin, end = self.begins[a], self.begins[b]
+            value, at = total[self.source[begin:end]] + weight[begin:end], self.begins[a:b] - begin
             top = np.maximum.reduceat(value, at)
-            total[nodes] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, count)), at))
-        self.log_chance = total[self.source] + weight - total[target]
-        self.log_chance[degree[target] == 1] = 0  # exactly, as there is no choice
-        self.chance = np.exp(self.log_chance)
-        self.running = np.cumsum(self.chance)
-        self.running -= np.repeat((self.running - self.chance)[np.minimum(self.begins[:-1], max(0, len(target) - 1))], degree)
-        self.target, self.begins, self.degree = target.astype(np.int32), self.begins.astype(np.int32), degree.astype(np.int32)
+            total[a:b] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, self.degree[a:b])), at))
+        self.target = np.repeat(np.arange(nodes, dtype=np.int32), self.degree)
+        self.log_chance = total[self.source] + weight - total[self.target]
+        self.log_chance[self.begins[:-1][self.degree == 1]] = 0  # exactly, as there is no choice
+        self.running = np.cumsum(np.exp(self.log_chance))
+        self.running -= np.repeat(np.concatenate([[0], self.running])[self.begins[:-1]], self.degree)
+        self.running[self.begins[2:] - 1] = np.inf
+
+    def _beginnings(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The node before each node, its last character, and where the nodes of each length begin."""
+        codes, sizes = _codes("".join(words.to_numpy(zero_copy_only=False))), pc.utf8_length(words).to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        first = ends - sizes
+        depth = np.arange(len(codes)) - np.repeat(first, sizes)
+        # A beginning is new if it differs from that of the word before.
+        beside = np.repeat(np.concatenate([[0], first[:-1]]), sizes) + depth
+        differs = (codes[beside] != codes) | (depth >= np.repeat(np.concatenate([[0], sizes[:-1]]), sizes))
+        so_far = np.cumsum(differs)
+        new = so_far > np.repeat(so_far[first] - differs[first], sizes)
+        order = np.argsort(depth.astype(np.uint16) if sizes.max() < 1 << 16 else depth, kind="stable")
+        node = np.zeros(len(codes), dtype=np.int64)
+        node[order] = np.cumsum(new[order])
+        made = order[new[order]]
+        self.last = node[ends - 1]
+        return (np.concatenate([[0], np.where(depth[made] > 0, node[made - 1], 0)]), np.concatenate([codes[:1], codes[made]]),
+                np.cumsum([1, *np.bincount(depth[made])]))
 
     def followed_by(self, others: list[_Lattice]) -> _Lattice:
         """One lattice of the words of this one and then those of ``others``."""
         parts, joined = [self, *others], object.__new__(_Lattice)
-        nodes = np.cumsum([0, *[len(p.degree) for p in parts]])
+        nodes = np.cumsum([0, *[len(p.degree) - 1 for p in parts]])
         edges = np.cumsum([0, *[len(p.source) for p in parts]])
-        for name in ("piece", "log_chance", "chance", "running", "degree"):
+        for name in ("piece", "log_chance", "running"):
             setattr(joined, name, np.concatenate([getattr(p, name) for p in parts]))
-        for name in ("first", "last", "source", "target"):
-            setattr(joined, name, np.concatenate([getattr(p, name) + np.int32(n) for p, n in zip(parts, nodes)]))
-        joined.begins = np.concatenate([*[p.begins[:-1] + np.int32(n) for p, n in zip(parts, edges)], edges[-1:].astype(np.int32)])
+        for name in ("last", "source", "target"):  # the empty beginning stays node 0
+            setattr(joined, name, np.concatenate([(k := getattr(p, name)) + (k > 0) * k.dtype.type(n) for p, n in zip(parts, nodes)]))
+        joined.degree = np.concatenate([self.degree[:1], *[p.degree[1:] for p in parts]])
+        joined.begins = np.concatenate([[0], *[p.begins[1:-1] + n for p, n in zip(parts, edges)], edges[-1:]])
         return joined
 
     def step(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """An edge into every node, drawn by its share."""
-        edge, last = self.begins[node].copy(), self.begins[node + 1] - 1
-        going = np.arange(len(node))
+        edge = self.begins[node]
+        going = np.flatnonzero(self.running[edge] < chance)
+        now, chance = edge[going], chance[going]
         while len(going):
-            going = going[(edge[going] < last[going]) & (self.running[edge[going]] < chance[going])]
-            edge[going] += 1
+            now += 1
+            edge[going] = now
+            more = np.flatnonzero(self.running[now] < chance)
+            going, now, chance = going[more], now[more], chance[more]
         return edge
 
     def draw(self, word: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A segmentation of each of ``word`` (numbers), last piece first: the edges, and where each word's begin."""
         node, going, steps = self.last[word], np.arange(len(word)), []
+        count = np.zeros(len(word), dtype=np.int64)
         while len(going):
-            edge = self.step(node[going], _uniform(key[going] + np.uint64(len(steps))))
+            edge = self.step(node, _uniform(key + np.uint64(len(steps))))
             steps.append((going, edge))
-            node[going] = self.source[edge]
-            going = going[node[going] > self.first[word[going]]]
-        count = np.zeros(len(word), dtype=np.int64)
-        for at, _ in steps:
-            count[at] += 1
+            count[going] += 1
+            node = self.source[edge]
+            more = np.flatnonzero(node)
+            node, going, key = node[more], going[more], key[more]
         begins = np.concatenate([[0], np.cumsum(count)])
         out = np.zeros(int(begins[-1]), dtype=np.int64)
         for k, (at, edge) in enumerate(steps):
@@ -219,28 +253,42 @@ class _Words:
     """Numbers for words, and the lattice of all that have one."""
 
     def __init__(self, pieces: _Pieces) -> None:
-        self.pieces, self.known, self.lattice = pieces, defaultdict(), None
-        self.known.default_factory = self.known.__len__  # a new word gets the next number
+        self.pieces, self.known, self.lattice = pieces, pa.array([], pa.string()), None
 
-    def number(self, texts: list[list[str]]) -> np.ndarray:
-        """The numbers of all words of ``texts`` in order; earlier ones may change if many words are held."""
+    def number(self, words: pa.StringArray) -> np.ndarray:
+        """The numbers of ``words``; earlier ones may change if many words are held."""
         if self.lattice and len(self.lattice.degree) > _KEPT:
-            self.known.clear()
-            self.lattice = None
-        before = len(self.known)
-        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
-        built, some, size = [], [], 0
-        for word in islice(self.known, before, None):
-            some.append(word)
-            size += len(word)
-            if size >= _BUILT_AT_ONCE:
-                built.append(_Lattice(some, self.pieces))
-                some, size = [], 0
-        if some:
-            built.append(_Lattice(some, self.pieces))
-        if built:
+            self.known, self.lattice = self.known[:0], None
+        coded = words.dictionary_encode()
+        numbers = pc.index_in(coded.dictionary, value_set=self.known).fill_null(-1).to_numpy().copy()
+        if len(missing := np.flatnonzero(numbers < 0)):
+            missing = missing[pc.sort_indices(coded.dictionary.take(pa.array(missing))).to_numpy()]
+            numbers[missing] = len(self.known) + np.arange(len(missing))
+            new = coded.dictionary.take(pa.array(missing))
+            size = np.cumsum(pc.binary_length(new).to_numpy())
+            cuts = np.unique([0, *np.searchsorted(size, np.arange(_BUILT_AT_ONCE, size[-1], _BUILT_AT_ONCE)), len(new)])
+            built = [_Lattice(new[a:b], self.pieces) for a, b in pairwise(cuts.tolist())]
             self.lattice = self.lattice.followed_by(built) if self.lattice else built[0].followed_by(built[1:])
-        return numbers
+            self.known = pa.concat_arrays([self.known, new])
+        return numbers[coded.indices.to_numpy()]
+
+
+def _split(texts: list[str | None]) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, and how many each text has.
+
+    A word has the blanks before it, and each text gets one before its first; line breaks stand alone.
+    """
+    encoded = [f" {t}".encode() if t else b"" for t in texts]
+    data, ends = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    byte = np.frombuffer(data, dtype=np.uint8)
+    line, blank = byte == ord("\n"), byte == ord(" ")
+    begins = line | blank
+    begins[1:] &= ~(blank[1:] & blank[:-1])
+    begins[1:] |= line[:-1]
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    at = np.flatnonzero(begins)
+    offsets = np.append(at, len(data)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)), np.diff(np.searchsorted(at, ends))
 
 
 @dataclass
@@ -251,47 +299,61 @@ class _Set:
     """
 
     path: np.ndarray
+    chances: np.ndarray  # log chance of each edge in path
     words: np.ndarray  # where each word's edges begin in path
     start: int
     without: dict[int, set[int]]
 
     def total(self, lattice: _Lattice) -> float:
         """The chance of the whole set."""
-        chance = lattice.log_chance[self.path]
-        before = float(chance[:self.start].sum())
-        gone = sum(np.exp(chance[:at].sum()) * sum(lattice.chance[e] for e in edges) for at, edges in self.without.items())
-        return float(-np.exp(before) * np.expm1(chance[self.start:].sum()) - gone)
+        before = float(self.chances[:self.start].sum())
+        gone = sum(np.exp(self.chances[:at].sum()) * sum(np.exp(lattice.log_chance[e]) for e in edges) for at, edges in self.without.items())
+        return float(-np.exp(before) * np.expm1(self.chances[self.start:].sum()) - gone)
 
     def masses(self, lattice: _Lattice) -> np.ndarray:
-        """The chance to leave the path at each choice from ``start`` on."""
-        chance, degree = lattice.chance[self.path], lattice.degree[lattice.target[self.path]]
-        other = np.where(degree > 1, np.maximum(1 - chance, 0), 0)
-        for at, edges in self.without.items():
-            other[at] = max(other[at] - sum(lattice.chance[e] for e in edges), 0) if degree[at] > 1 + len(edges) else 0
-        return (np.concatenate([[1.0], np.cumprod(chance[:-1])]) * other)[self.start:]
-
-
-def _numbers(key: int) -> Iterator[float]:
-    """Endless random numbers over 0 and under 1 that depend on the key alone."""
-    for begin in count(1, 128):
-        yield from _uniform(np.uint64(key) ^ (np.arange(begin, begin + 128, dtype=np.uint64) << np.uint64(20)))
-
-
-def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], words: np.ndarray, key: int) -> list[tuple[np.ndarray, float, float]]:
+        """The chance to leave the path at each choice from ``start`` on, up to where the rest is too small to count."""
+        size = 64
+        while True:
+            chance = np.exp(self.chances[self.start:self.start + size])
+            other = np.maximum(1 - chance, 0)
+            for at, edges in self.without.items():
+                if (k := at - self.start) < len(chance):
+                    choices = lattice.degree[lattice.target[self.path[at]]]
+                    other[k] = max(other[k] - sum(np.exp(lattice.log_chance[e]) for e in edges), 0) if choices > 1 + len(edges) else 0
+            stays = np.cumprod(chance)
+            other[1:] *= stays[:-1]
+            if self.start + size >= len(self.path) or stays[-1] < 1e-18 * other.sum():
+                return other
+            size *= 2
+
+
+def _numbers(keys: np.ndarray) -> list[Iterator[float]]:
+    """For each key endless random numbers over 0 and under 1 that depend on it alone."""
+    def some(keys: np.ndarray, begin: int) -> list:
+        return _uniform(keys[..., None] ^ (np.arange(begin, begin + 16, dtype=np.uint64) << np.uint64(20))).tolist()
+
+    def endless(key: np.uint64, first: list[float]) -> Iterator[float]:
+        yield from first
+        for begin in count(17, 16):
+            yield from some(key, begin)
+    return [endless(key, first) for key, first in zip(keys, some(keys, 1))]
+
+
+def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], numbers: Iterator[float]) -> list[tuple[np.ndarray, float, float]]:
     """Different segmentations of one text, as many as ``draws``: edges from the last, log probability, log inclusion chance.
 
     ``draws`` are independent segmentations of all its words; a set's best
     member takes from them what comes after the choice that leads into the set.
     """
-    numbers = _numbers(key)
     top = -np.log(-np.log(next(numbers)))
     path, begins = draws[0]
-    found, heap, fresh = [path], [], iter(draws[1:])
+    chances = lattice.log_chance[path]
+    found, heap, fresh = [(path, float(chances.sum()))], [], iter(draws[1:])
 
     def put(rest: _Set, below: float) -> None:
         if (total := rest.total(lattice)) > 1e-300:
             heapq.heappush(heap, (np.log(np.exp(-below) - np.log(next(numbers)) / total), len(heap), id(rest), rest))
-    put(_Set(path, begins, 0, {}), top)
+    put(_Set(path, chances, begins, 0, {}), top)
     while heap and len(found) < len(draws):
         score, _, _, rest = heapq.heappop(heap)
         mass = rest.masses(lattice)
@@ -302,22 +364,25 @@ def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], words
         node = int(lattice.target[rest.path[at]])
         banned = {int(rest.path[at]), *rest.without.get(at, ())}
         edges = [e for e in range(lattice.begins[node], lattice.begins[node + 1]) if e not in banned]
-        shares = np.cumsum(lattice.chance[edges])
+        shares = np.cumsum(np.exp(lattice.log_chance[edges]))
         edge = edges[min(int(np.searchsorted(shares, next(numbers) * shares[-1])), len(edges) - 1)]
         word = int(np.searchsorted(rest.words, at, side="right")) - 1
         own, node = [edge], int(lattice.source[edge])
-        while node > lattice.first[words[word]]:
-            own.append(int(lattice.step(np.array([node]), np.array([next(numbers)]))[0]))
-            node = int(lattice.source[own[-1]])
-        path = np.concatenate([rest.path[:at], own, new[new_begins[word + 1]:]]).astype(np.int64)
+        while node:
+            drawn, chance = int(lattice.begins[node]), next(numbers)
+            while lattice.running[drawn] < chance:
+                drawn += 1
+            own.append(drawn)
+            node = int(lattice.source[drawn])
+        path = np.concatenate([rest.path[:at], own, new[new_begins[word + 1]:]])
         begins = np.concatenate([rest.words[:word + 1], new_begins[word + 1:] - new_begins[word + 1] + at + len(own)])
-        found.append(path)
-        put(_Set(rest.path, rest.words, rest.start, {**rest.without, at: {*rest.without.get(at, ()), edge}}), -score)
-        put(_Set(path, begins, at + 1, {}), -score)
+        chances = lattice.log_chance[path]
+        found.append((path, float(chances.sum())))
+        put(_Set(rest.path, rest.chances, rest.words, rest.start, {**rest.without, at: {*rest.without.get(at, ()), edge}}), -score)
+        put(_Set(path, chances, begins, at + 1, {}), -score)
     threshold = -heap[0][0] if heap else -np.inf
     out = []
-    for path in found:
-        chance = float(lattice.log_chance[path].sum())
+    for path, chance in found:
         over = chance - threshold
         out.append((path, chance, 0.0 if over > 30 else over if over < -30 else float(np.log(-np.expm1(-np.exp(over))))))
     return out
@@ -325,35 +390,33 @@ def _search(lattice: _Lattice, draws: list[tuple[np.ndarray, np.ndarray]], words
 
 def segmentations(texts: list[str | None], keys: list[int], pieces: _Pieces, count: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``count`` different segmentations: piece ids, log probability, log inclusion chance."""
-    words = [_WORD.findall(f" {t}")[::-1] if t else [] for t in texts]  # last word first, as the choices run
-    flat = pieces.words.number(words)
-    if not len(flat):
+    words, sizes = _split(texts)
+    if not len(words):
         return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    place = np.arange(len(words)) - np.repeat(begins, sizes)
+    flat = pieces.words.number(words)[np.repeat(ends - 1, sizes) - place]  # last word first, as the choices run
     lattice = pieces.words.lattice
-    ends = np.cumsum([len(w) for w in words])
-    begins = ends - [len(w) for w in words]
-    row_key = np.repeat(np.array(keys, dtype=np.int64).view(np.uint64), [len(w) for w in words])
-    place = np.arange(len(flat)) - np.repeat(begins, [len(w) for w in words])
-    draws = [lattice.draw(flat, mix(row_key + (np.uint64(n + 1) << np.uint64(56)) + place.astype(np.uint64))) for n in range(count)]
-    ids = pieces.vocabulary.ids[np.maximum(lattice.piece, 0)]
+    text_key = np.array(keys, dtype=np.int64).view(np.uint64)
+    row_key = np.repeat(text_key, sizes) + place.astype(np.uint64)
+    draws = [lattice.draw(flat, mix(row_key + (np.uint64(n + 1) << np.uint64(56)))) for n in range(count)]
     out = []
-    for a, b, key in zip(begins, ends, keys):
+    for a, b, numbers in zip(begins.tolist(), ends.tolist(), _numbers(text_key)):
         if a == b:
             out.append([(np.zeros(0, np.int32), 0.0, 0.0)])
             continue
         own = [(edges[at[a]:at[b]], at[a:b + 1] - at[a]) for edges, at in draws]
         found = []
-        for path, chance, included in _search(lattice, own, flat[a:b], key & 0xFFFFFFFFFFFFFFFF):
-            path = path[::-1]
-            chosen, rare = ids[path], np.flatnonzero(lattice.piece[path] < 0)
+        for path, chance, included in _search(lattice, own, numbers):
+            chosen = lattice.piece[path][::-1]
+            rare = np.flatnonzero(chosen < 0)
             if len(rare):
-                spelt = [pieces.vocabulary.byte_ids[[*chr(-1 - int(lattice.piece[path[r]])).encode()]] for r in rare]
+                spelt = (-1 - chosen[rare]).astype("<u4").tobytes().decode("utf-32-le")
                 repeats = np.ones(len(path), dtype=np.int64)
-                repeats[rare] = [len(s) for s in spelt]
-                at = np.cumsum(repeats) - repeats
+                repeats[rare] = [len(c.encode()) for c in spelt]
                 chosen = np.repeat(chosen, repeats)
-                for r, s in zip(at[rare], spelt):
-                    chosen[r:r + len(s)] = s
+                chosen[chosen < 0] = pieces.vocabulary.byte_ids[np.frombuffer(spelt.encode(), dtype=np.uint8)]
             found.append((chosen, chance, included))
         out.append(found)
     return out
@@ -398,6 +461,5 @@ def decode_segmentations(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
     def decoded(batch: pa.RecordBatch) -> dict:
-        return {**{c: batch[c] for c in batch.schema.names},
-                "text": [None if ids is None else vocabulary.decode(ids) for ids in batch["ids"].to_pylist()]}
+        return {**{c: batch[c] for c in batch.schema.names}, "text": vocabulary.decode_all(batch["ids"])}
     return map_batches(rows, f"{kinds}, text string", lambda: decoded, TEXT_AT_ONCE)

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -285,6 +286,23 @@ def test_words_met_before_are_cut_the_same_way_without_new_work(vocabulary):
     assert [ids.tolist() for ids, _, _ in later[0]] == [ids.tolist() for ids, _, _ in fresh[0]]
 
 
+def test_words_that_begin_alike_share_the_work(vocabulary):
+    table = pieces._Pieces(vocabulary)
+    text = " ".join(f"grove{end}" for end in ("", "s", "r", "rs", "rsé"))
+    pieces.segmentations([text], [1], table, 2)
+    assert len(table.words.lattice.degree) == 1 + len(" grove") + len("s") + len("rsé")
+    alone = pieces.segmentations(["groversé"], [1], pieces._Pieces(vocabulary), 2)
+    assert [(i.tolist(), *p) for i, *p in pieces.segmentations(["groversé"], [1], table, 2)[0]] == [(i.tolist(), *p) for i, *p in alone[0]]
+
+
+def test_segmentations_are_decoded_together(vocabulary):
+    texts = ["grove", "naïve 😀", "", " two  blanks\n"]
+    ids = [found[0][0] for found in pieces.segmentations(texts, [1, 2, 3, 4], pieces._Pieces(vocabulary), 1)]
+    rows = pa.array([None, *ids, None], pa.list_(pa.int32()))
+    assert vocabulary.decode_all(rows) == [None, *texts, None]
+    assert vocabulary.decode_all(rows[2:4]) == texts[1:3]
+
+
 # ---- shards
 
 def test_equal_texts_share_a_shard_unless_they_fill_more_than_one(documents):
