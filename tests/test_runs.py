@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import normalise
 from rostersync import pipelines
 from rostersync.config import RunConfig
-from rostersync.plans import eligibility, enrolment
+from rostersync.plans import departments, eligibility, enrolment
 from rostersync.sinks import runs
 from rostersync.sources.tables import TABLE_NAMES, Tables
 
@@ -93,6 +93,37 @@ def test_a_day_stopped_between_writes_is_made_up_for(spark, folder, monkeypatch)
     assert left == {r.member_id for r in rows} - found
 
 
+def test_a_day_reads_the_addons_once_and_may_have_no_members(spark, folder, tables_of, scratch, monkeypatch):
+    reads, table = [], Tables.table
+    monkeypatch.setattr(Tables, "table", lambda self, name: reads.append(name) or table(self, name))
+    assert cycle(spark, folder).count() > 0
+    assert reads.count("member_addon") == 1
+    assert pipelines.run_daily_cycle(spark, tables_of(member_addon=[]), f"{scratch}/empty", CONFIG).count() == 0
+
+
+def test_what_a_sync_decided_and_who_is_eligible_later_can_be_reused(tables_of):
+    company = [{"company_id": 1, "cnpj": "11", "status": "A"}, {"company_id": 2, "cnpj": "22", "caepf": "23", "status": "A"},
+               {"company_id": 3, "cnpj": "33", "status": "A"}, {"company_id": 4, "cnpj": "", "status": None}]
+    answer = {"kind": "department_create", "http_status": 201, "responded_at": dt.datetime(2026, 1, 1)}
+    t = tables_of(
+        company=company, contract=[{"contract_id": c, "company_id": c, "nature": "3"} for c in (1, 2, 3, 4)] + [{"contract_id": 5}],
+        plan_member=[{"member_id": m, "contract_id": m % 6, "person_id": m, "status": "A"} for m in range(12)],
+        member_addon=[{"member_id": m, "product_id": 301000101} for m in (*range(12), 1, 2)], presence_log=[],
+        department_map=[{"tax_id": "11", "department_id": 7}, {"tax_id": "11"}, {"tax_id": "23", "department_id": 8}, {"tax_id": None, "department_id": 9}],
+        partner_response=[{**answer, "key": "22", "body": '{"depid": 5}'}, {**answer, "key": "33", "body": '{"depid": 6}'}, {**answer, "key": "33", "body": "none"}])
+    decided = departments.department_sync_decisions(t, record=True)
+    after = departments.upsert_department_map(t, decided)
+
+    def rows(frame):
+        return normalise(tuple(r) for r in frame.collect())
+    assert rows(after) == rows(departments.upsert_department_map(t))
+    assert rows(departments.department_outcomes(t, decided=decided)) == rows(departments.department_outcomes(t))
+    later = eligibility.eligible_member_rows(t.replace(department_map=after))
+    before, whole = eligibility.eligible_member_rows(t, later=later), eligibility.eligible_member_rows(t)
+    assert rows(before.select(whole.columns)) == rows(whole)
+    assert later.count() > before.count() > 0
+
+
 def test_mornings_are_the_same_however_they_are_split(spark, data_dir, scratch):
     t = Tables.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
     first, last = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
