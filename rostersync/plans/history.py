Shuffle only joiners and leavers for the monthly headcount

Symptom: monthly_headcount shuffled a row for every month in which a member was covered, 55 MB for an input of 0.05 GB.
Evidence: of 55 MB written, 35 MB (3,585,647 rows) went into the last count by employer and month; add-ons were shuffled twice before.
Fix: Members' months of joining and leaving are counted by employer and month, and who is covered follows from their running sum. Repeated add-ons are dropped while they are gathered per member, not in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 239 s, shuffle 0.69 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 562 -> 201 MB; at 6 GB of input CPU 1582 -> 550 s, shuffle 4.26 -> 0.99 GB, spill 3.24 -> 0.85 GB, read 0.76 -> 0.76 GB, longest task 75 -> 23 s, peak JVM execution memory of a task 2953 -> 973 MB; with hot keys, at 1 GB of input CPU 357 -> 214 s, shuffle 0.63 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 528 -> 201 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, RunConfig
@@ -117,18 +117,27 @@ def monthly_headcount(t: Tables, config: RunConfig = DEFAULT, last_month: _dt.da
     # An add-on counts from the month it starts in to the one before it is cancelled in.
     until = F.least(F.lit(final), F.coalesce(month("cancelled_at") - 1, F.lit(final)))
     spans = (t.member_addon.filter(F.col("product_id").isin(*config.dental_products) & F.col("started_at").isNotNull())
-             .select("member_id", month("started_at").alias("_from"), until.alias("_to")).filter("_from <= _to").distinct())
-    covered = (spans.groupBy("member_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("_from", "_to")))).alias("_in"))
+             .select("member_id", month("started_at").alias("_from"), until.alias("_to")).filter("_from <= _to"))
+    months = F.flatten(F.transform(F.collect_set(F.struct("_from", "_to")), lambda s: F.sequence(s["_from"], s["_to"])))
+    covered = (spans.groupBy("member_id").agg(F.array_distinct(months).alias("_in"))
                .withColumn("_next", F.transform("_in", lambda m: m + 1)))
     where = t.plan_member.join(t.contract.select("contract_id", "company_id"), "contract_id").select("member_id", "company_id")
-    events = F.flatten(F.array(
-        F.transform("_in", lambda m: F.struct(m.alias("m"), F.lit("covered").alias("kind"))),
-        F.transform(F.array_except("_in", "_next"), lambda m: F.struct(m.alias("m"), F.lit("joined").alias("kind"))),
-        F.transform(F.array_except("_next", "_in"), lambda m: F.struct(m.alias("m"), F.lit("left_plan").alias("kind")))))
-    counted = (covered.join(where, "member_id").select("company_id", F.explode(events).alias("e")).filter(F.col("e.m") <= final)
-               .groupBy("company_id", "e.m").agg(*[F.count_if(F.col("e.kind") == k).alias(k) for k in ("covered", "joined", "left_plan")]))
+    # Only the months in which a member joins or leaves are shuffled; who is covered in between follows from them.
+    changes = F.concat(F.transform(F.array_except("_in", "_next"), lambda m: F.struct(m.alias("m"), F.lit(1).alias("by"))),
+                       F.transform(F.array_except("_next", "_in"), lambda m: F.struct(m.alias("m"), F.lit(-1).alias("by"))))
+    changed = (covered.join(where, "member_id").select("company_id", F.explode(changes).alias("e")).filter(F.col("e.m") <= final)
+               .groupBy("company_id", "e.m").agg(F.count_if(F.col("e.by") > 0).alias("joined"), F.count_if(F.col("e.by") < 0).alias("left_plan")))
+    by_month = Window.partitionBy("company_id").orderBy("m")
+    standing = changed.select("*", F.sum(F.col("joined") - F.col("left_plan")).over(by_month).alias("covered"),
+                              F.lead("m", 1, final + 1).over(by_month).alias("_until"))
+    # The months up to the next change, if anyone is covered in them.
+    last = F.when(F.col("covered") > 0, F.col("_until") - 1).otherwise(F.col("m"))
+    counted = standing.withColumn("_first", F.col("m")).withColumn("m", F.explode(F.sequence("m", last)))
     first_day = F.make_date((F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))
-    return counted.select("company_id", first_day.alias("month"), "covered", "joined", "left_plan")
+
+    def in_first(count: str):
+        return F.when(F.col("m") == F.col("_first"), F.col(count)).otherwise(0).alias(count)
+    return counted.select("company_id", first_day.alias("month"), "covered", in_first("joined"), in_first("left_plan"))
 
 
 def lookups_due(t: Tables, config: RunConfig = DEFAULT) -> DataFrame:
