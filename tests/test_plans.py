@@ -8,7 +8,8 @@ import os
 import pytest
 
 from rostersync import jobs
-from rostersync.plans import history
+from rostersync.plans import enrolment, history
+from rostersync.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -45,6 +46,16 @@ def test_found_member_guard_is_a_scalar_subquery(spark, data_dir):
     assert "Subquery" in plan and "isnull" in plan.lower()
 
 
+def test_documents_read_the_member_table_once(spark, data_dir, monkeypatch):
+    f = enrolment.enrolment_frames(Tables.from_parquet(spark, os.path.join(data_dir, "sf0.001")))
+    reads, table = [], Tables.table
+    monkeypatch.setattr(Tables, "table", lambda self, name: reads.append(name) or table(self, name))
+    docs = enrolment.family_documents(f)
+    assert reads.count("plan_member") == 1
+    assert docs.count() == f.holders.filter("holder_member_id IS NOT NULL").count() > 0
+    assert f.holders.filter("source = 'backfilled'").count() > 0
+
+
 def shuffled_rows(node) -> int:
     """How many rows the shuffles of an executed plan wrote."""
     written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
