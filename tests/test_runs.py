@@ -93,11 +93,11 @@ def test_a_day_stopped_between_writes_is_made_up_for(spark, folder, monkeypatch)
     assert left == {r.member_id for r in rows} - found
 
 
-def test_a_day_reads_the_addons_once_and_may_have_no_members(spark, folder, tables_of, scratch, monkeypatch):
+def test_a_day_reads_addons_and_answers_once_and_may_have_neither(spark, folder, tables_of, scratch, monkeypatch):
     reads, table = [], Tables.table
-    monkeypatch.setattr(Tables, "table", lambda self, name: reads.append(name) or table(self, name))
+    monkeypatch.setattr(Tables, "table", lambda self, name: reads.extend([name] if name not in self._given else []) or table(self, name))
     assert cycle(spark, folder).count() > 0
-    assert reads.count("member_addon") == 1
+    assert reads.count("member_addon") == reads.count("partner_response") == 1
     assert pipelines.run_daily_cycle(spark, tables_of(member_addon=[]), f"{scratch}/empty", CONFIG).count() == 0
 
 
